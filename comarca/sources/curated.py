@@ -1,0 +1,128 @@
+"""A curated table kept up to date by upserts, without a table format.
+
+Layout under ``root``::
+
+    data/version=<v>/<part_col>=<p>/*.parquet   rows of partition p as of version v
+    commits/version=<v>/*.parquet               (part value, writer, batch_id) rows
+
+A merge rewrites only the partitions its rows touch, into a new version
+folder, and writes the commit rows last. Readers take, for every partition,
+its newest committed version, so a crash before the commit leaves the table
+as it was, and the retried merge reuses the same version number. A streaming
+batch is recorded by (writer, batch_id); replaying a committed batch is a
+no-op, which makes the upsert exactly-once. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from comarca.operators.aggregates import latest_by_key
+from comarca.sources.sinks import try_read
+
+
+class CuratedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 key: Sequence[str], order_col: str = "published", part_col: str = "year"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.order_col = order_col
+        self.part_col = part_col
+        self.part_type = schema[part_col].dataType
+        self._commit_schema = T.StructType([
+            T.StructField("part", self.part_type),
+            T.StructField("writer", T.StringType()),
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("version", T.LongType()),
+        ])
+
+    # -- metadata -------------------------------------------------------------
+    def _commits(self) -> list:
+        df = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
+        return [] if df is None else df.collect()
+
+    def versions(self) -> dict:
+        """Newest committed version of each partition value."""
+        latest: dict = {}
+        for r in self._commits():
+            if r["part"] not in latest or r["version"] > latest[r["part"]]:
+                latest[r["part"]] = r["version"]
+        return latest
+
+    def has_batch(self, writer: str, batch_id: int) -> bool:
+        return any(r["writer"] == writer and r["batch_id"] == batch_id for r in self._commits())
+
+    def batch_parts(self, writer: str, batch_id: int) -> list:
+        return sorted({r["part"] for r in self._commits()
+                       if r["writer"] == writer and r["batch_id"] == batch_id})
+
+    # -- reads ----------------------------------------------------------------
+    def _part_path(self, version: int, part) -> str:
+        return f"{self.root}/data/version={version}/{self.part_col}={part}"
+
+    def read(self, parts: Sequence | None = None) -> DataFrame:
+        """Current rows, optionally of some partitions only."""
+        latest = self.versions()
+        wanted = latest if parts is None else {p: latest[p] for p in parts if p in latest}
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [self._part_path(v, p) for p, v in sorted(wanted.items())]
+        data_schema = T.StructType([f for f in self.schema.fields if f.name != self.part_col])
+        frames = [
+            self.spark.read.schema(data_schema).parquet(path).withColumn(
+                self.part_col, F.lit(p).cast(self.part_type))
+            for path, p in zip(paths, sorted(wanted))
+        ]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*self.schema.names)
+
+    # -- writes ---------------------------------------------------------------
+    def merge(self, rows: DataFrame, writer: str = "batch", batch_id: int = -1) -> list:
+        """Upsert ``rows`` by key, newest ``order_col`` winning; return the partitions rewritten.
+
+        Rows that would not change the table (already present, or older than
+        the stored row of their key) cause no write, so merging the same input
+        twice leaves the table unchanged.
+        """
+        if batch_id >= 0 and self.has_batch(writer, batch_id):
+            return self.batch_parts(writer, batch_id)
+        incoming = latest_by_key(rows.select(*self.schema.names), self.key, self.order_col)
+        touched = [r[0] for r in incoming.select(self.part_col).distinct().collect()]
+        existing = self.read(touched)
+        old = existing.select(*self.key, F.col(self.order_col).alias("_old"))
+        changed = incoming.join(old, self.key, "left").where(
+            F.col("_old").isNull() | (F.col(self.order_col) > F.col("_old"))
+        )
+        parts = sorted(r[0] for r in changed.select(self.part_col).distinct().collect())
+        if not parts:
+            if batch_id >= 0:
+                self._commit([], writer, batch_id)
+            return []
+        merged = latest_by_key(
+            existing.where(F.col(self.part_col).isin(parts)).unionByName(
+                incoming.where(F.col(self.part_col).isin(parts))),
+            self.key, self.order_col,
+        )
+        version = max(self.versions().values(), default=-1) + 1
+        version = max(version, self._max_version() + 1)
+        (merged.repartition(self.part_col).write.mode("overwrite").partitionBy(self.part_col)
+         .parquet(f"{self.root}/data/version={version}"))
+        self._commit(parts, writer, batch_id, version)
+        return parts
+
+    def _max_version(self) -> int:
+        return max((r["version"] for r in self._commits()), default=-1)
+
+    def _commit(self, parts: Sequence, writer: str, batch_id: int, version: int | None = None) -> None:
+        v = self._max_version() + 1 if version is None else version
+        rows = [(p, writer, int(batch_id), int(v)) for p in parts] or [(None, writer, int(batch_id), int(v))]
+        (self.spark.createDataFrame(rows, self._commit_schema).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/commits/version={v}"))
