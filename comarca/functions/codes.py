@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _DIGITS = r"^[0-9]+$"
 
@@ -71,3 +72,26 @@ def to_int(c: Column | str) -> Column:
 def to_text(c: Column | str) -> Column:
     """Text form; null stays null."""
     return _col(c).cast("string")
+
+
+def strict_int(c: Column | str, source_type: T.DataType | None = None, target: str = "int") -> Column:
+    """Whole number of a year or code cell; anything else fails the job.
+
+    Text must be an optional sign and ASCII digits (outer spaces allowed);
+    a fractional number must have no fraction. Null stays null. The check
+    raises explicitly, so it does not depend on the session's ANSI setting.
+    """
+    col = _col(c)
+    if isinstance(source_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return col.cast(target)
+    if isinstance(source_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        whole = col == F.floor(col)
+        value = col.cast(target)
+        shown = col.cast("string")
+    else:
+        text = col.cast("string")
+        whole = text.rlike(r"^\s*[+-]?[0-9]+\s*$")
+        value = F.trim(text).cast(target)
+        shown = text
+    bad = F.raise_error(F.concat(F.lit("not a whole number: "), shown)).cast(target)
+    return F.when(col.isNull(), F.lit(None).cast(target)).when(whole, value).otherwise(bad)

@@ -34,15 +34,22 @@ def dodge_bars(df: DataFrame, x: str, series: str, width: float = DODGE_WIDTH) -
 
 
 def stack_bars(df: DataFrame, bar: str, y: str, order: Sequence[Column],
-               lower: str = "ymin", upper: str = "ymax") -> DataFrame:
+               lower: str = "ymin", upper: str = "ymax", split_sign: bool = True) -> DataFrame:
     """Lower and upper bound of each segment of a stacked bar.
 
-    Non-negative and negative values stack separately from 0. Rows with a
-    null ``y`` get null bounds.
+    Segments stack in ``order`` from 0; the upper bound is the running sum
+    up to and including the row, the lower bound that minus ``y``. With
+    ``split_sign``, non-negative and negative values stack separately. Rows
+    with a null ``y`` get null bounds. The window is partitioned by bar, so
+    each bar is stacked by one task and bars spread over all tasks.
     """
-    sign = F.when(F.col(y).isNotNull(), F.col(y) < 0)
+    parts = [bar]
+    if split_sign:
+        parts.append(F.when(F.col(y).isNotNull(), F.col(y) < 0))
+    else:
+        parts.append(F.col(y).isNull())
     w = (
-        Window.partitionBy(bar, sign)
+        Window.partitionBy(*parts)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

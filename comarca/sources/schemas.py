@@ -52,3 +52,5 @@ BY_NAME = {
 CURRENT_INCOME_COLUMNS = (
     "territory_code", "territory", "year", "measure", "value", "obs_status", "published",
 )
+
+CURRENT_INCOME = T.StructType([f for f in INCOME_OBS.fields if f.name in CURRENT_INCOME_COLUMNS])

@@ -1,6 +1,6 @@
 """Where jobs write: the output root and the checkpoint folder.
 
-Outputs go under ``comarca.output.dir`` when the session sets it, else under
+Outputs go under ``spark.comarca.output.dir`` when the session sets it, else under
 the session's warehouse folder, which on a cluster is shared storage. Each
 source folder gets its own namespace, so runs over different inputs never
 mix. Checkpoints use the cluster's ``spark.checkpoint.dir``; only when the
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def output_base(spark: SparkSession) -> str:
-    base = spark.conf.get("comarca.output.dir", None)
+    base = spark.conf.get("spark.comarca.output.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/comarca"
     return base.rstrip("/")
@@ -49,3 +49,8 @@ def stream_checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
     It sits beside the job's output, so progress and output move together.
     """
     return f"{output_root(spark, source_dir)}/{job}/_progress"
+
+
+def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Output folder of one job over ``source_dir``."""
+    return f"{output_root(spark, source_dir)}/{job}"
