@@ -40,13 +40,13 @@ def is_valid_json(text: Column | str) -> Column:
     return F.get_json_object(t, "$").isNotNull()
 
 
-def polygon_parts(text: Column | str) -> Column:
-    """Polygon parts of a geometry text, as ``array<array<array<array<double>>>>``.
+def raw_polygon_parts(text: Column | str) -> Column:
+    """Polygon parts of a geometry text with every ordinate kept.
 
     A Polygon is one part, a MultiPolygon its polygons in order, a
     GeometryCollection its Polygon members in order. Every other type, null
-    and malformed text give an empty list. Extra ordinates are dropped and
-    rings are kept as written, closed or not.
+    and malformed text give an empty list. Rings are kept as written,
+    closed or not.
     """
     t = F.col(text) if isinstance(text, str) else text
     env = F.from_json(t, _ENVELOPE)
@@ -64,7 +64,16 @@ def polygon_parts(text: Column | str) -> Column:
         .when((kind == "MultiPolygon") & many.isNotNull(), many)
         .when(kind == "GeometryCollection", F.filter(members, lambda p: p.isNotNull()))
     )
-    return F.coalesce(_xy(parts), empty)
+    return F.coalesce(parts, empty)
+
+
+def polygon_parts(text: Column | str) -> Column:
+    """Polygon parts of a geometry text as ``array<array<array<array<double>>>>``.
+
+    As ``raw_polygon_parts``, with every vertex cut to its first two
+    ordinates ``[x, y]``.
+    """
+    return _xy(raw_polygon_parts(text))
 
 
 def parse_features(features: DataFrame, geometry: str = "geometry") -> DataFrame:
