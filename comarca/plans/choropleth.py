@@ -159,6 +159,18 @@ def choropleth_polygon_values(spark: SparkSession, source_dir: str, year: int =
     return polygon_values_of(spark, source_dir, year, categories)
 
 
+def choropleth_rows(current: DataFrame, rings: DataFrame, year: int = REPORT_YEAR,
+                    categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Map rows from current income and exterior rings (feature_id, part_idx, code, name, ring)."""
+    parts = rings.select("feature_id", "part_idx", "code", "name")
+    values = polygon_values(parts, map_facts(current, year, categories), categories)
+    joined = values.join(rings.select("feature_id", "part_idx", "ring"),
+                         ["feature_id", "part_idx"], "inner")
+    return ring_vertices(joined, "ring").select(
+        "feature_id", "part_idx", "vertex_idx", "code", "name", "x", "y", "category",
+        "territory_code", "value")
+
+
 def income_choropleth_rows(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                            categories: Sequence[str] = CATEGORIES) -> DataFrame:
     values = polygon_values_of(spark, source_dir, year, categories)

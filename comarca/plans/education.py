@@ -137,7 +137,13 @@ FROM t
 
 def education_share_rows(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                          province_prefix: str | None = None) -> DataFrame:
-    rows = prepare(read_education(spark, source_dir), year, province_prefix)
+    return share_rows(read_education(spark, source_dir), year, province_prefix)
+
+
+def share_rows(edu: DataFrame, year: int = REPORT_YEAR,
+               province_prefix: str | None = None) -> DataFrame:
+    """The education report's rows from raw education rows."""
+    rows = prepare(edu, year, province_prefix)
     sums = group_sum(rows, ["municipality", "level"], "value")
     return shares(sums, ["municipality", "level"], ["municipality"], []).select(
         "municipality", "level", "value", "total", "pct",

@@ -160,12 +160,16 @@ SELECT *, 0.9::DOUBLE * ((slot - 0.5::DOUBLE) / n_series - 0.5::DOUBLE) AS offse
 """
 
 
-def income_trend_rows(spark: SparkSession, source_dir: str, territory: str | None = None) -> DataFrame:
-    cur = current_income_plan(spark, source_dir)
-    return territory_rows(cur, territory).select(
+def trend_rows(current: DataFrame, territory: str | None = None) -> DataFrame:
+    """Rows of the territory series from a current-income DataFrame."""
+    return territory_rows(current, territory).select(
         "territory_code", "year", "measure", "value", "territory")
 
 
+def income_trend_rows(spark: SparkSession, source_dir: str, territory: str | None = None) -> DataFrame:
+    return trend_rows(current_income_plan(spark, source_dir), territory)
+
+
 def income_trend(spark: SparkSession, source_dir: str, territory: str | None = None) -> DataFrame:
     """Yearly series of every measure of one territory label (default: the region's).
 

@@ -55,16 +55,21 @@ SELECT territory_code, municipality, year, measure, value, ymax - value AS ymin,
 """
 
 
-def island_composition_rows(spark: SparkSession, source_dir: str, island: str | None = None,
-                            year: int = REPORT_YEAR) -> DataFrame:
-    codes = tables.municipality_codes(spark, source_dir)
+def composition_rows(current: DataFrame, codes: DataFrame, island: str | None = None,
+                     year: int = REPORT_YEAR) -> DataFrame:
+    """Current-income rows of one year whose label is a member name of the island."""
     names = island_members(codes, island).select(F.col("name").alias("territory")).distinct()
-    cur = current_income_plan(spark, source_dir)
-    rows = cur.where((F.col("year") == F.lit(year)) & F.col("value").isNotNull())
+    rows = current.where((F.col("year") == F.lit(year)) & F.col("value").isNotNull())
     return rows.join(names, "territory", "left_semi").select(
         "territory_code", F.col("territory").alias("municipality"), "year", "measure", "value")
 
 
+def island_composition_rows(spark: SparkSession, source_dir: str, island: str | None = None,
+                            year: int = REPORT_YEAR) -> DataFrame:
+    return composition_rows(current_income_plan(spark, source_dir),
+                            tables.municipality_codes(spark, source_dir), island, year)
+
+
 def island_composition(spark: SparkSession, source_dir: str, island: str | None = None,
                        year: int = REPORT_YEAR) -> DataFrame:
     """Income rows of one island's municipalities in one year, matched by exact name.

@@ -3,14 +3,17 @@
 Layout under ``root``::
 
     data/version=<v>/<part_col>=<p>/*.parquet   rows of partition p as of version v
-    commits/version=<v>/*.parquet               (part value, writer, batch_id) rows
-
-A merge rewrites only the partitions its rows touch, into a new version
-folder, and writes the commit rows last. Readers take, for every partition,
-its newest committed version, so a crash before the commit leaves the table
-as it was, and the retried merge reuses the same version number. A streaming
-batch is recorded by (writer, batch_id); replaying a committed batch is a
-no-op, which makes the upsert exactly-once. One writer at a time is assumed.
+    commits/version=<v>/*.parquet               (part, writer, batch_id, version, n_rows)
+
+A write puts only the partitions it touches into a new version folder and
+writes the commit rows last. Readers take, for every partition, its newest
+committed version, so a crash before the commit leaves the table as it was
+and a retry writes the same version number again. A streaming batch is
+recorded by (writer, batch_id); replaying a committed batch is a no-op,
+which makes the writes exactly-once. One writer at a time is assumed.
+
+Only partition values, versions and batch ids ever reach the driver; the
+rows are read, merged and written by executors.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ class CuratedTable:
             T.StructField("writer", T.StringType()),
             T.StructField("batch_id", T.LongType()),
             T.StructField("version", T.LongType()),
+            T.StructField("n_rows", T.LongType()),
         ])
 
     # -- metadata -------------------------------------------------------------
@@ -47,38 +51,47 @@ class CuratedTable:
         df = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
         return [] if df is None else df.collect()
 
-    def versions(self) -> dict:
-        """Newest committed version of each partition value."""
+    def _latest(self) -> dict:
+        """Newest commit row of each partition value."""
         latest: dict = {}
         for r in self._commits():
-            if r["part"] not in latest or r["version"] > latest[r["part"]]:
-                latest[r["part"]] = r["version"]
+            if r["part"] is None:
+                continue
+            if r["part"] not in latest or r["version"] > latest[r["part"]]["version"]:
+                latest[r["part"]] = r
         return latest
 
+    def versions(self) -> dict:
+        """Newest committed version of each partition value."""
+        return {p: r["version"] for p, r in self._latest().items()}
+
     def has_batch(self, writer: str, batch_id: int) -> bool:
         return any(r["writer"] == writer and r["batch_id"] == batch_id for r in self._commits())
 
     def batch_parts(self, writer: str, batch_id: int) -> list:
         return sorted({r["part"] for r in self._commits()
-                       if r["writer"] == writer and r["batch_id"] == batch_id})
+                       if r["writer"] == writer and r["batch_id"] == batch_id
+                       and r["part"] is not None})
 
-    # -- reads ----------------------------------------------------------------
-    def _part_path(self, version: int, part) -> str:
-        return f"{self.root}/data/version={version}/{self.part_col}={part}"
+    def _next_version(self) -> int:
+        return max((r["version"] for r in self._commits()), default=-1) + 1
 
+    # -- reads ----------------------------------------------------------------
     def read(self, parts: Sequence | None = None) -> DataFrame:
         """Current rows, optionally of some partitions only."""
-        latest = self.versions()
+        latest = self._latest()
         wanted = latest if parts is None else {p: latest[p] for p in parts if p in latest}
-        if not wanted:
+        by_version: dict = {}
+        for p, r in wanted.items():
+            if r["n_rows"]:
+                by_version.setdefault(r["version"], []).append(p)
+        if not by_version:
             return self.spark.createDataFrame([], self.schema)
-        paths = [self._part_path(v, p) for p, v in sorted(wanted.items())]
-        data_schema = T.StructType([f for f in self.schema.fields if f.name != self.part_col])
-        frames = [
-            self.spark.read.schema(data_schema).parquet(path).withColumn(
-                self.part_col, F.lit(p).cast(self.part_type))
-            for path, p in zip(paths, sorted(wanted))
-        ]
+        frames = []
+        for v, ps in sorted(by_version.items()):
+            path = f"{self.root}/data/version={v}"
+            df = self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
+            frames.append(df.where(F.col(self.part_col).isin(ps)))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -104,25 +117,40 @@ class CuratedTable:
         parts = sorted(r[0] for r in changed.select(self.part_col).distinct().collect())
         if not parts:
             if batch_id >= 0:
-                self._commit([], writer, batch_id)
+                self._commit([], writer, batch_id, self._next_version())
             return []
         merged = latest_by_key(
             existing.where(F.col(self.part_col).isin(parts)).unionByName(
                 incoming.where(F.col(self.part_col).isin(parts))),
             self.key, self.order_col,
         )
-        version = max(self.versions().values(), default=-1) + 1
-        version = max(version, self._max_version() + 1)
-        (merged.repartition(self.part_col).write.mode("overwrite").partitionBy(self.part_col)
-         .parquet(f"{self.root}/data/version={version}"))
-        self._commit(parts, writer, batch_id, version)
+        self._write(merged, parts, writer, batch_id)
         return parts
 
-    def _max_version(self) -> int:
-        return max((r["version"] for r in self._commits()), default=-1)
+    def replace(self, rows: DataFrame, parts: Sequence, writer: str = "batch",
+                batch_id: int = -1) -> list:
+        """Make ``rows`` the whole content of partitions ``parts``; return ``parts``."""
+        parts = sorted(parts)
+        if batch_id >= 0 and self.has_batch(writer, batch_id):
+            return self.batch_parts(writer, batch_id)
+        if not parts:
+            if batch_id >= 0:
+                self._commit([], writer, batch_id, self._next_version())
+            return []
+        self._write(rows.where(F.col(self.part_col).isin(parts)), parts, writer, batch_id)
+        return parts
 
-    def _commit(self, parts: Sequence, writer: str, batch_id: int, version: int | None = None) -> None:
-        v = self._max_version() + 1 if version is None else version
-        rows = [(p, writer, int(batch_id), int(v)) for p in parts] or [(None, writer, int(batch_id), int(v))]
+    def _write(self, rows: DataFrame, parts: Sequence, writer: str, batch_id: int) -> None:
+        version = self._next_version()
+        path = f"{self.root}/data/version={version}"
+        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(self.part_col).parquet(path)
+        written = self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
+        counts = {r[0]: r[1] for r in written.groupBy(self.part_col).count().collect()}
+        self._commit([(p, counts.get(p, 0)) for p in parts], writer, batch_id, version)
+
+    def _commit(self, parts: Sequence, writer: str, batch_id: int, version: int) -> None:
+        rows = [(p, writer, int(batch_id), int(version), int(n)) for p, n in parts]
+        if not rows:
+            rows = [(None, writer, int(batch_id), int(version), 0)]
         (self.spark.createDataFrame(rows, self._commit_schema).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/commits/version={v}"))
+         .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
