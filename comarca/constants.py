@@ -1,5 +1,8 @@
 """Values that the reports must reproduce exactly."""
 
+import sys
+import unicodedata
+
 # The five income types of the income-composition feed, in ascending
 # code-point order (the order the map facets and legends use).
 INCOME_MEASURES = (
@@ -50,3 +53,15 @@ SPECTRAL_7 = ("#d53e4f", "#fc8d59", "#fee08b", "#ffffbf", "#e6f598", "#99d594",
 
 # Fill of polygons without a value (50% grey).
 MISSING_FILL = "#7f7f7f"
+
+
+def _characters(test) -> str:
+    return "".join(c for c in map(chr, range(sys.maxunicode + 1)) if test(c))
+
+
+# The characters Python's str.strip() removes (str.isspace() is true); the
+# same set as WHITESPACE_CLASS, as a plain string for trimming functions.
+WHITESPACE_CHARS = _characters(str.isspace)
+
+# Unicode decimal digits (general category Nd), as Python's regex \d matches them.
+DECIMAL_DIGITS = _characters(lambda c: unicodedata.category(c) == "Nd")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comarca.constants import WHITESPACE_CLASS
+from comarca.constants import DECIMAL_DIGITS, WHITESPACE_CHARS, WHITESPACE_CLASS
 
 
 def _col(c: Column | str) -> Column:
@@ -15,14 +15,16 @@ def _col(c: Column | str) -> Column:
 
 
 def remove_digits(c: Column | str) -> Column:
-    """Remove every run of Unicode decimal digits, wherever it stands."""
-    return F.regexp_replace(_col(c), r"\p{Nd}+", "")
+    """Remove every Unicode decimal digit, wherever it stands.
+
+    A character translation, which is much cheaper per row than a regex.
+    """
+    return F.translate(_col(c), DECIMAL_DIGITS, "")
 
 
 def strip_space(c: Column | str) -> Column:
     """Remove Unicode white space (no-break space included) at both ends."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_label(c: Column | str) -> Column:
@@ -32,7 +34,7 @@ def clean_label(c: Column | str) -> Column:
 
 def leading_code(c: Column | str) -> Column:
     """Leading run of ASCII digits, after any white space, as a whole number."""
-    digits = F.regexp_extract(_col(c), f"^{WHITESPACE_CLASS}*([0-9]+)", 1)
+    digits = F.regexp_extract(F.ltrim(_col(c), F.lit(WHITESPACE_CHARS)), "^[0-9]+", 0)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

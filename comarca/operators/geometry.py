@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE = (
-    "type string, coordinates string, "
-    "geometries array<struct<type:string, coordinates:string>>"
-)
+_COLLECTION = "geometries array<struct<type:string, coordinates:string>>"
 _RINGS = "array<array<array<double>>>"
 _PARTS = "array<array<array<array<double>>>>"
 
@@ -32,7 +29,7 @@ def _xy(parts: Column) -> Column:
 def geometry_type(text: Column | str) -> Column:
     """GeoJSON ``type`` of a geometry text; null for null or malformed text."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, _ENVELOPE).getField("type")
+    return F.from_json(t, "type string").getField("type")
 
 
 def is_valid_json(text: Column | str) -> Column:
@@ -47,21 +44,23 @@ def raw_polygon_parts(text: Column | str) -> Column:
     GeometryCollection its Polygon members in order. Every other type, null
     and malformed text give an empty list. Rings are kept as written,
     closed or not.
+
+    The type is read first; then the text is parsed once more with the
+    typed schema of that type only (CASE evaluates one branch per row).
     """
     t = F.col(text) if isinstance(text, str) else text
-    env = F.from_json(t, _ENVELOPE)
-    kind = env.getField("type")
-    coords = env.getField("coordinates")
-    one = F.from_json(coords, _RINGS)
-    many = F.from_json(coords, _PARTS)
+    kind = geometry_type(t)
+    one = F.from_json(t, f"coordinates {_RINGS}").getField("coordinates")
+    many = F.from_json(t, f"coordinates {_PARTS}").getField("coordinates")
     members = F.transform(
-        F.filter(env.getField("geometries"), lambda g: g.getField("type") == "Polygon"),
+        F.filter(F.from_json(t, _COLLECTION).getField("geometries"),
+                 lambda g: g.getField("type") == "Polygon"),
         lambda g: F.from_json(g.getField("coordinates"), _RINGS),
     )
     empty = F.array().cast(_PARTS)
     parts = (
-        F.when((kind == "Polygon") & one.isNotNull(), F.array(one))
-        .when((kind == "MultiPolygon") & many.isNotNull(), many)
+        F.when(kind == "Polygon", F.when(one.isNotNull(), F.array(one)))
+        .when(kind == "MultiPolygon", many)
         .when(kind == "GeometryCollection", F.filter(members, lambda p: p.isNotNull()))
     )
     return F.coalesce(parts, empty)
