@@ -1,0 +1,213 @@
+"""Spreadsheet (XLSX) inputs decoded on the executors.
+
+Spark has no XLSX reader. Workbooks are listed with the ``binaryFile``
+source and decoded by ``mapInArrow``: each task opens its workbooks with
+``zipfile`` and streams the first sheet's XML with ``iterparse``, so the
+driver never sees file contents. Parallelism is one task per workbook, so
+each workbook must fit in an executor's memory; ingest them once into a
+Parquet table and run the reports on that.
+
+The decoder handles shared and inline strings, sparse rows and cells, the
+sheet order given by the workbook relationships, and date-formatted numbers
+in both the 1900 and the 1904 date systems (written out as ISO text).
+Every cell comes out as text; the header row names the columns.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Mapping, Sequence
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from comarca.sources import schemas
+from comarca.sources.delimited import NULL_TOKENS
+
+# Header names of the delivered education workbook and the canonical names.
+EDUCATION_HEADERS = {
+    "Municipios de 500 habitantes o más": "municipality",
+    "Sexo": "sex",
+    "Nacionalidad": "nationality",
+    "Nivel de estudios en curso": "level",
+    "Periodo": "period",
+    "Total": "value",
+    "codigo_provincia": "province_code",
+}
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that show dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EPOCH_1900 = dt.datetime(1899, 12, 30)
+_EPOCH_1904 = dt.datetime(1904, 1, 1)
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _is_date_format(code: str) -> bool:
+    text = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code)
+    return bool(re.search(r"[dmyhs]", text, re.IGNORECASE))
+
+
+def _first_sheet_path(z: zipfile.ZipFile) -> str:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    first = wb.find(f"{_NS}sheets/{_NS}sheet")
+    rid = first.get(f"{_REL_NS}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.iter(f"{_PKG_REL}Relationship"):
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(
+                posixpath.join("xl", target))
+    raise ValueError("workbook has no first sheet")
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    out = []
+    for _, el in ET.iterparse(io.BytesIO(z.read("xl/sharedStrings.xml"))):
+        if el.tag == f"{_NS}si":
+            out.append("".join(t.text or "" for t in el.iter(f"{_NS}t")))
+            el.clear()
+    return out
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(n.get("numFmtId")): n.get("formatCode", "")
+              for n in root.iter(f"{_NS}numFmt")}
+    xfs = root.find(f"{_NS}cellXfs")
+    out = set()
+    for i, xf in enumerate([] if xfs is None else xfs.findall(f"{_NS}xf")):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in _DATE_FORMAT_IDS or (fmt in custom and _is_date_format(custom[fmt])):
+            out.add(i)
+    return out
+
+
+def _serial_text(value: str, epoch: dt.datetime) -> str:
+    moment = epoch + dt.timedelta(days=float(value))
+    moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
+    if moment.hour == moment.minute == moment.second == 0:
+        return moment.strftime("%Y-%m-%d")
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet of a workbook, each a list of cell texts (None when empty)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        strings = _shared_strings(z)
+        dates = _date_styles(z)
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        pr = wb.find(f"{_NS}workbookPr")
+        epoch = _EPOCH_1904 if pr is not None and pr.get("date1904") in ("1", "true") else _EPOCH_1900
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, el in ET.iterparse(sheet):
+                if el.tag != f"{_NS}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, c in enumerate(el.iter(f"{_NS}c")):
+                    ref = c.get("r")
+                    idx = _column_index(ref) if ref else pos
+                    kind = c.get("t", "n")
+                    v = c.find(f"{_NS}v")
+                    text = None
+                    if kind == "s" and v is not None:
+                        text = strings[int(v.text)]
+                    elif kind == "inlineStr":
+                        is_ = c.find(f"{_NS}is")
+                        text = "".join(t.text or "" for t in is_.iter(f"{_NS}t")) if is_ is not None else None
+                    elif kind == "b" and v is not None:
+                        text = "TRUE" if v.text == "1" else "FALSE"
+                    elif v is not None and v.text is not None:
+                        text = v.text
+                        if kind == "n" and int(c.get("s", "0")) in dates:
+                            text = _serial_text(text, epoch)
+                    cells[idx] = text
+                el.clear()
+                if cells and any(x is not None for x in cells.values()):
+                    width = max(cells) + 1
+                    yield [cells.get(i) for i in range(width)]
+
+
+def _decoder(headers: Sequence[str], optional: Sequence[str] = ()):
+    """mapInArrow function: workbook files in, one text row per data row out.
+
+    A header listed in ``optional`` may be absent; its column is then null.
+    """
+    out_schema = pa.schema([(h, pa.string()) for h in headers])
+
+    def decode(batches):
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                rows = sheet_rows(content)
+                header = next(rows, None)
+                if header is None:
+                    continue
+                positions = {name: i for i, name in enumerate(header) if name is not None}
+                missing = [h for h in headers if h not in positions and h not in optional]
+                if missing:
+                    raise ValueError(f"workbook lacks columns {missing}; header is {header}")
+                chunk: dict[str, list] = {h: [] for h in headers}
+                for row in rows:
+                    for h in headers:
+                        i = positions.get(h)
+                        chunk[h].append(row[i] if i is not None and i < len(row) else None)
+                    if len(chunk[headers[0]]) >= 10000:
+                        yield pa.RecordBatch.from_pydict(chunk, schema=out_schema)
+                        chunk = {h: [] for h in headers}
+                if chunk[headers[0]]:
+                    yield pa.RecordBatch.from_pydict(chunk, schema=out_schema)
+
+    return decode
+
+
+def read_xlsx(spark: SparkSession, path: str, headers: Sequence[str],
+              optional: Sequence[str] = ()) -> DataFrame:
+    """Data rows of the first sheet of every workbook under ``path``, as text columns.
+
+    ``headers`` are the header cells to keep, in output order; those in
+    ``optional`` may be missing from a workbook. A missing path is an error.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    return files.select("content").mapInArrow(_decoder(list(headers), list(optional)), schema)
+
+
+def read_education_xlsx(spark: SparkSession, path: str,
+                        headers: Mapping[str, str] = EDUCATION_HEADERS) -> DataFrame:
+    """Education workbooks as raw education rows (period kept as the cell text)."""
+    raw = read_xlsx(spark, path, list(headers),
+                    optional=[k for k, v in headers.items() if v in ("province_code", "district")])
+    cols = []
+    for src, dst in headers.items():
+        text = F.col(f"`{src}`")
+        text = F.when(~text.isin(list(NULL_TOKENS)), text)
+        if dst == "value":
+            text = F.when(text.isNull(), F.lit(None).cast("bigint")).otherwise(
+                text.try_cast("double").cast("bigint"))
+        cols.append(text.alias(dst))
+    df = raw.select(*cols)
+    for f in schemas.EDUCATION_COUNTS.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return df.select(*schemas.EDUCATION_COUNTS.names)

@@ -1,0 +1,74 @@
+"""A minimal XLSX writer for test inputs: one sheet, shared or inline strings,
+numbers, empty cells and optional date-formatted serial numbers."""
+
+from __future__ import annotations
+
+import zipfile
+from xml.sax.saxutils import escape
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def _col(i: int) -> str:
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+class DateSerial(float):
+    """A number written with a date format (a spreadsheet date)."""
+
+
+def write_xlsx(path: str, rows: list[list], inline: bool = False, date1904: bool = False,
+               sheet_name: str = "Datos") -> None:
+    strings: list[str] = []
+    index: dict[str, int] = {}
+    xml_rows = []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, value in enumerate(row):
+            ref = f"{_col(c)}{r}"
+            if value is None:
+                continue
+            if isinstance(value, DateSerial):
+                cells.append(f'<c r="{ref}" s="1"><v>{float(value):g}</v></c>')
+            elif isinstance(value, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+            elif inline:
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
+                             f'{escape(value)}</t></is></c>')
+            else:
+                if value not in index:
+                    index[value] = len(strings)
+                    strings.append(value)
+                cells.append(f'<c r="{ref}" t="s"><v>{index[value]}</v></c>')
+        xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    sheet = (f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}">'
+             f'<sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
+    shared = (f'<?xml version="1.0" encoding="UTF-8"?><sst xmlns="{_MAIN}" count="{len(strings)}">'
+              + "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings)
+              + "</sst>")
+    styles = (f'<?xml version="1.0" encoding="UTF-8"?><styleSheet xmlns="{_MAIN}">'
+              '<numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts>'
+              '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/>'
+              '</cellXfs></styleSheet>')
+    pr = '<workbookPr date1904="1"/>' if date1904 else ""
+    workbook = (f'<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="{_MAIN}" '
+                f'xmlns:r="{_REL}">{pr}<sheets><sheet name="{escape(sheet_name)}" sheetId="1" '
+                'r:id="rId7"/></sheets></workbook>')
+    wb_rels = ('<?xml version="1.0" encoding="UTF-8"?><Relationships '
+               'xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+               f'<Relationship Id="rId7" Type="{_REL}/worksheet" Target="worksheets/data.xml"/>'
+               f'<Relationship Id="rId8" Type="{_REL}/sharedStrings" Target="sharedStrings.xml"/>'
+               f'<Relationship Id="rId9" Type="{_REL}/styles" Target="styles.xml"/>'
+               '</Relationships>')
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", workbook)
+        z.writestr("xl/_rels/workbook.xml.rels", wb_rels)
+        z.writestr("xl/worksheets/data.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", shared)
+        z.writestr("xl/styles.xml", styles)
