@@ -85,11 +85,16 @@ def parse_features(features: DataFrame, geometry: str = "geometry") -> DataFrame
 
 
 def explode_parts(parsed: DataFrame, polygons: str = "polygons") -> DataFrame:
-    """One row per polygon part with ``part_idx`` from 0; features without parts vanish."""
+    """One row per polygon part with ``part_idx`` from 0; features without parts vanish.
+
+    The outer generator plus a filter on its output keeps Catalyst from
+    inferring a ``size(polygons) > 0`` filter and pushing it, with the
+    whole geometry parse, below an earlier exchange.
+    """
     keep = [c for c in parsed.columns if c != polygons]
-    return parsed.select(*keep, F.posexplode(polygons).alias("part_idx", "rings")).withColumn(
-        "part_idx", F.col("part_idx").cast("int")
-    )
+    out = parsed.select(*keep, F.posexplode_outer(polygons).alias("part_idx", "rings"))
+    return out.where(F.col("part_idx").isNotNull()).withColumn(
+        "part_idx", F.col("part_idx").cast("int"))
 
 
 def exterior_ring(rings: Column | str) -> Column:
@@ -101,7 +106,8 @@ def exterior_ring(rings: Column | str) -> Column:
 def ring_vertices(parts: DataFrame, ring: Column | str) -> DataFrame:
     """One row per vertex of ``ring`` in written order, ``vertex_idx`` from 0."""
     r = F.col(ring) if isinstance(ring, str) else ring
-    out = parts.select("*", F.posexplode(r).alias("vertex_idx", "_v"))
+    out = parts.select("*", F.posexplode_outer(r).alias("vertex_idx", "_v"))
+    out = out.where(F.col("vertex_idx").isNotNull())
     return out.select(
         *[c for c in parts.columns],
         F.col("vertex_idx").cast("int").alias("vertex_idx"),
