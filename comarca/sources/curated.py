@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     data/version=<v>/<part_col>=<p>/*.parquet   rows of partition p as of version v
-    commits/version=<v>/*.parquet               (part, writer, batch_id, version, n_rows)
+    commits/version=<v>/*.parquet               (part, writer, batch_id, version, has_rows)
 
 A write puts only the partitions it touches into a new version folder and
 writes the commit rows last. Readers take, for every partition, its newest
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,13 +43,17 @@ class CuratedTable:
             T.StructField("writer", T.StringType()),
             T.StructField("batch_id", T.LongType()),
             T.StructField("version", T.LongType()),
-            T.StructField("n_rows", T.LongType()),
+            T.StructField("has_rows", T.BooleanType()),
         ])
+        self._cache: list | None = None
 
     # -- metadata -------------------------------------------------------------
     def _commits(self) -> list:
-        df = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
-        return [] if df is None else df.collect()
+        """Commit rows, read once per instance and kept current by its own commits."""
+        if self._cache is None:
+            df = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
+            self._cache = [] if df is None else [r.asDict() for r in df.collect()]
+        return self._cache
 
     def _latest(self) -> dict:
         """Newest commit row of each partition value."""
@@ -83,7 +87,7 @@ class CuratedTable:
         wanted = latest if parts is None else {p: latest[p] for p in parts if p in latest}
         by_version: dict = {}
         for p, r in wanted.items():
-            if r["n_rows"]:
+            if r["has_rows"]:
                 by_version.setdefault(r["version"], []).append(p)
         if not by_version:
             return self.spark.createDataFrame([], self.schema)
@@ -141,16 +145,24 @@ class CuratedTable:
         return parts
 
     def _write(self, rows: DataFrame, parts: Sequence, writer: str, batch_id: int) -> None:
+        """Write ``rows`` as a new version and commit ``parts``.
+
+        The partitions that received rows are observed while writing, so no
+        second pass over the data is needed to know which ones are empty.
+        """
         version = self._next_version()
         path = f"{self.root}/data/version={version}"
-        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(self.part_col).parquet(path)
-        written = self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
-        counts = {r[0]: r[1] for r in written.groupBy(self.part_col).count().collect()}
-        self._commit([(p, counts.get(p, 0)) for p in parts], writer, batch_id, version)
+        seen = Observation(f"written_{version}")
+        observed = rows.select(*self.schema.names).observe(
+            seen, F.collect_set(self.part_col).alias("parts"))
+        observed.write.mode("overwrite").partitionBy(self.part_col).parquet(path)
+        written = set(seen.get["parts"])
+        self._commit([(p, p in written) for p in parts], writer, batch_id, version)
 
     def _commit(self, parts: Sequence, writer: str, batch_id: int, version: int) -> None:
-        rows = [(p, writer, int(batch_id), int(version), int(n)) for p, n in parts]
+        rows = [(p, writer, int(batch_id), int(version), bool(has)) for p, has in parts]
         if not rows:
-            rows = [(None, writer, int(batch_id), int(version), 0)]
+            rows = [(None, writer, int(batch_id), int(version), False)]
         (self.spark.createDataFrame(rows, self._commit_schema).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
+        self._commits().extend(dict(zip(self._commit_schema.names, r)) for r in rows)

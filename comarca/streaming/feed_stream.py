@@ -177,6 +177,16 @@ SEEN_SCHEMA = T.StructType([
     T.StructField("measure", T.StringType()),
     T.StructField("published", T.TimestampNTZType()),
     T.StructField("batch", T.LongType()),
+    T.StructField("month", T.StringType()),
+])
+
+# Per observation key: its earliest publication and the months holding its rows.
+KEY_STATE_SCHEMA = T.StructType([
+    T.StructField("territory_code", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("measure", T.StringType()),
+    T.StructField("_first", T.TimestampNTZType()),
+    T.StructField("months", T.ArrayType(T.StringType())),
 ])
 
 INCOME_PUBLICATION_MONTHLY_SQL = """
@@ -205,37 +215,76 @@ def monthly_activity(rows: DataFrame, first_published: DataFrame) -> DataFrame:
     )
 
 
+def _month(published: str = "published"):
+    return F.date_format(F.col(published), "yyyy-MM")
+
+
 def income_publication_monthly(spark: SparkSession, source_dir: str,
                                file_pattern: str = FEED_FILES,
                                max_files_per_trigger: int | None = None,
                                stop_after: int | None = None) -> DataFrame:
     """Monthly activity of the feed stream: rows published, keys touched and revisions.
 
-    Every batch's (key, published) rows are stored under the batch id, so a
-    replayed batch overwrites its own rows. A late row can turn rows of other
-    months into revisions, so the months recomputed are those of the batch
-    plus those holding any row of a key the batch touched.
+    State kept between batches, all in versioned tables under the job's
+    folder:
+
+    * ``seen``: the (key, published, month) rows of every batch, one folder
+      per batch, sorted by month inside each file so that Parquet row-group
+      statistics skip the months a batch does not need;
+    * ``keys``: per observation key, its earliest publication and the
+      months that hold its rows, partitioned by year;
+    * ``monthly``: the result, one row per month.
+
+    A batch can change the counts of its own months and, when it moves a
+    key's earliest publication back, of every month holding that key's rows
+    (their rows may become revisions). Only those months are recomputed,
+    from their ``seen`` partitions and the key state. Each table records the
+    batch id, so a replayed batch is applied once.
     """
     root = job_dir(spark, source_dir, "income_publication_monthly")
     seen_path = f"{root}/seen"
+    keys = CuratedTable(spark, f"{root}/keys", KEY_STATE_SCHEMA, list(INCOME_KEY),
+                        order_col="_first", part_col="year")
     monthly = CuratedTable(spark, f"{root}/monthly", MONTHLY_SCHEMA, ["month_start"],
                            order_col="as_of", part_col="month_year")
     stream = feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    key_cols = list(INCOME_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if monthly.has_batch("monthly", batch_id):
             return
-        keys = batch.select(*INCOME_KEY, "published")
-        keys.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("batch") <= batch_id)
-        touched = batch.select(*INCOME_KEY).distinct()
-        month = F.date_trunc("month", F.col("published")).cast("timestamp_ntz")
-        affected = (seen.join(touched, list(INCOME_KEY), "left_semi").select(month.alias("m"))
-                    .unionByName(batch.select(month.alias("m"))).distinct())
-        first = seen.groupBy(*INCOME_KEY).agg(F.min("published").alias("_first"))
-        rows = seen.withColumn("m", month).join(affected, "m", "left_semi").drop("m")
-        stats = monthly_activity(rows, first).withColumn("as_of", F.lit(batch_id).cast("long"))
-        stats = stats.withColumn("month_year", F.year("month_start"))
+        rows = batch.select(*key_cols, "published").withColumn("month", _month())
+        (rows.sortWithinPartitions("month").write.mode("overwrite")
+         .parquet(f"{seen_path}/batch={batch_id}"))
+        incoming = rows.groupBy(*key_cols).agg(
+            F.min("published").alias("_first"), F.collect_set("month").alias("months"))
+        years = sorted(r[0] for r in incoming.select("year").distinct().collect())
+        if keys.has_batch("monthly", batch_id):
+            # State already holds this batch: every month of its keys may have changed.
+            state = keys.read(years).join(incoming.select(*key_cols), key_cols, "left_semi")
+            changed = state
+        else:
+            existing = keys.read(years)
+            merged = existing.unionByName(incoming).groupBy(*key_cols).agg(
+                F.min("_first").alias("_first"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"))
+            merged = merged.persist()
+            old = existing.select(*key_cols, F.col("_first").alias("_old"))
+            changed = merged.join(old, key_cols, "left").where(
+                F.col("_old").isNull() | (F.col("_first") < F.col("_old"))).drop("_old")
+            changed = changed.select(*key_cols, "_first", "months").persist()
+            changed.count()
+            keys.replace(merged, years, "monthly", batch_id)
+            merged.unpersist()
+        affected = sorted({r[0] for r in rows.select("month").distinct().collect()}
+                          | {r[0] for r in changed.select(F.explode("months")).distinct().collect()})
+        changed.unpersist()
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(
+            F.col("month").isin(affected) & (F.col("batch") <= batch_id))
+        first = keys.read().select(*key_cols, "_first")
+        stats = monthly_activity(seen.select(*key_cols, "published"), first)
+        stats = (stats.withColumn("as_of", F.lit(batch_id).cast("long"))
+                 .withColumn("month_year", F.year("month_start")))
         monthly.merge(stats, "monthly", batch_id)
 
     run_batches(stream, handle, stream_checkpoint(spark, source_dir, "income_publication_monthly"),
