@@ -26,7 +26,7 @@ from comarca.plans.income import current_rows, trend_rows
 from comarca.plans.islands import composition_rows
 from comarca.sources import tables
 from comarca.sources.sinks import is_published, publish, read_back
-from comarca.sources.workspace import job_dir
+from comarca.sources.workspace import checkpoint_dir, job_dir
 
 INPUTS = ("income_obs", "boundaries", "municipality_codes", "education_counts")
 REPORTS = ("income_trend", "income_by_year", "income_choropleth", "island_composition",
@@ -55,7 +55,11 @@ def input_fingerprint(spark: SparkSession, source_dir: str, params: dict) -> str
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and return it read back (a lineage cut)."""
+    """Write ``df`` once to ``path`` and return it read back (a lineage cut).
+
+    Staged tables live in the session's checkpoint folder, which a cluster
+    sets to shared storage.
+    """
     df.write.mode("overwrite").parquet(path)
     return read_back(df.sparkSession, df.schema, df.columns, path)
 
@@ -73,17 +77,18 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
     root = job_dir(spark, source_dir, "published")
     dirs = {r: f"{root}/{r}" for r in REPORTS}
     pending = [r for r in REPORTS if not is_published(spark, dirs[r], fp)]
+    stage_root = f"{checkpoint_dir(spark)}/publish_reports/{fp}"
 
     staged: dict[str, DataFrame] = {}
     needs_income = {"income_trend", "income_by_year", "income_choropleth", "island_composition"}
     if needs_income & set(pending):
         feed = inputs["income_obs"].withColumn("value", tables.nan_to_null("value"))
-        staged["current"] = stage(current_rows(feed), f"{root}/_stage/{fp}/current_income")
+        staged["current"] = stage(current_rows(feed), f"{stage_root}/current_income")
     if "income_choropleth" in pending:
         parts = parts_of(parse_features(inputs["boundaries"]))
         rings = parts.select("feature_id", "part_idx", "code", "name",
                              exterior_ring("rings").alias("ring"))
-        staged["rings"] = stage(rings, f"{root}/_stage/{fp}/rings")
+        staged["rings"] = stage(rings, f"{stage_root}/rings")
 
     builders = {
         "income_trend": lambda: trend_rows(staged["current"], territory),

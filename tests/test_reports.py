@@ -174,3 +174,36 @@ def test_education_stack_segments_reach_100(spark, source):
     assert agaete == {"Secundaria (primera etapa)": (0.0, 25.0), "Educación superior": (25.0, 100.0)}
     galdar = [r for r in rows if r["municipality"] == "Gáldar"]
     assert galdar[0]["ymin"] is None and galdar[0]["ymax"] is None
+
+
+def test_publish_reports_counts_and_resume(spark, source):
+    from comarca.plans import publish
+    from comarca.sources.workspace import job_dir
+
+    summary = {r["report"]: r["row_count"] for r in publish.publish_reports(spark, source).collect()}
+    assert summary == {
+        "income_trend": income.income_trend(spark, source).count(),
+        "income_by_year": income.income_by_year(spark, source).count(),
+        "income_choropleth": choropleth.income_choropleth(spark, source).count(),
+        "island_composition": islands.island_composition(spark, source).count(),
+        "education_shares": education.education_shares(spark, source).count(),
+    }
+    root = job_dir(spark, source, "published")
+    markers = spark.read.parquet(f"{root}/income_trend/_published").count()
+    again = {r["report"]: r["row_count"] for r in publish.publish_reports(spark, source).collect()}
+    assert again == summary
+    assert spark.read.parquet(f"{root}/income_trend/_published").count() == markers == 1
+
+
+def test_publish_reports_fails_before_writing(spark, source, tmp_path):
+    import os
+
+    from comarca.plans import publish
+    from comarca.sources.workspace import job_dir
+
+    partial = str(tmp_path / "partial")
+    for name in ("income_obs", "boundaries", "municipality_codes"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{partial}/{name}.parquet")
+    with pytest.raises(Exception):
+        publish.publish_reports(spark, partial)
+    assert not os.path.exists(job_dir(spark, partial, "published"))
