@@ -1,13 +1,13 @@
 """The faceted income map: polygon values per category, vertices and map layout.
 
 Plan: facts are current income of one year, measures in the categories,
-non-aggregate codes turned into numbers. Polygon parts are expanded once
-per category *without their rings* and left-joined with the facts on
-(code, category), so the join moves small rows. Rings are joined back on
-(feature_id, part_idx) afterwards and vertices are exploded last, so every
-ring crosses the network once, however many categories and facts it meets.
-Facet extents and paths come from the rings directly and never regroup
-exploded vertices.
+non-aggregate codes turned into numbers. For the values alone, polygon
+parts (without rings) are expanded once per category and left-joined with
+the facts on (code, category). For the map itself, parts with their rings
+are joined to the facts on the code alone, so each ring is parsed once and
+crosses the network at most once, however many categories and facts it
+meets, and vertices are exploded last. Facet extents and paths come from
+the rings directly and never regroup exploded vertices.
 """
 
 from __future__ import annotations
@@ -74,6 +74,47 @@ def polygon_values_of(spark: SparkSession, source_dir: str, year: int,
     return polygon_values(parts, facts, categories)
 
 
+def values_with_rings(rings: DataFrame, facts: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Polygon values per category with each part's exterior ring, in one pass over the rings.
+
+    ``rings`` has feature_id, part_idx, code, name and ring; ``facts`` comes
+    from ``map_facts`` for one year. Parts are joined to their facts on the
+    code alone and to a per-code summary (categories present, first fact),
+    so a ring is shuffled at most once, never once per category. Each fact
+    row yields its own row; the part's first row (its first fact, or its
+    only row when it has none) also yields one row with null fact columns
+    for every category without a fact.
+    """
+    cats = F.array(*[F.lit(c) for c in categories])
+    f = facts.select(F.col("fact_code").alias("code"), F.col("category").alias("_cat"),
+                     "territory_code", "value")
+    summary = f.groupBy("code").agg(
+        F.collect_set("_cat").alias("_covered"),
+        F.min(F.struct("_cat", "territory_code")).alias("_first"))
+    joined = rings.join(f, "code", "left").join(summary, "code", "left")
+    entry = "struct<category:string, territory_code:string, value:double>"
+    own = F.when(F.col("_cat").isNotNull(), F.array(F.struct(
+        F.col("_cat").alias("category"), F.col("territory_code"), F.col("value")))).cast(
+        f"array<{entry}>")
+    emitter = F.col("_cat").isNull() | (F.struct("_cat", "territory_code") == F.col("_first"))
+    missing = F.array_except(cats, F.coalesce(F.col("_covered"), F.array().cast("array<string>")))
+    fill = F.when(emitter, F.transform(missing, lambda c: F.struct(
+        c.alias("category"), F.lit(None).cast("string").alias("territory_code"),
+        F.lit(None).cast("double").alias("value")))).cast(f"array<{entry}>")
+    rows = F.concat(F.coalesce(own, F.array().cast(f"array<{entry}>")),
+                    F.coalesce(fill, F.array().cast(f"array<{entry}>")))
+    return joined.select("feature_id", "part_idx", "code", "name", "ring",
+                         F.explode(rows).alias("_v")).select(
+        "feature_id", "part_idx", "code", "name", "_v.category", "_v.territory_code",
+        "_v.value", "ring")
+
+
+def values_with_rings_of(spark: SparkSession, source_dir: str, year: int,
+                         categories: Sequence[str]) -> DataFrame:
+    facts = map_facts(current_income_plan(spark, source_dir), year, categories)
+    return values_with_rings(exterior_rings(spark, source_dir), facts, categories)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -162,23 +203,16 @@ def choropleth_polygon_values(spark: SparkSession, source_dir: str, year: int =
 def choropleth_rows(current: DataFrame, rings: DataFrame, year: int = REPORT_YEAR,
                     categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Map rows from current income and exterior rings (feature_id, part_idx, code, name, ring)."""
-    parts = rings.select("feature_id", "part_idx", "code", "name")
-    values = polygon_values(parts, map_facts(current, year, categories), categories)
-    joined = values.join(rings.select("feature_id", "part_idx", "ring"),
-                         ["feature_id", "part_idx"], "inner")
-    return ring_vertices(joined, "ring").select(
+    values = values_with_rings(rings, map_facts(current, year, categories), categories)
+    return ring_vertices(values, "ring").select(
         "feature_id", "part_idx", "vertex_idx", "code", "name", "x", "y", "category",
         "territory_code", "value")
 
 
 def income_choropleth_rows(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                            categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    values = polygon_values_of(spark, source_dir, year, categories)
-    rings = exterior_rings(spark, source_dir).select("feature_id", "part_idx", "ring")
-    joined = values.join(rings, ["feature_id", "part_idx"], "inner")
-    return ring_vertices(joined, "ring").select(
-        "feature_id", "part_idx", "vertex_idx", "code", "name", "x", "y", "category",
-        "territory_code", "value")
+    return choropleth_rows(current_income_plan(spark, source_dir), exterior_rings(spark, source_dir),
+                           year, categories)
 
 
 def income_choropleth(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
@@ -196,23 +230,22 @@ def choropleth_paths(spark: SparkSession, source_dir: str, year: int = REPORT_YE
     The path is the part's exterior ring itself, so no vertex is exploded
     and regrouped.
     """
-    values = polygon_values_of(spark, source_dir, year, categories)
-    rings = exterior_rings(spark, source_dir).where(F.size("ring") > 0).select(
-        "feature_id", "part_idx", "ring")
-    joined = values.join(rings, ["feature_id", "part_idx"], "inner")
-    return joined.select(*VALUE_KEY, "code", "name", "value", ring_path("ring").alias("path"))
+    values = values_with_rings_of(spark, source_dir, year, categories).where(F.size("ring") > 0)
+    return values.select(*VALUE_KEY, "code", "name", "value", ring_path("ring").alias("path"))
 
 
 def choropleth_facet_extents(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                              categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Each category facet's own x and y range (free scales), null-valued rows included."""
-    values = polygon_values_of(spark, source_dir, year, categories)
-    rings = exterior_rings(spark, source_dir).where(F.size("ring") > 0)
+    """Each category facet's own x and y range (free scales), null-valued rows included.
+
+    Each ring's extent is computed inside its array; only per-part extents
+    reach the aggregation.
+    """
+    values = values_with_rings_of(spark, source_dir, year, categories).where(F.size("ring") > 0)
     min_x, max_x, min_y, max_y = ring_extent("ring")
-    boxes = rings.select("feature_id", "part_idx", min_x.alias("_x0"), max_x.alias("_x1"),
-                         min_y.alias("_y0"), max_y.alias("_y1"))
-    joined = values.join(boxes, ["feature_id", "part_idx"], "inner")
-    return joined.groupBy("category").agg(
+    boxes = values.select("category", min_x.alias("_x0"), max_x.alias("_x1"),
+                          min_y.alias("_y0"), max_y.alias("_y1"))
+    return boxes.groupBy("category").agg(
         F.min("_x0").alias("min_x"), F.max("_x1").alias("max_x"),
         F.min("_y0").alias("min_y"), F.max("_y1").alias("max_y"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,10 @@ def input_fingerprint(spark: SparkSession, source_dir: str, params: dict) -> str
     The file listing comes from the ``binaryFile`` source without reading
     file contents (only metadata columns are selected).
     """
-    listing = []
-    for name in INPUTS:
-        meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .load(tables.table_path(source_dir, name))
-                .select("path", "length", "modificationTime"))
-        listing.extend(sorted((r[0], int(r[1]), str(r[2])) for r in meta.collect()))
+    paths = [tables.table_path(source_dir, name) for name in INPUTS]
+    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", "modificationTime"))
+    listing = sorted((r[0], int(r[1]), str(r[2])) for r in meta.collect())
     text = json.dumps({"params": params, "files": listing}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
@@ -102,12 +101,17 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
                                                province_prefix),
     }
     partitions = {"income_choropleth": ["category"]}
-    counts = []
-    for report in REPORTS:
+
+    def run(report: str) -> tuple[str, int]:
         if report in pending:
             table = publish(builders[report](), dirs[report], fp, partitions.get(report, ()))
         else:
             table = spark.read.parquet(f"{dirs[report]}/run={fp}")
-        counts.append((report, table.count()))
+        return report, table.count()
+
+    # The reports are independent: their jobs are submitted side by side so
+    # small reports fill the cores a large one leaves idle.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        counts = list(pool.map(run, REPORTS))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 

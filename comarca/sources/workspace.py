@@ -15,11 +15,17 @@ import re
 from pyspark.sql import SparkSession
 
 
+# Version of the on-disk layout of curated tables, published reports and
+# stream state; a layout change gets a new namespace instead of misreading
+# an older one.
+LAYOUT_VERSION = 2
+
+
 def output_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.comarca.output.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/comarca"
-    return base.rstrip("/")
+    return f"{base.rstrip('/')}/layout-{LAYOUT_VERSION}"
 
 
 def output_root(spark: SparkSession, source_dir: str) -> str:
