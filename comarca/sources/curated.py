@@ -111,25 +111,32 @@ class CuratedTable:
         """
         if batch_id >= 0 and self.has_batch(writer, batch_id):
             return self.batch_parts(writer, batch_id)
-        incoming = latest_by_key(rows.select(*self.schema.names), self.key, self.order_col)
-        touched = [r[0] for r in incoming.select(self.part_col).distinct().collect()]
-        existing = self.read(touched)
-        old = existing.select(*self.key, F.col(self.order_col).alias("_old"))
-        changed = incoming.join(old, self.key, "left").where(
-            F.col("_old").isNull() | (F.col(self.order_col) > F.col("_old"))
-        )
-        parts = sorted(r[0] for r in changed.select(self.part_col).distinct().collect())
-        if not parts:
-            if batch_id >= 0:
-                self._commit([], writer, batch_id, self._next_version())
-            return []
-        merged = latest_by_key(
-            existing.where(F.col(self.part_col).isin(parts)).unionByName(
-                incoming.where(F.col(self.part_col).isin(parts))),
-            self.key, self.order_col,
-        )
-        self._write(merged, parts, writer, batch_id)
-        return parts
+        # The newest incoming row per key feeds three steps below; keeping it
+        # avoids recomputing the aggregation (lost blocks are recomputed).
+        incoming = latest_by_key(rows.select(*self.schema.names), self.key, self.order_col).persist()
+        try:
+            touched = [r[0] for r in incoming.select(self.part_col).distinct().collect()]
+            stored = [p for p in touched if self._latest().get(p, {}).get("has_rows")]
+            if not stored:
+                parts, merged = sorted(touched), incoming
+            else:
+                existing = self.read(stored)
+                old = existing.select(*self.key, F.col(self.order_col).alias("_old"))
+                changed = incoming.join(old, self.key, "left").where(
+                    F.col("_old").isNull() | (F.col(self.order_col) > F.col("_old")))
+                parts = sorted(r[0] for r in changed.select(self.part_col).distinct().collect())
+                merged = latest_by_key(
+                    existing.where(F.col(self.part_col).isin(parts)).unionByName(
+                        incoming.where(F.col(self.part_col).isin(parts))),
+                    self.key, self.order_col)
+            if not parts:
+                if batch_id >= 0:
+                    self._commit([], writer, batch_id, self._next_version())
+                return []
+            self._write(merged, parts, writer, batch_id)
+            return parts
+        finally:
+            incoming.unpersist()
 
     def replace(self, rows: DataFrame, parts: Sequence, writer: str = "batch",
                 batch_id: int = -1) -> list:
