@@ -30,7 +30,7 @@ EXCLUDED_LEVELS = ("Total", "No cursa estudios")
 # Label used for subtotal rows of sex, nationality and level.
 SUBTOTAL_LABEL = "Total"
 
-# Reference year of the income and education reports.
+# Default year of the income and education reports.
 REPORT_YEAR = 2023
 
 # Width shared by the bars of one x position in a grouped bar chart.

@@ -22,7 +22,7 @@ from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): polygon parts of every feature
+# DuckDB statement of the polygon parts of every feature, used by the tests
 # ---------------------------------------------------------------------------
 
 PARTS_CTE = """

@@ -116,7 +116,7 @@ def values_with_rings_of(spark: SparkSession, source_dir: str, year: int,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB statements of the map jobs, used by the tests
 # ---------------------------------------------------------------------------
 
 _CATEGORY_LIST_SQL = ", ".join(f"'{c}'" for c in CATEGORIES)

@@ -30,7 +30,7 @@ from comarca.sources.workspace import job_dir
 REPORT_YEAR = 2023
 
 # ---------------------------------------------------------------------------
-# Reference SQL fragments (DuckDB) for the preparation steps
+# DuckDB statements of the preparation steps, used by the tests
 # ---------------------------------------------------------------------------
 
 

@@ -50,8 +50,13 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     input has, are returned unchanged. Hashing on the given columns keeps
     the result independent of task retries.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *[F.col(c) for c in cols])
 

@@ -37,14 +37,20 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the output base only if unset."""
-    sc = spark.sparkContext
+    """The session's checkpoint folder, set under the output base only if unset.
+
+    The cluster's ``spark.checkpoint.dir`` wins; a folder of our own is
+    taken only when the session names none (as in tests).
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return configured or f"{output_base(spark)}/_checkpoints"
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or configured
     sc.setCheckpointDir(configured or f"{output_base(spark)}/_checkpoints")
     return sc.getCheckpointDir()
 

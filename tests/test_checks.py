@@ -1,4 +1,4 @@
-"""Jobs without reference SQL or with failure modes, checked by brute force."""
+"""Jobs without a DuckDB statement or with failure modes, checked by brute force."""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ def _rows(df):
 
 def test_code_list_csv_round_trip(spark, data_dir, fresh_dir):
     codes = tables.municipality_codes(spark, f"{data_dir}/sf0.001")
-    path = os.path.join(fresh_dir, "codislas.csv")
+    path = os.path.join(fresh_dir, "code_list.csv")
     header = ["NOMBRE", "DC", "CMUN", "ISLA", "CISLA", "CPRO"]
     with open(path, "w", encoding="utf-8", newline="") as f:
         w = csv.writer(f, delimiter=";")
