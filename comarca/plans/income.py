@@ -286,18 +286,24 @@ INCOME_SHARE_TOTALS_SQL = CURRENT_INCOME_CTE + f"""
 SELECT territory_code, year,
   CAST(count(*) FILTER (WHERE measure IN ({_MEASURE_LIST_SQL}) AND value IS NOT NULL) AS INTEGER)
     AS n_measures,
-  sum(value) FILTER (WHERE measure IN ({_MEASURE_LIST_SQL}) AND value IS NOT NULL) AS total
+  CAST(sum(CAST(value AS DECIMAL(38, 10)))
+       FILTER (WHERE measure IN ({_MEASURE_LIST_SQL}) AND value IS NOT NULL) AS DOUBLE) AS total
 FROM cur GROUP BY territory_code, year
 """
 
 
 def income_share_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Number and sum of the five published shares of every territory and year."""
+    """Number and sum of the five published shares of every territory and year.
+
+    The shares are added as decimals and rounded to a double once, so the
+    total does not depend on the order in which tasks combine them.
+    """
     cur = current_income_plan(spark, source_dir)
     counted = F.col("measure").isin(list(INCOME_MEASURES)) & F.col("value").isNotNull()
+    exact = F.col("value").cast("decimal(38,10)")
     return cur.groupBy("territory_code", "year").agg(
         F.count(F.when(counted, F.lit(1))).cast("int").alias("n_measures"),
-        F.sum(F.when(counted, F.col("value"))).alias("total"),
+        F.sum(F.when(counted, exact)).cast("double").alias("total"),
     )
 
 
