@@ -19,8 +19,9 @@ rows are read, merged and written by executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,17 +155,16 @@ class CuratedTable:
     def _write(self, rows: DataFrame, parts: Sequence, writer: str, batch_id: int) -> None:
         """Write ``rows`` as a new version and commit ``parts``.
 
-        The partitions that received rows are observed while writing, so no
-        second pass over the data is needed to know which ones are empty.
+        Which partitions received rows is read from the written file names
+        (a listing, no pass over the data).
         """
         version = self._next_version()
         path = f"{self.root}/data/version={version}"
-        seen = Observation(f"written_{version}")
-        observed = rows.select(*self.schema.names).observe(
-            seen, F.collect_set(self.part_col).alias("parts"))
-        observed.write.mode("overwrite").partitionBy(self.part_col).parquet(path)
-        written = set(seen.get["parts"])
-        self._commit([(p, p in written) for p in parts], writer, batch_id, version)
+        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(self.part_col).parquet(path)
+        files = self.spark.read.schema(self.schema).option("basePath", path).parquet(path).inputFiles()
+        prefix = f"/{self.part_col}="
+        written = {unquote(f.split(prefix, 1)[1].split("/", 1)[0]) for f in files if prefix in f}
+        self._commit([(p, str(p) in written) for p in parts], writer, batch_id, version)
 
     def _commit(self, parts: Sequence, writer: str, batch_id: int, version: int) -> None:
         rows = [(p, writer, int(batch_id), int(version), bool(has)) for p, has in parts]
