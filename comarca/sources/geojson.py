@@ -29,16 +29,16 @@ def read_geojson(spark: SparkSession, path: str, properties: Mapping[str, str] =
     ``feature_id`` is the feature's ``id`` member when every feature has a
     whole-number id; otherwise features are numbered from 0 in (file,
     position) order, or for line-delimited files in (file, content hash)
-    order, which does not depend on how the files are split. ``code`` is cast to a whole number when present. A
-    missing path is an error.
+    order, which does not depend on how the files are split. ``code`` is
+    cast to a whole number when present. A missing path is an error.
     """
     if lines:
         feats = (spark.read.schema(_FEATURE).option("mode", "PERMISSIVE").json(path)
                  .withColumn("_file", F.input_file_name())
                  .withColumn("_pos", F.xxhash64("properties", "geometry")))
     else:
-        docs = (spark.read.schema(f"type string, features array<struct<{_FEATURE.replace(' string', ':string')}>>")
-                .option("multiLine", True).json(path)
+        collection = f"type string, features array<struct<{_FEATURE.replace(' string', ':string')}>>"
+        docs = (spark.read.schema(collection).option("multiLine", True).json(path)
                 .withColumn("_file", F.input_file_name()))
         feats = docs.select("_file", F.posexplode("features").alias("_pos", "_f")).select(
             "_file", "_pos", "_f.*")
