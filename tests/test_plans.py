@@ -77,3 +77,10 @@ def test_only_small_tables_meet_in_one_partition(spark, src):
             inputs = step.split("Input [")[1].split("]: [")[1].split("]")[0].split(", ")
             small = all(c.startswith(("_bucket", "_n", "min", "max", "count", "sum")) for c in inputs)
             assert small, (name, inputs)
+
+
+def test_hot_aggregations_combine_map_side(spark, src):
+    edu = plan_text(education.education_level_sums(spark, src))
+    assert "partial_sum" in edu and "partial_count" in edu
+    cur = plan_text(income.current_income_plan(spark, src))
+    assert "partial_max_by" in cur
