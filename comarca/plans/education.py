@@ -23,6 +23,7 @@ from comarca.operators.aggregates import group_sum, percent
 from comarca.operators.layout import stack_bars
 from comarca.operators.ordering import rank_labels
 from comarca.operators.relational import filter_prefix_if_present
+from comarca.plans.boundaries import PARTS_CTE, parsed_features, parts_of
 from comarca.sources import schemas, tables
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
@@ -480,3 +481,37 @@ def quarantine_education_rows(spark: SparkSession, source_dir: str) -> DataFrame
     out = rows.select("municipality", "sex", "nationality", "level", "period", "value",
                       F.explode(reasons).alias("reason"))
     return write_report(out, job_dir(spark, source_dir, "quarantine/education_counts"))
+
+
+# ---------------------------------------------------------------------------
+# Education on the map
+# ---------------------------------------------------------------------------
+
+EDUCATION_POLYGON_SHARES_SQL = EDUCATION_PARSED_CTE + "," + PARTS_CTE.replace(
+    "WITH g AS", "g AS", 1) + """,
+s AS (SELECT code, level, CAST(coalesce(sum(value), 0) AS BIGINT) AS value
+      FROM kept WHERE year = 2023 AND code IS NOT NULL GROUP BY code, level),
+t AS (SELECT *, CAST(sum(value) OVER (PARTITION BY code) AS BIGINT) AS total FROM s)
+SELECT p.feature_id, CAST(p.part_no - 1 AS INTEGER) AS part_idx, p.code, p.name, t.level,
+  t.value, t.total,
+  CASE WHEN t.total <> 0 THEN CAST(t.value AS DOUBLE) / CAST(t.total AS DOUBLE) * 100 END AS pct
+FROM parts p LEFT JOIN t ON p.code = t.code
+"""
+
+
+def education_polygon_shares(spark: SparkSession, source_dir: str,
+                             year: int = REPORT_YEAR) -> DataFrame:
+    """Each polygon part's share of students per recoded level in one year, for a map.
+
+    Education rows reach a shape through the leading code of their label.
+    Rows are summed per (code, level) before the join, so a label reported
+    by district, however hot, meets its shapes as a handful of rows. A part
+    without education rows keeps one row with null level and values.
+    """
+    rows = prepare(read_education(spark, source_dir), year).where(F.col("code").isNotNull())
+    sums = group_sum(rows, ["code", "level"], "value")
+    per_code = shares(sums, [], ["code"], None)
+    parts = parts_of(parsed_features(spark, source_dir)).select(
+        "feature_id", "part_idx", "code", "name")
+    return parts.join(per_code, "code", "left").select(
+        "feature_id", "part_idx", "code", "name", "level", "value", "total", "pct")
