@@ -26,7 +26,7 @@ from comarca.plans.education import share_rows
 from comarca.plans.income import current_rows, trend_rows
 from comarca.plans.islands import composition_rows
 from comarca.sources import tables
-from comarca.sources.sinks import is_published, publish, read_back
+from comarca.sources.sinks import is_published, publish, stage
 from comarca.sources.workspace import checkpoint_dir, job_dir
 
 INPUTS = ("income_obs", "boundaries", "municipality_codes", "education_counts")
@@ -53,16 +53,6 @@ def input_fingerprint(spark: SparkSession, source_dir: str, params: dict) -> str
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and return it read back (a lineage cut).
-
-    Staged tables live in the session's checkpoint folder, which a cluster
-    sets to shared storage.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return read_back(df.sparkSession, df.schema, df.columns, path)
-
-
 def publish_reports(spark: SparkSession, source_dir: str, territory: str | None = None,
                     island: str | None = None, year: int = 2023, education_year: int = 2023,
                     province_prefix: str | None = None,

@@ -31,6 +31,17 @@ def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_back(df.sparkSession, df.schema, df.columns, path)
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it read back (a lineage cut).
+
+    Meant for the session's checkpoint folder, which a cluster sets to
+    shared storage; later steps read the staged table instead of
+    recomputing its plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return read_back(df.sparkSession, df.schema, df.columns, path)
+
+
 def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is there yet."""
     try:

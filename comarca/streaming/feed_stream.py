@@ -14,6 +14,8 @@ activity of the feed, recomputing only the months a batch can affect.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from comarca.plans.choropleth import map_facts, polygon_values
 from comarca.plans.income import INCOME_KEY, curated_income
 from comarca.sources import schemas, tables
 from comarca.sources.curated import CuratedTable
-from comarca.sources.workspace import job_dir, stream_checkpoint
+from comarca.sources.sinks import stage
+from comarca.sources.workspace import checkpoint_dir, job_dir, stream_checkpoint
 
 FEED_FILES = "income_obs.parquet"
 
@@ -135,8 +138,10 @@ def incremental_choropleth_refresh(spark: SparkSession, source_dir: str,
     map_table = CuratedTable(spark, f"{root}/map", MAP_SCHEMA,
                              ["year", "feature_id", "part_idx", "category", "territory_code"],
                              order_col="year", part_col="year")
-    parts = parts_of(parsed_features(spark, source_dir)).select(
-        "feature_id", "part_idx", "code", "name")
+    # Polygon parts are parsed once per run and staged, not once per batch.
+    parts = stage(parts_of(parsed_features(spark, source_dir)).select(
+        "feature_id", "part_idx", "code", "name"),
+        f"{checkpoint_dir(spark)}/incremental_choropleth_refresh/{uuid.uuid4().hex}/parts")
     stream = feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
