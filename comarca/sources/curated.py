@@ -6,7 +6,10 @@ Layout under ``root``::
     commits/version=<v>/*.parquet               (part, writer, batch_id, version, has_rows)
 
 A write puts only the partitions it touches into a new version folder and
-writes the commit rows last. Readers take, for every partition, its newest
+writes the commit rows last. Every ``snapshot_every`` commits, the log up to
+a few commits back is summarised under ``snapshots/at=<v>`` (latest commit
+of each partition, highest batch id of each writer), so opening a table
+reads one snapshot and the commits after it, however long a stream ran. Readers take, for every partition, its newest
 committed version, so a crash before the commit leaves the table as it was
 and a retry writes the same version number again. A streaming batch is
 recorded by (writer, batch_id); replaying a committed batch is a no-op,
@@ -31,7 +34,8 @@ from comarca.sources.sinks import try_read
 
 class CuratedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 key: Sequence[str], order_col: str = "published", part_col: str = "year"):
+                 key: Sequence[str], order_col: str = "published", part_col: str = "year",
+                 snapshot_every: int = 50, snapshot_keep: int = 10):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -47,13 +51,30 @@ class CuratedTable:
             T.StructField("has_rows", T.BooleanType()),
         ])
         self._cache: list | None = None
+        self._snapshot_at = -1
+        self.snapshot_every = snapshot_every
+        self.snapshot_keep = snapshot_keep
 
     # -- metadata -------------------------------------------------------------
     def _commits(self) -> list:
-        """Commit rows, read once per instance and kept current by its own commits."""
+        """Commit rows (snapshot summary first), read once per instance.
+
+        The instance keeps the list current with its own commits.
+        """
         if self._cache is None:
-            df = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
-            self._cache = [] if df is None else [r.asDict() for r in df.collect()]
+            snap_schema = T.StructType(self._commit_schema.fields + [T.StructField("at", T.LongType())])
+            snaps = try_read(self.spark, f"{self.root}/snapshots", snap_schema)
+            rows: list = []
+            at = -1
+            if snaps is not None:
+                at = snaps.agg(F.max("at")).first()[0]
+                at = -1 if at is None else at
+                rows = [dict(r.asDict(), _snap=True) for r in snaps.where(F.col("at") == at).collect()]
+            live = try_read(self.spark, f"{self.root}/commits", self._commit_schema)
+            if live is not None:
+                rows += [r.asDict() for r in live.where(F.col("version") > at).collect()]
+            self._snapshot_at = at
+            self._cache = rows
         return self._cache
 
     def _latest(self) -> dict:
@@ -71,7 +92,14 @@ class CuratedTable:
         return {p: r["version"] for p, r in self._latest().items()}
 
     def has_batch(self, writer: str, batch_id: int) -> bool:
-        return any(r["writer"] == writer and r["batch_id"] == batch_id for r in self._commits())
+        """Whether this writer's batch is committed (batch ids only grow, so a
+        summarised writer has committed every id up to its highest)."""
+        for r in self._commits():
+            if r["writer"] != writer:
+                continue
+            if r["batch_id"] == batch_id or (r.get("_snap") and r["batch_id"] >= batch_id >= 0):
+                return True
+        return False
 
     def batch_parts(self, writer: str, batch_id: int) -> list:
         return sorted({r["part"] for r in self._commits()
@@ -79,7 +107,32 @@ class CuratedTable:
                        and r["part"] is not None})
 
     def _next_version(self) -> int:
-        return max((r["version"] for r in self._commits()), default=-1) + 1
+        top = max((r["version"] for r in self._commits()), default=-1)
+        return max(top, self._snapshot_at) + 1
+
+    def _snapshot(self) -> None:
+        """Summarise the log up to ``snapshot_keep`` versions back, when it has grown."""
+        live = sorted({r["version"] for r in self._commits() if not r.get("_snap")})
+        if len(live) < self.snapshot_every:
+            return
+        at = live[-self.snapshot_keep - 1] if len(live) > self.snapshot_keep else live[0]
+        covered = [r for r in self._commits() if r["version"] <= at]
+        latest: dict = {}
+        writers: dict = {}
+        for r in covered:
+            if r["part"] is not None and (r["part"] not in latest
+                                          or r["version"] > latest[r["part"]]["version"]):
+                latest[r["part"]] = r
+            w = writers.get(r["writer"])
+            if w is None or r["batch_id"] > w["batch_id"]:
+                writers[r["writer"]] = r
+        rows = [(r["part"], r["writer"], r["batch_id"], r["version"], r["has_rows"], at)
+                for r in latest.values()]
+        rows += [(None, r["writer"], r["batch_id"], r["version"], False, at) for r in writers.values()]
+        schema = T.StructType(self._commit_schema.fields + [T.StructField("at", T.LongType())])
+        (self.spark.createDataFrame(rows, schema).drop("at").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/snapshots/at={at}"))
+        self._cache = None
 
     # -- reads ----------------------------------------------------------------
     def read(self, parts: Sequence | None = None) -> DataFrame:
@@ -173,3 +226,4 @@ class CuratedTable:
         (self.spark.createDataFrame(rows, self._commit_schema).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
         self._commits().extend(dict(zip(self._commit_schema.names, r)) for r in rows)
+        self._snapshot()

@@ -91,3 +91,22 @@ def test_replayed_batch_is_skipped(spark, data_dir, fresh_dir):
                          income.INCOME_KEY, "published", "year")
     parts = table.merge(feed, "w", 0)
     assert parts and table.merge(feed.limit(0), "w", 0) == parts
+
+
+def test_commit_log_snapshots_keep_state(spark, data_dir, fresh_dir):
+    feed = tables.income_obs(spark, f"{data_dir}/sf0.001").select(*schemas.CURRENT_INCOME_COLUMNS)
+    years = sorted(r[0] for r in feed.select("year").distinct().collect())
+    table = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
+                         income.INCOME_KEY, "published", "year", snapshot_every=3, snapshot_keep=1)
+    for batch_id, year in enumerate(years):
+        table.merge(feed.where(F.col("year") == year), "w", batch_id)
+    expected = rows_of(income.current_rows(feed))
+    assert rows_of(table.read()) == expected
+    reopened = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
+                            income.INCOME_KEY, "published", "year", snapshot_every=3, snapshot_keep=1)
+    reopened._commits()
+    assert reopened._snapshot_at >= 0
+    assert rows_of(reopened.read()) == expected
+    assert all(reopened.has_batch("w", b) for b in range(len(years)))
+    assert not reopened.has_batch("w", len(years))
+    assert reopened.merge(feed.limit(0), "w", len(years) - 1) == sorted([years[-1]])
