@@ -42,7 +42,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], alias: str = "r
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inner = Window.partitionBy("_bucket", *groups).orderBy(*order)
     return (
-        ranged.join(F.broadcast(offsets), [*groups, "_bucket"])
+        # The offsets table has one row per (group, bucket); adaptive
+        # execution broadcasts it when its measured size allows.
+        ranged.join(offsets, [*groups, "_bucket"])
         .withColumn(alias, (F.row_number().over(inner) - 1 + F.col("_offset") + start).cast("bigint"))
         .drop("_bucket", "_offset")
     )
