@@ -22,7 +22,9 @@ from comarca.operators.geometry import ring_extent, ring_path, ring_vertices
 from comarca.operators.layout import diverging_colour, rescale
 from comarca.operators.relational import expand_categories
 from comarca.plans.boundaries import PARTS_CTE, exterior_rings, parsed_features, parts_of
-from comarca.plans.income import CURRENT_INCOME_CTE, REPORT_YEAR, current_income_plan, with_stem
+from comarca.plans.income import (
+    CURRENT_INCOME_CTE, REPORT_YEAR, current_income_plan, read_feed, with_stem,
+)
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
@@ -277,13 +279,17 @@ def choropleth_fill_colours(spark: SparkSession, source_dir: str, year: int = RE
 
 
 def polygon_values_all_years(parts: DataFrame, current: DataFrame,
-                             categories: Sequence[str] = CATEGORIES) -> DataFrame:
+                             categories: Sequence[str] = CATEGORIES,
+                             years_of: DataFrame | None = None) -> DataFrame:
     """Polygon values of every year of ``current`` at once.
 
-    The parts are repeated once per year of the feed; the distinct years are
-    a bounded list (calendar years), read by a small aggregation.
+    The parts are repeated once per year; the distinct years are a bounded
+    list (calendar years), read by a small aggregation over ``years_of``
+    (any table with the same years, such as the raw feed), else over
+    ``current``.
     """
-    years = sorted(r[0] for r in current.select("year").distinct().collect() if r[0] is not None)
+    source = current if years_of is None else years_of
+    years = sorted(r[0] for r in source.select("year").distinct().collect() if r[0] is not None)
     facts = map_facts(current, None, categories)
     by_year = parts.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
     return polygon_values(by_year, facts, categories, by_year=True)
@@ -294,7 +300,10 @@ def choropleth_values_all_years(spark: SparkSession, source_dir: str,
     """Polygon values for every category in every year; written partitioned by year."""
     parts = parts_of(parsed_features(spark, source_dir)).select(
         "feature_id", "part_idx", "code", "name")
-    out = polygon_values_all_years(parts, current_income_plan(spark, source_dir), categories)
+    # Year is part of the observation key, so the raw feed has exactly the
+    # years of current income; reading its year column alone is cheaper.
+    out = polygon_values_all_years(parts, current_income_plan(spark, source_dir), categories,
+                                   years_of=read_feed(spark, source_dir))
     return write_report(out, job_dir(spark, source_dir, "reports/choropleth_values_all_years"),
                         ["year"])
 
