@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,7 +61,7 @@ def is_aggregate(c: Column | str) -> Column:
 
 def is_region(c: Column | str) -> Column:
     """Region codes: ``ES`` followed by digits only (islands add ``I<code>``)."""
-    return _col(c).rlike(r"^ES[0-9]+$")
+    return _col(c).rlike(r"^ES[0-9]+\z")
 
 
 def to_int(c: Column | str) -> Column:
@@ -90,7 +90,7 @@ def strict_int(c: Column | str, source_type: T.DataType | None = None, target: s
         shown = col.cast("string")
     else:
         text = col.cast("string")
-        whole = text.rlike(r"^\s*[+-]?[0-9]+\s*$")
+        whole = text.rlike(r"^\s*[+-]?[0-9]+\s*\z")
         value = F.trim(text).cast(target)
         shown = text
     bad = F.raise_error(F.concat(F.lit("not a whole number: "), shown)).cast(target)

@@ -21,9 +21,9 @@ def parse_period(c: Column | str) -> Column:
     day-month order is guessed.
     """
     s = strip_space(F.col(c) if isinstance(c, str) else c)
-    iso = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-    year = s.rlike(r"^[0-9]{4}$")
-    serial = s.rlike(r"^[0-9]{1,5}$")
+    iso = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
+    year = s.rlike(r"^[0-9]{4}\z")
+    serial = s.rlike(r"^[0-9]{1,5}\z")
     epoch = F.lit(SERIAL_EPOCH).cast("date")
     return (
         F.when(iso, F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz"))

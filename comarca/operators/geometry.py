@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COLLECTION = "geometries array<struct<type:string, coordinates:string>>"
+_COLLECTION = "geometries: array<struct<type:string, coordinates:string>>"
 _RINGS = "array<array<array<double>>>"
 _PARTS = "array<array<array<array<double>>>>"
 
@@ -26,15 +26,28 @@ def _xy(parts: Column) -> Column:
     )
 
 
+def _read(text: Column | str, fields: str) -> Column:
+    """Members ``fields`` of a geometry text; null unless the whole text is one valid JSON object.
+
+    The text is parsed inside an object whose last member must be reached, so
+    cut-off text and text with something behind it don't pass.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    whole = F.from_json(F.concat(F.lit('{"g":'), t, F.lit(',"end":1}')), f"g struct<{fields}>, end int",
+                        {"allowSingleQuotes": "false"})
+    return F.when(whole.getField("end") == 1, whole.getField("g"))
+
+
 def geometry_type(text: Column | str) -> Column:
     """GeoJSON ``type`` of a geometry text; null for null or malformed text."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, "type string").getField("type")
+    return _read(text, "type: string").getField("type")
 
 
 def is_valid_json(text: Column | str) -> Column:
+    """Whether the whole text is one valid JSON value."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.get_json_object(t, "$").isNotNull()
+    whole = F.from_json(F.concat(F.lit('{"g":'), t, F.lit(',"end":1}')), "end int", {"allowSingleQuotes": "false"})
+    return F.coalesce(whole.getField("end") == 1, F.lit(False))
 
 
 def raw_polygon_parts(text: Column | str) -> Column:
@@ -50,10 +63,10 @@ def raw_polygon_parts(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     kind = geometry_type(t)
-    one = F.from_json(t, f"coordinates {_RINGS}").getField("coordinates")
-    many = F.from_json(t, f"coordinates {_PARTS}").getField("coordinates")
+    one = _read(t, f"coordinates: {_RINGS}").getField("coordinates")
+    many = _read(t, f"coordinates: {_PARTS}").getField("coordinates")
     members = F.transform(
-        F.filter(F.from_json(t, _COLLECTION).getField("geometries"),
+        F.filter(_read(t, _COLLECTION).getField("geometries"),
                  lambda g: g.getField("type") == "Polygon"),
         lambda g: F.from_json(g.getField("coordinates"), _RINGS),
     )

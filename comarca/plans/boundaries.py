@@ -107,7 +107,7 @@ def ingest_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 BOUNDARY_PARTS_SQL = PARTS_CTE + """
 SELECT feature_id, CAST(part_no - 1 AS INTEGER) AS part_idx, code, name,
-  CAST(len(rings) - 1 AS INTEGER) AS n_holes, CAST(len(rings[1]) AS INTEGER) AS n_vertices
+  CAST(greatest(len(rings) - 1, 0) AS INTEGER) AS n_holes, CAST(coalesce(len(rings[1]), 0) AS INTEGER) AS n_vertices
 FROM parts
 """
 
@@ -117,8 +117,8 @@ def boundary_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = parts_of(parsed_features(spark, source_dir))
     return parts.select(
         "feature_id", "part_idx", "code", "name",
-        (F.size("rings") - 1).cast("int").alias("n_holes"),
-        F.size(exterior_ring("rings")).cast("int").alias("n_vertices"),
+        F.greatest(F.size("rings") - 1, F.lit(0)).cast("int").alias("n_holes"),
+        F.coalesce(F.size(exterior_ring("rings")), F.lit(0)).cast("int").alias("n_vertices"),
     )
 
 

@@ -47,13 +47,13 @@ def ingest_municipality_codes(spark: SparkSession, source_dir: str) -> DataFrame
 
 VALIDATE_MUNICIPALITY_CODES_SQL = f"""
 SELECT code, 'code_mismatch' AS reason FROM municipality_codes
-WHERE NOT regexp_full_match(municipality_code, '[0-9]{{3}}')
-   OR NOT regexp_full_match(province_code, '[0-9]+')
-   OR code <> TRY_CAST(province_code AS BIGINT) * 1000 + TRY_CAST(municipality_code AS BIGINT)
+WHERE NOT coalesce(regexp_full_match(municipality_code, '[0-9]{{3}}'), false)
+   OR NOT coalesce(regexp_full_match(province_code, '[0-9]+'), false)
+   OR code IS DISTINCT FROM TRY_CAST(province_code AS BIGINT) * 1000 + TRY_CAST(municipality_code AS BIGINT)
 UNION ALL SELECT code, 'island_outside' FROM municipality_codes
 WHERE NOT starts_with(island_code, province_code)
 UNION ALL SELECT code, 'bad_check_digit' FROM municipality_codes
-WHERE NOT regexp_full_match(check_digit, '[0-9]')
+WHERE NOT coalesce(regexp_full_match(check_digit, '[0-9]'), false)
 UNION ALL SELECT code, 'padded_name' FROM municipality_codes
 WHERE regexp_matches(name, '^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$')
 """
@@ -65,14 +65,14 @@ class CodeListError(ValueError):
 
 def code_list_breaks(codes: DataFrame) -> DataFrame:
     """One row per code-list row and broken rule: (code, reason)."""
-    three = F.col("municipality_code").rlike(r"^[0-9]{3}$")
-    prov = F.when(F.col("province_code").rlike(r"^[0-9]+$"), F.col("province_code").try_cast("bigint"))
+    three = F.coalesce(F.col("municipality_code").rlike(r"^[0-9]{3}\z"), F.lit(False))
+    prov = F.when(F.col("province_code").rlike(r"^[0-9]+\z"), F.col("province_code").try_cast("bigint"))
     mun = F.when(three, F.col("municipality_code").try_cast("bigint"))
     expected = prov * F.lit(1000) + mun
     rules = [
-        ("code_mismatch", ~three | prov.isNull() | (F.col("code") != expected)),
+        ("code_mismatch", ~three | prov.isNull() | ~F.col("code").eqNullSafe(expected)),
         ("island_outside", ~F.col("island_code").startswith(F.col("province_code"))),
-        ("bad_check_digit", ~F.col("check_digit").rlike(r"^[0-9]$")),
+        ("bad_check_digit", ~F.coalesce(F.col("check_digit").rlike(r"^[0-9]\z"), F.lit(False))),
         ("padded_name", has_outer_space("name")),
     ]
     reasons = F.filter(

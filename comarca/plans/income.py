@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.constants import INCOME_MEASURES
@@ -21,7 +21,7 @@ from comarca.operators.aggregates import latest_by_key
 from comarca.operators.layout import dodge_bars, line_series, series_index
 from comarca.operators.relational import in_set
 from comarca.sources import schemas, tables
-from comarca.sources.curated import CuratedTable
+from comarca.sources.batches import content_name, read_batches, write_batch
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
@@ -92,21 +92,17 @@ SELECT territory_code, territory, year, measure, value, obs_status, published FR
 """
 
 
-def curated_income(spark: SparkSession, source_dir: str) -> CuratedTable:
-    """The curated current-income table of ``source_dir``, partitioned by year."""
-    return CuratedTable(spark, job_dir(spark, source_dir, "income_current"), schemas.CURRENT_INCOME,
-                        INCOME_KEY, order_col="published", part_col="year")
-
-
 def income_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the feed into the curated current-income table and return the table.
+    """Merge the feed into the stored current income and return the result.
 
-    Only the year partitions whose rows change are rewritten; merging the
-    same feed again changes nothing.
+    The feed's newest row of each key is stored as a batch named by the feed's
+    content: the same feed replaces its own batch, a later feed adds one. The
+    newest publication of each key wins over all batches.
     """
-    table = curated_income(spark, source_dir)
-    table.merge(read_feed(spark, source_dir))
-    return table.read()
+    root = job_dir(spark, source_dir, "income_current")
+    feed = read_feed(spark, source_dir)
+    write_batch(current_rows(feed), root, content_name(feed))
+    return current_rows(read_batches(spark, root, schemas.CURRENT_INCOME))
 
 
 INCOME_SLICE_SQL = CURRENT_INCOME_CTE + """
@@ -471,10 +467,10 @@ WITH r AS (
     CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM income_obs),
 reasons AS (
   SELECT *, 'bad_code' AS reason FROM r
-  WHERE NOT starts_with(territory_code, 'ES')
-    AND NOT regexp_full_match(split_part(territory_code, '_', 1), '[0-9]+')
+  WHERE NOT coalesce(starts_with(territory_code, 'ES')
+                     OR regexp_full_match(split_part(territory_code, '_', 1), '[0-9]+'), false)
   UNION ALL
-  SELECT *, 'bad_measure' FROM r WHERE measure NOT IN ({_MEASURE_LIST_SQL})
+  SELECT *, 'bad_measure' FROM r WHERE NOT coalesce(measure IN ({_MEASURE_LIST_SQL}), false)
   UNION ALL
   SELECT *, 'nan_value' FROM r WHERE isnan(raw)
   UNION ALL
@@ -487,10 +483,15 @@ def income_rule_breaks(feed_raw: DataFrame) -> DataFrame:
     """One row per feed row and broken rule (NaN kept in ``feed_raw``'s value)."""
     stem = code_stem("territory_code")
     v = F.col("value")
-    nan = F.coalesce(F.isnan(v), F.lit(False))
+
+    def known(met: Column) -> Column:
+        """A null code or measure meets no rule."""
+        return F.coalesce(met, F.lit(False))
+
+    nan = known(F.isnan(v))
     rules = [
-        ("bad_code", ~F.col("territory_code").startswith("ES") & ~stem.rlike(r"^[0-9]+$")),
-        ("bad_measure", ~F.col("measure").isin(list(INCOME_MEASURES))),
+        ("bad_code", ~known(F.col("territory_code").startswith("ES") | stem.rlike(r"^[0-9]+\z"))),
+        ("bad_measure", ~known(F.col("measure").isin(list(INCOME_MEASURES)))),
         ("nan_value", nan),
         ("out_of_range", ~nan & ((v < 0) | (v > 100))),
     ]

@@ -1,9 +1,8 @@
 """Publish the five chart reports in one run.
 
 The run checks every input before writing anything, loads each input once
-(current income and the exterior rings are computed once and staged as
-tables, which also cuts their lineage), builds the five reports from the
-staged tables and publishes each atomically under a fingerprint of the
+(current income and the exterior rings are computed once and kept in the
+cluster's memory and disks), builds the five reports from them and publishes each atomically under a fingerprint of the
 inputs and parameters. A re-run after a stop skips the reports already
 published for the same fingerprint.
 """
@@ -26,8 +25,8 @@ from comarca.plans.education import share_rows
 from comarca.plans.income import current_rows, trend_rows
 from comarca.plans.islands import composition_rows
 from comarca.sources import tables
-from comarca.sources.sinks import is_published, publish, stage
-from comarca.sources.workspace import checkpoint_dir, job_dir
+from comarca.sources.sinks import is_published, make_current, publish
+from comarca.sources.workspace import job_dir
 
 INPUTS = ("income_obs", "boundaries", "municipality_codes", "education_counts")
 REPORTS = ("income_trend", "income_by_year", "income_choropleth", "island_composition",
@@ -46,10 +45,10 @@ def input_fingerprint(spark: SparkSession, source_dir: str, params: dict) -> str
     file contents (only metadata columns are selected).
     """
     paths = [tables.table_path(source_dir, name) for name in INPUTS]
-    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            .select("path", "length", "modificationTime"))
-    listing = sorted((r[0], int(r[1]), str(r[2])) for r in meta.collect())
-    text = json.dumps({"params": params, "files": listing}, sort_keys=True, default=str)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    listing = files.agg(F.count(F.lit(1)), digest).first()
+    text = json.dumps({"params": params, "files": list(map(str, listing))}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -66,27 +65,25 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
     root = job_dir(spark, source_dir, "published")
     dirs = {r: f"{root}/{r}" for r in REPORTS}
     pending = [r for r in REPORTS if not is_published(spark, dirs[r], fp)]
-    stage_root = f"{checkpoint_dir(spark)}/publish_reports/{fp}"
-
-    staged: dict[str, DataFrame] = {}
+    kept: dict[str, DataFrame] = {}
     needs_income = {"income_trend", "income_by_year", "income_choropleth", "island_composition"}
     if needs_income & set(pending):
         feed = inputs["income_obs"].withColumn("value", tables.nan_to_null("value"))
-        staged["current"] = stage(current_rows(feed), f"{stage_root}/current_income")
+        kept["current"] = current_rows(feed).persist()
     if "income_choropleth" in pending:
         parts = parts_of(parse_features(inputs["boundaries"]))
         rings = parts.select("feature_id", "part_idx", "code", "name",
                              exterior_ring("rings").alias("ring"))
-        staged["rings"] = stage(rings, f"{stage_root}/rings")
+        kept["rings"] = rings.persist()
 
     builders = {
-        "income_trend": lambda: trend_rows(staged["current"], territory),
-        "income_by_year": lambda: trend_rows(staged["current"], territory).withColumn(
+        "income_trend": lambda: trend_rows(kept["current"], territory),
+        "income_by_year": lambda: trend_rows(kept["current"], territory).withColumn(
             "year", F.col("year").cast("string")),
-        "income_choropleth": lambda: choropleth_rows(staged["current"], staged["rings"], year,
+        "income_choropleth": lambda: choropleth_rows(kept["current"], kept["rings"], year,
                                                      categories),
         "island_composition": lambda: composition_rows(
-            staged["current"], inputs["municipality_codes"], island, year),
+            kept["current"], inputs["municipality_codes"], island, year),
         "education_shares": lambda: share_rows(inputs["education_counts"], education_year,
                                                province_prefix),
     }
@@ -96,6 +93,7 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
         if report in pending:
             table = publish(builders[report](), dirs[report], fp, partitions.get(report, ()))
         else:
+            make_current(spark, dirs[report], fp)
             table = spark.read.parquet(f"{dirs[report]}/run={fp}")
         return report, table.count()
 
@@ -103,5 +101,7 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
     # small reports fill the cores a large one leaves idle.
     with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
         counts = list(pool.map(run, REPORTS))
+    for table in kept.values():
+        table.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 

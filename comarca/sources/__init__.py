@@ -1,2 +1,2 @@
 """Readers and writers: Parquet tables, delimited text, GeoJSON, workbooks,
-report sinks and the curated (upserted) tables."""
+report sinks and tables built up from batches."""

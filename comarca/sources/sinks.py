@@ -31,17 +31,6 @@ def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_back(df.sparkSession, df.schema, df.columns, path)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and return it read back (a lineage cut).
-
-    Meant for the session's checkpoint folder, which a cluster sets to
-    shared storage; later steps read the staged table instead of
-    recomputing its plan.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return read_back(df.sparkSession, df.schema, df.columns, path)
-
-
 def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is there yet."""
     try:
@@ -81,21 +70,23 @@ def publish(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish ``df`` as the current table of ``report_dir`` under ``fingerprint``."""
-    spark = df.sparkSession
     target = f"{report_dir}/run={fingerprint}"
-    if not is_published(spark, report_dir, fingerprint):
+    if not is_published(df.sparkSession, report_dir, fingerprint):
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        marker = spark.createDataFrame(
-            [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)],
-            "published_at timestamp_ntz",
-        )
+    make_current(df.sparkSession, report_dir, fingerprint)
+    return read_back(df.sparkSession, df.schema, df.columns, target)
+
+
+def make_current(spark: SparkSession, report_dir: str, fingerprint: str) -> None:
+    """Make a complete run the one that readers see, unless it already is."""
+    if published_fingerprint(spark, report_dir) != fingerprint:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marker = spark.createDataFrame([(now,)], "published_at timestamp_ntz")
         marker.coalesce(1).write.mode("overwrite").parquet(
-            f"{report_dir}/_published/fingerprint={fingerprint}"
-        )
-    return read_back(spark, df.schema, df.columns, target)
+            f"{report_dir}/_published/fingerprint={fingerprint}")
 
 
 def read_published(spark: SparkSession, report_dir: str) -> DataFrame | None:

@@ -15,10 +15,10 @@ import re
 from pyspark.sql import SparkSession
 
 
-# Version of the on-disk layout of curated tables, published reports and
+# Version of the on-disk layout of stored batches, published reports and
 # stream state; a layout change gets a new namespace instead of misreading
 # an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def output_base(spark: SparkSession) -> str:

@@ -1,21 +1,14 @@
 """The income feed read as a stream.
 
 Files landing in the feed folder are read by Structured Streaming with a
-declared schema. Every micro-batch goes through ``foreachBatch`` into a
-versioned table (``CuratedTable``) that records the batch id with each
-commit, so a batch replayed after a restart is skipped: together with the
-checkpointed source offsets, every row is applied exactly once.
-
-``income_stream_current`` upserts into the curated current-income table.
-``incremental_choropleth_refresh`` also rewrites the map table for the
-years a batch changed. ``income_publication_monthly`` keeps the monthly
-activity of the feed, recomputing only the months a batch can affect.
+declared schema. Every micro-batch goes through ``foreachBatch`` into a folder
+named after the batch. A batch replayed after a restart writes the same rows
+to the same folder: together with the checkpointed source offsets, every row
+counts exactly once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +18,26 @@ from pyspark.sql import types as T
 from comarca.constants import INCOME_MEASURES
 from comarca.plans.boundaries import parsed_features, parts_of
 from comarca.plans.choropleth import map_facts, polygon_values
-from comarca.plans.income import INCOME_KEY, curated_income
+from comarca.plans.income import INCOME_KEY, current_rows
 from comarca.sources import schemas, tables
-from comarca.sources.curated import CuratedTable
-from comarca.sources.sinks import stage
-from comarca.sources.workspace import checkpoint_dir, job_dir, stream_checkpoint
+from comarca.sources.batches import read_batches, write_batch
+from comarca.sources.sinks import try_read
+from comarca.sources.workspace import job_dir, stream_checkpoint
 
-FEED_FILES = "income_obs.parquet"
+#: Matches the feed whether it is one file or a folder of part files.
+FEED_FILES = "income_obs.parque[t]"
+FILES_PER_BATCH = 500
 
 
 def feed_stream(spark: SparkSession, folder: str, file_pattern: str = FEED_FILES,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Feed files of ``folder`` matching ``file_pattern`` as a stream, typed by name.
 
-    NaN values become null as rows are read.
+    NaN values become null as rows are read. Each file is read once: new files
+    may be added at any time, but a file must not be replaced in place.
     """
-    reader = spark.readStream.schema(schemas.INCOME_OBS).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.parquet(folder)
+    reader = spark.readStream.schema(schemas.INCOME_OBS).option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
     return raw.withColumn("value", tables.nan_to_null("value"))
 
 
@@ -86,23 +80,22 @@ class _Stop(Exception):
 
 
 def income_stream_current(spark: SparkSession, source_dir: str, file_pattern: str = FEED_FILES,
-                          max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int = FILES_PER_BATCH,
                           stop_after: int | None = None) -> DataFrame:
-    """Keep the curated current-income table up to date from the feed stream.
+    """Keep current income up to date from the feed stream.
 
-    Each batch is upserted by key, newest publication winning, so a late
-    row with an older ``published`` never replaces a newer one. Returns the
-    curated table.
+    Each batch stores its newest row per key in the job's own table, and the
+    newest publication wins over all batches, so a late row with an older
+    ``published`` never replaces a newer one.
     """
-    table = curated_income(spark, source_dir)
-    stream = feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    root = f"{job_dir(spark, source_dir, 'income_stream_current')}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*schemas.CURRENT_INCOME_COLUMNS), "income_stream", batch_id)
+        write_batch(current_rows(batch), root, batch_id)
 
-    run_batches(stream, handle, stream_checkpoint(spark, source_dir, "income_stream_current"),
-                stop_after)
-    return table.read()
+    run_batches(feed_stream(spark, source_dir, file_pattern, max_files_per_trigger), handle,
+                stream_checkpoint(spark, source_dir, "income_stream_current"), stop_after)
+    return current_rows(read_batches(spark, root, schemas.CURRENT_INCOME))
 
 
 # ---------------------------------------------------------------------------
@@ -124,74 +117,46 @@ MAP_SCHEMA = T.StructType([
 def incremental_choropleth_refresh(spark: SparkSession, source_dir: str,
                                    categories: Sequence[str] = INCOME_MEASURES,
                                    file_pattern: str = FEED_FILES,
-                                   max_files_per_trigger: int | None = None,
+                                   max_files_per_trigger: int = FILES_PER_BATCH,
                                    stop_after: int | None = None) -> DataFrame:
     """Keep the all-years map table current as income releases arrive.
 
-    A batch is upserted into the job's own current-income table; the year
-    partitions it changed are recomputed from that table and replace the
-    same years of the map table. Other years are left untouched.
+    A batch is added to the job's own current income; the years that it holds
+    are recomputed from there and replace the same years of the map table.
+    Other years are left untouched.
     """
     root = job_dir(spark, source_dir, "incremental_choropleth_refresh")
-    income = CuratedTable(spark, f"{root}/income", schemas.CURRENT_INCOME, INCOME_KEY,
-                          "published", "year")
-    map_table = CuratedTable(spark, f"{root}/map", MAP_SCHEMA,
-                             ["year", "feature_id", "part_idx", "category", "territory_code"],
-                             order_col="year", part_col="year")
-    # Polygon parts are parsed once per run and staged, not once per batch.
-    parts = stage(parts_of(parsed_features(spark, source_dir)).select(
-        "feature_id", "part_idx", "code", "name"),
-        f"{checkpoint_dir(spark)}/incremental_choropleth_refresh/{uuid.uuid4().hex}/parts")
-    stream = feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    # Polygon parts are parsed once per run, not once per batch.
+    parts = parts_of(parsed_features(spark, source_dir)).select(
+        "feature_id", "part_idx", "code", "name").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        years = income.merge(batch.select(*schemas.CURRENT_INCOME_COLUMNS), "map_refresh", batch_id)
-        if map_table.has_batch("map_refresh", batch_id):
-            return
-        if not years:
-            map_table.replace(parts.limit(0), [], "map_refresh", batch_id)
-            return
-        current = income.read(years)
-        facts = map_facts(current, None, categories)
+        write_batch(current_rows(batch), f"{root}/income", batch_id)
+        years = sorted(r[0] for r in batch.select("year").distinct().collect())
+        stored = read_batches(spark, f"{root}/income", schemas.CURRENT_INCOME)
+        facts = map_facts(current_rows(stored.where(F.col("year").isin(years))), None, categories)
         by_year = parts.withColumn("year", F.explode(
             F.array(*[F.lit(int(y)) for y in years]).cast("array<int>")))
         values = polygon_values(by_year, facts, categories, by_year=True)
-        map_table.replace(values, years, "map_refresh", batch_id)
+        (values.select(*MAP_SCHEMA.names).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{root}/map"))
 
-    run_batches(stream, handle, stream_checkpoint(spark, source_dir, "incremental_choropleth_refresh"),
-                stop_after)
-    return map_table.read()
+    run_batches(feed_stream(spark, source_dir, file_pattern, max_files_per_trigger), handle,
+                stream_checkpoint(spark, source_dir, "incremental_choropleth_refresh"), stop_after)
+    parts.unpersist()
+    found = try_read(spark, f"{root}/map", MAP_SCHEMA)
+    return spark.createDataFrame([], MAP_SCHEMA) if found is None else found.select(*MAP_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------
 # Monthly activity of the feed
 # ---------------------------------------------------------------------------
 
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("month_start", T.TimestampNTZType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("n_keys", T.LongType()),
-    T.StructField("n_revisions", T.LongType()),
-    T.StructField("as_of", T.LongType()),
-    T.StructField("month_year", T.IntegerType()),
-])
-
 SEEN_SCHEMA = T.StructType([
     T.StructField("territory_code", T.StringType()),
-    T.StructField("year", T.IntegerType()),
     T.StructField("measure", T.StringType()),
     T.StructField("published", T.TimestampNTZType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("month", T.StringType()),
-])
-
-# Per observation key: its earliest publication and the months holding its rows.
-KEY_STATE_SCHEMA = T.StructType([
-    T.StructField("territory_code", T.StringType()),
     T.StructField("year", T.IntegerType()),
-    T.StructField("measure", T.StringType()),
-    T.StructField("_first", T.TimestampNTZType()),
-    T.StructField("months", T.ArrayType(T.StringType())),
 ])
 
 INCOME_PUBLICATION_MONTHLY_SQL = """
@@ -220,78 +185,23 @@ def monthly_activity(rows: DataFrame, first_published: DataFrame) -> DataFrame:
     )
 
 
-def _month(published: str = "published"):
-    return F.date_format(F.col(published), "yyyy-MM")
-
-
 def income_publication_monthly(spark: SparkSession, source_dir: str,
                                file_pattern: str = FEED_FILES,
-                               max_files_per_trigger: int | None = None,
+                               max_files_per_trigger: int = FILES_PER_BATCH,
                                stop_after: int | None = None) -> DataFrame:
     """Monthly activity of the feed stream: rows published, keys touched and revisions.
 
-    State kept between batches, all in versioned tables under the job's
-    folder:
-
-    * ``seen``: the (key, published, month) rows of every batch, one folder
-      per batch, sorted by month inside each file so that Parquet row-group
-      statistics skip the months a batch does not need;
-    * ``keys``: per observation key, its earliest publication and the
-      months that hold its rows, partitioned by year;
-    * ``monthly``: the result, one row per month.
-
-    A batch can change the counts of its own months and, when it moves a
-    key's earliest publication back, of every month holding that key's rows
-    (their rows may become revisions). Only those months are recomputed,
-    from their ``seen`` partitions and the key state. Each table records the
-    batch id, so a replayed batch is applied once.
+    Each batch only stores its keys and publication times. The counts are taken
+    when the result is read, because a late row can turn rows of any later month
+    into revisions.
     """
-    root = job_dir(spark, source_dir, "income_publication_monthly")
-    seen_path = f"{root}/seen"
-    keys = CuratedTable(spark, f"{root}/keys", KEY_STATE_SCHEMA, list(INCOME_KEY),
-                        order_col="_first", part_col="year")
-    monthly = CuratedTable(spark, f"{root}/monthly", MONTHLY_SCHEMA, ["month_start"],
-                           order_col="as_of", part_col="month_year")
-    stream = feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
-    key_cols = list(INCOME_KEY)
+    root = f"{job_dir(spark, source_dir, 'income_publication_monthly')}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if monthly.has_batch("monthly", batch_id):
-            return
-        rows = batch.select(*key_cols, "published").withColumn("month", _month())
-        (rows.sortWithinPartitions("month").write.mode("overwrite")
-         .parquet(f"{seen_path}/batch={batch_id}"))
-        incoming = rows.groupBy(*key_cols).agg(
-            F.min("published").alias("_first"), F.collect_set("month").alias("months"))
-        years = sorted(r[0] for r in incoming.select("year").distinct().collect())
-        if keys.has_batch("monthly", batch_id):
-            # State already holds this batch: every month of its keys may have changed.
-            state = keys.read(years).join(incoming.select(*key_cols), key_cols, "left_semi")
-            changed = state
-        else:
-            existing = keys.read(years)
-            merged = existing.unionByName(incoming).groupBy(*key_cols).agg(
-                F.min("_first").alias("_first"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"))
-            merged = merged.persist()
-            old = existing.select(*key_cols, F.col("_first").alias("_old"))
-            changed = merged.join(old, key_cols, "left").where(
-                F.col("_old").isNull() | (F.col("_first") < F.col("_old"))).drop("_old")
-            changed = changed.select(*key_cols, "_first", "months").persist()
-            changed.count()
-            keys.replace(merged, years, "monthly", batch_id)
-            merged.unpersist()
-        affected = sorted({r[0] for r in rows.select("month").distinct().collect()}
-                          | {r[0] for r in changed.select(F.explode("months")).distinct().collect()})
-        changed.unpersist()
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(
-            F.col("month").isin(affected) & (F.col("batch") <= batch_id))
-        first = keys.read().select(*key_cols, "_first")
-        stats = monthly_activity(seen.select(*key_cols, "published"), first)
-        stats = (stats.withColumn("as_of", F.lit(batch_id).cast("long"))
-                 .withColumn("month_year", F.year("month_start")))
-        monthly.merge(stats, "monthly", batch_id)
-
-    run_batches(stream, handle, stream_checkpoint(spark, source_dir, "income_publication_monthly"),
-                stop_after)
-    return monthly.read().select("month_start", "n_rows", "n_keys", "n_revisions")
+        write_batch(batch.select(*INCOME_KEY, "published"), root, batch_id)
+
+    run_batches(feed_stream(spark, source_dir, file_pattern, max_files_per_trigger), handle,
+                stream_checkpoint(spark, source_dir, "income_publication_monthly"), stop_after)
+    seen = read_batches(spark, root, SEEN_SCHEMA)
+    first = seen.groupBy(*INCOME_KEY).agg(F.min("published").alias("_first"))
+    return monthly_activity(seen, first)

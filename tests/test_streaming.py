@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comarca.plans import choropleth, income
 from comarca.sources import schemas, tables
-from comarca.sources.curated import CuratedTable
+from comarca.sources.batches import content_name, read_batches, write_batch
 from comarca.streaming import feed_stream
 from helpers import rows_of
 
@@ -69,44 +69,26 @@ def test_monthly_activity_with_late_rows(spark, data_dir, fresh_dir):
     assert rows_of(final) == rows_of(expected.select(*final.columns))
 
 
-def test_merge_is_incremental_and_idempotent(spark, data_dir, fresh_dir):
+def test_default_input_is_a_file_or_a_folder(spark, data_dir, fresh_dir):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/income_obs.parquet")
+    feed.repartition(3).write.parquet(f"{fresh_dir}/income_obs.parquet")
+    for folder in (f"{data_dir}/sf0.001", fresh_dir):
+        found = feed_stream.income_stream_current(spark, folder)
+        assert rows_of(found) == rows_of(income.income_current(spark, folder))
+    late = feed.limit(1).withColumn("published", F.lit("2030-01-01").cast("timestamp_ntz"))
+    late.write.mode("append").parquet(f"{fresh_dir}/income_obs.parquet")
+    found = feed_stream.income_stream_current(spark, fresh_dir)
+    assert found.where("published > '2029-01-01'").count() == 1
+    assert rows_of(found) == rows_of(income.income_current(spark, fresh_dir))
+
+
+def test_batches_merge_in_any_order_and_replace_themselves(spark, data_dir, fresh_dir):
     feed = tables.income_obs(spark, f"{data_dir}/sf0.001").select(*schemas.CURRENT_INCOME_COLUMNS)
     early = feed.where(F.col("published") < "2020-01-01")
     late = feed.where(F.col("published") >= "2020-01-01")
-    table = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
-                         income.INCOME_KEY, "published", "year")
-    table.merge(late)
-    table.merge(early)
-    expected = rows_of(income.current_rows(feed))
-    assert rows_of(table.read()) == expected
-    versions = table.versions()
-    assert table.merge(feed) == []
-    assert table.versions() == versions
-    assert rows_of(table.read()) == expected
-
-
-def test_replayed_batch_is_skipped(spark, data_dir, fresh_dir):
-    feed = tables.income_obs(spark, f"{data_dir}/sf0.001").select(*schemas.CURRENT_INCOME_COLUMNS)
-    table = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
-                         income.INCOME_KEY, "published", "year")
-    parts = table.merge(feed, "w", 0)
-    assert parts and table.merge(feed.limit(0), "w", 0) == parts
-
-
-def test_commit_log_snapshots_keep_state(spark, data_dir, fresh_dir):
-    feed = tables.income_obs(spark, f"{data_dir}/sf0.001").select(*schemas.CURRENT_INCOME_COLUMNS)
-    years = sorted(r[0] for r in feed.select("year").distinct().collect())
-    table = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
-                         income.INCOME_KEY, "published", "year", snapshot_every=3, snapshot_keep=1)
-    for batch_id, year in enumerate(years):
-        table.merge(feed.where(F.col("year") == year), "w", batch_id)
-    expected = rows_of(income.current_rows(feed))
-    assert rows_of(table.read()) == expected
-    reopened = CuratedTable(spark, f"{fresh_dir}/current", schemas.CURRENT_INCOME,
-                            income.INCOME_KEY, "published", "year", snapshot_every=3, snapshot_keep=1)
-    reopened._commits()
-    assert reopened._snapshot_at >= 0
-    assert rows_of(reopened.read()) == expected
-    assert all(reopened.has_batch("w", b) for b in range(len(years)))
-    assert not reopened.has_batch("w", len(years))
-    assert reopened.merge(feed.limit(0), "w", len(years) - 1) == sorted([years[-1]])
+    root = f"{fresh_dir}/current"
+    for rows in (late, early, late):
+        write_batch(income.current_rows(rows), root, content_name(rows))
+    assert len([name for name in os.listdir(root) if name.startswith("batch=")]) == 2
+    stored = read_batches(spark, root, schemas.CURRENT_INCOME)
+    assert rows_of(income.current_rows(stored)) == rows_of(income.current_rows(feed))
