@@ -11,6 +11,7 @@ from comarca.llm.graph import saved
 BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000
 LEAST_RATIO = -0.18
+PRIOR = 5.0
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def _grams(hashes: str) -> Column:
 def gram_weights(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Log-likelihood ratio of every hashed n-gram between trusted and all text, as one row ``weights``.
 
-    Both multinomials are counted over whole texts and smoothed by one
-    occurrence per bucket. ``trusted_ids`` (doc_id) must be bounded; it is broadcast.
+    Both multinomials are counted over whole texts. ``PRIOR`` occurrences at the
+    common rate are added to both, so an n-gram that is merely rare, and missing
+    among trusted texts by chance, counts little. ``trusted_ids`` (doc_id) must be bounded; it is broadcast.
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("trusted")).distinct())
     hashed = docs.join(trusted, F.col("doc_id") == F.col("trusted"), "left").select(
@@ -96,9 +98,8 @@ def gram_weights(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     counts = saved(counts.agg(F.count("*").alias("raw"), F.sum("own").alias("target")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     total = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    ratio = F.log((F.coalesce("target", F.lit(0)) + 1) / (total[1] + BUCKETS)) - F.log(
-        (F.coalesce("raw", F.lit(0)) + 1) / (total[0] + BUCKETS)
-    )
+    expected = F.coalesce("raw", F.lit(0)) * (total[1] / max(total[0], 1))
+    ratio = F.log(F.coalesce("target", F.lit(0)) + PRIOR) - F.log(expected + PRIOR)
     return every.groupBy().agg(
         F.transform(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("r")))), lambda x: x["r"]).alias("weights")
     )
@@ -116,7 +117,7 @@ def judge_texts(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LE
     measured = text_measures(docs.select("doc_id", "text")).drop("text")
     summed = F.aggregate(_grams("hashes"), F.lit(0.0), lambda total, b: total + F.get("weights", b))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (
+    judged = (
         measured.withColumn("weights", weights.scalar())
         .withColumn("log_ratio", summed / F.greatest(2 * F.col("n_words"), F.lit(1)))
         .withColumn("base_failed", failed)
@@ -132,6 +133,7 @@ def judge_texts(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LE
             "log_ratio",
         )
     )
+    return saved(judged)  # a filter on the result would otherwise measure texts again
 
 
 def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:

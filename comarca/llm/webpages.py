@@ -181,7 +181,7 @@ def training_pages(count: int = 400, seed: int = 3) -> list[tuple[str, set[str]]
         if form == 0:
             return element(kind, "<ul>" + "".join(f'<li><a href="/">{sentence(1, 3)}</a></li>' for _ in range(draw.randint(2, 6))) + "</ul>")
         if form == 1:
-            return element(kind, sentence(3, 30))
+            return element(kind, sentence(*draw.choice([(1, 3), (3, 30)])))
         return element(kind, "".join(f"<p>{sentence(3, 40)}</p>" for _ in range(draw.randint(1, 3))))
 
     pages = []
