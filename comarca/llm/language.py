@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from comarca.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 13
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 2000
 EPOCHS = 3
 RATE, L1, L2 = 0.5, 1e-4, 1e-4
 UNKNOWN = "und"
@@ -52,11 +52,10 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
-def features(counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets in use and their TF-IDF weights, scaled to length 1."""
-    own = np.flatnonzero(counts)
-    values = np.log1p(counts[own]) * rarity[own]
-    return own, values / max(np.sqrt(values @ values), 1e-12)
+def features(own: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """TF-IDF weights, scaled to length 1, of the buckets ``own`` with these counts."""
+    values = np.log1p(counts) * rarity[own]
+    return values / max(np.sqrt(values @ values), 1e-12)
 
 
 def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -68,12 +67,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=-1, keepdims=True)
 
 
-def fit(samples: list[tuple[str, np.ndarray]], rarity: np.ndarray) -> LanguageModel:
-    """Train on (language, n-gram counts); every fifth sample only sets the temperature."""
-    languages = sorted({language for language, _ in samples})
+def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], rarity: np.ndarray) -> LanguageModel:
+    """Train on (language, buckets in use, their counts); every fifth sample only sets the temperature."""
+    languages = sorted({language for language, *_ in samples})
     index = {language: k for k, language in enumerate(languages)}
-    rows = [(index[language], *features(counts, rarity)) for language, counts in samples]
-    rows = [(y, np.append(own, BUCKETS), np.append(values, 1.0)) for y, own, values in rows]
+    rows = [
+        (index[language], np.append(own, BUCKETS), np.append(features(own, counts, rarity), 1.0))
+        for language, own, counts in samples
+    ]
     shape = (BUCKETS + 1, len(languages))
     z, n = np.zeros(shape), np.zeros(shape)
     held = rows[::5] if len(rows) >= 50 else []
@@ -117,17 +118,23 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [gram_counts(text).astype(np.int32).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "counts": counts})
+            counts = [gram_counts(text) for text in batch["text"]]
+            own = [np.flatnonzero(c) for c in counts]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"],
+                "lang": batch["lang"],
+                "own": [b.astype(np.int16).tobytes() for b in own],
+                "counts": [c[b].astype(np.int32).tobytes() for c, b in zip(counts, own, strict=True)],
+            })
 
     found = known.select("text").mapInPandas(presence, "bucket int, n long").groupBy("bucket").agg(F.sum("n"))
     frequency = np.zeros(BUCKETS + 1)
     for bucket, n in found.collect():
         frequency[bucket] = n
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    sample = bounded_sample(known, "doc_id", most).mapInPandas(counted, "doc_id long, lang string, counts binary")
+    sample = bounded_sample(known, "doc_id", most).mapInPandas(counted, "doc_id long, lang string, own binary, counts binary")
     rows = sorted(sample.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["counts"]))
-    return fit([(r["lang"], np.frombuffer(r["counts"], np.int32).astype(np.int64)) for r in rows], rarity)
+    return fit([(r["lang"], np.frombuffer(r["own"], np.int16), np.frombuffer(r["counts"], np.int32)) for r in rows], rarity)
 
 
 LETTER = regex.compile(r"\p{L}")
@@ -142,7 +149,9 @@ def predictor(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
             if text is None or not model.languages or not LETTER.search(text):
                 answers.append((UNKNOWN, 0.0))
                 continue
-            own, values = features(gram_counts(text), model.rarity)
+            counts = gram_counts(text)
+            own = np.flatnonzero(counts)
+            values = features(own, counts[own], model.rarity)
             chances = _softmax((values @ model.weights[own] + model.bias) / model.temperature)
             answers.append((model.languages[int(chances.argmax())], float(chances.max())))
         return pd.DataFrame(answers, columns=["language", "score"])
