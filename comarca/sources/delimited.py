@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,28 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 _WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+def rows_by_header(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame:
+    """Fields of delimited files as text, bound to each file's own header.
+
+    Files may order their columns differently; the first file names the columns
+    that all must have. A file without such a header fails the job.
+    """
+    reader = (spark.read.option("sep", sep).option("quote", '"').option("escape", '"')
+              .option("encoding", encoding).option("mode", "FAILFAST").option("multiLine", True))
+    names = reader.option("header", True).csv(path).columns
+    plain = T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(len(names))])
+    rows = reader.option("header", False).schema(plain).csv(path).select(
+        F.array(*plain.names).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
+    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), "_fields")) == 0
+    headers = rows.where(is_header).select("_file", F.col("_fields").alias("_header")).distinct()
+    bound = rows.where(~is_header).join(headers, "_file", "left").withColumn(
+        "_header", F.coalesce("_header", F.raise_error(F.concat(
+            F.lit("no header with the expected columns in "), "_file")).cast("array<string>")))
+    return bound.select(*[
+        F.get("_fields", F.array_position("_header", F.lit(name)).cast("int") - 1).alias(name)
+        for name in names])
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                    headers: Mapping[str, str] | None = None,
                    null_tokens: Iterable[str] = NULL_TOKENS, optional: Iterable[str] = (),
@@ -52,9 +74,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     schema column absent from the file is an error unless it is listed in
     ``optional``, which makes it a null column. A missing path is an error.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("encoding", encoding).option("mode", "FAILFAST")
-           .option("inferSchema", False).csv(path))
+    raw = rows_by_header(spark, path, sep, encoding)
     if headers:
         raw = raw.withColumnsRenamed({k: v for k, v in headers.items() if k in raw.columns})
     present = {c.lower(): c for c in raw.columns}
@@ -101,3 +121,26 @@ def read_code_list(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     derived = (strict_int("province_code", T.StringType(), "bigint") * F.lit(1000)
                + strict_int("municipality_code", T.StringType(), "bigint"))
     return df.withColumn("code", F.coalesce(F.col("code"), derived))
+
+
+def load_income_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered income files as typed feed rows; text stays as written and NaN becomes null."""
+    feed = read_delimited(spark, path, schemas.INCOME_OBS, ",", INCOME_HEADERS, null_tokens=(),
+                          optional=("unit", "obs_status", "published"))
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return feed.withColumn("value", value).select(*schemas.CURRENT_INCOME_COLUMNS)
+
+
+def load_municipality_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered code-list files with all fields as written.
+
+    ``code`` is the province number times 1000 plus the municipality number, null
+    unless both are one to nine ASCII digits.
+    """
+    codes = read_delimited(spark, path, schemas.MUNICIPALITY_CODES, ";", CODE_LIST_HEADERS,
+                           null_tokens=(), optional=("code",))
+
+    def number(column: str) -> Column:
+        return F.when(F.col(column).rlike(r"^[0-9]{1,9}\z"), F.col(column).try_cast("bigint"))
+
+    return codes.withColumn("code", number("province_code") * 1000 + number("municipality_code"))

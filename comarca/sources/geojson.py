@@ -49,9 +49,9 @@ def read_geojson(spark: SparkSession, path: str, properties: Mapping[str, str] =
                         F.when(F.col("geometry") != "null", F.col("geometry")).alias("geometry"))
     if "code" in rows.columns:
         rows = rows.withColumn("code", F.col("code").try_cast("double").cast("bigint"))
-    numbered = number_rows(rows, ["_file", "_pos"], alias="_n", start=0)
-    ids_ok = numbered.agg(F.min(F.col("_id").rlike(r"^-?[0-9]+$").cast("int"))).scalar()
-    feature_id = F.when(F.coalesce(ids_ok, F.lit(0)) == 1, F.col("_id").try_cast("bigint")).otherwise(
-        F.col("_n"))
-    return numbered.select(feature_id.alias("feature_id"),
-                           *[dst for dst in properties.values()], "geometry")
+    named = rows.agg(F.min(F.coalesce(F.col("_id").rlike(r"^-?[0-9]+\z"), F.lit(False)))).first()[0]
+    if named:
+        rows = rows.withColumn("feature_id", F.col("_id").try_cast("bigint"))
+    else:
+        rows = number_rows(rows, ["_file", "_pos"], alias="feature_id", start=0)
+    return rows.select("feature_id", *properties.values(), "geometry")

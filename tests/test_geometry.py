@@ -59,3 +59,16 @@ def test_quarantine_reasons(spark):
         9: {"null_geometry"},
         10: {"not_polygonal"},
     }
+
+
+def test_only_whole_valid_json_is_drawn(spark):
+    """Made-up texts: single quotes, something behind the object, cut off, and a polygon without rings."""
+    from comarca.operators.geometry import is_valid_json, polygon_parts
+
+    ring = "[[[1,2],[3,4],[5,6],[1,2]]]"
+    good = f'{{"type":"Polygon","coordinates":{ring}}}'
+    texts = [good, good.replace('"', "'"), good + " x", good[:-2], '{"type":"Polygon","coordinates":[]}']
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, g string")
+    rows = df.select("k", is_valid_json("g").alias("ok"), polygon_parts("g").alias("parts")).orderBy("k").collect()
+    assert [r.ok for r in rows] == [True, False, False, False, True]
+    assert [len(r.parts) for r in rows] == [1, 0, 0, 0, 1]

@@ -56,3 +56,16 @@ def test_shares_add_up_and_segments_meet(spark, rows):
         for a, b in zip(rs, rs[1:]):
             assert abs(a["ymax"] - b["ymin"]) < 1e-9
         assert abs(rs[-1]["ymax"] - 100.0) < 1e-9
+
+
+def test_ordinals_of_many_rows_are_gapless(spark):
+    """Two uses of the rows with different columns must see the same bucket limits."""
+    from pyspark.sql import functions as F
+
+    df = spark.range(100_000).select((F.col("id") * 7919 % 100_003).alias("k"), F.rand(1).alias("extra"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = number_rows(df, ["k"]).agg(F.countDistinct("row_id"), F.min("row_id"), F.max("row_id")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (100_000, 0, 99_999)

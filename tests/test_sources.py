@@ -153,3 +153,17 @@ def test_xlsx_cells(fresh_dir):
     write_xlsx(path1904, [["Periodo"], [DateSerial(43465)]], date1904=True)
     with open(path1904, "rb") as f:
         assert list(sheet_rows(f.read()))[1] == ["2023-01-01"]
+
+
+def test_files_with_other_column_order(spark, tmp_path):
+    """Made-up files: each is bound by its own header, and odd texts stay as written."""
+    from comarca.sources.delimited import load_municipality_csv
+
+    (tmp_path / "a.csv").write_text('CPRO;CISLA;ISLA;CMUN;DC;NOMBRE\n1000;10001;"Isla; A";001;1;NA\n', "utf-8")
+    (tmp_path / "b.csv").write_text('NOMBRE;DC;CMUN;ISLA;CISLA;CPRO\n" B\n""b""";2;x;;10001;1000\n', "utf-8")
+    rows = {r.name: tuple(r) for r in load_municipality_csv(spark, str(tmp_path)).collect()}
+    assert rows["NA"] == (1000001, "1000", "10001", "Isla; A", "001", "1", "NA")
+    assert rows[' B\n"b"'] == (None, "1000", "10001", None, "x", "2", ' B\n"b"')
+    (tmp_path / "c.csv").write_text("1000;10001;C;002;1;C\n", "utf-8")
+    with pytest.raises(Exception, match="no header"):
+        load_municipality_csv(spark, str(tmp_path)).collect()
