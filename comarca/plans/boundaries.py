@@ -18,6 +18,7 @@ from comarca.operators.geometry import (
 )
 from comarca.operators.ordering import number_rows
 from comarca.sources import tables
+from comarca.sources.geojson import read_geojson
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
@@ -105,6 +106,11 @@ def ingest_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_report(out, job_dir(spark, source_dir, "boundaries"))
 
 
+def load_boundary_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered GeoJSON files, each one FeatureCollection, as the rows of ``ingest_boundaries``."""
+    return parse_features(read_geojson(spark, path)).select("feature_id", "code", "name", "geom_type", "polygons")
+
+
 BOUNDARY_PARTS_SQL = PARTS_CTE + """
 SELECT feature_id, CAST(part_no - 1 AS INTEGER) AS part_idx, code, name,
   CAST(greatest(len(rings) - 1, 0) AS INTEGER) AS n_holes, CAST(coalesce(len(rings[1]), 0) AS INTEGER) AS n_vertices

@@ -1,13 +1,11 @@
 """The faceted income map: polygon values per category, vertices and map layout.
 
 Plan: facts are current income of one year, measures in the categories,
-non-aggregate codes turned into numbers. For the values alone, polygon
-parts (without rings) are expanded once per category and left-joined with
-the facts on (code, category). For the map itself, parts with their rings
-are joined to the facts on the code alone, so each ring is parsed once and
-crosses the network at most once, however many categories and facts it
-meets, and vertices are exploded last. Facet extents and paths come from
-the rings directly and never regroup exploded vertices.
+non-aggregate codes turned into numbers. They are gathered into one short
+list per code, and polygon parts are joined to these lists once. So each ring
+is parsed once and crosses the network at most once, however many categories
+and facts it meets, and vertices are exploded last. Facet extents and paths
+come from the rings directly and never regroup exploded vertices.
 """
 
 from __future__ import annotations
@@ -29,6 +27,7 @@ from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
 CATEGORIES = INCOME_MEASURES
+_FACTS = "array<struct<category:string, territory_code:string, value:double>>"
 VALUE_KEY = ("feature_id", "part_idx", "category", "territory_code")
 
 # ---------------------------------------------------------------------------
@@ -53,19 +52,26 @@ def map_facts(current: DataFrame, year: int | None, categories: Sequence[str]) -
 
 def polygon_values(parts: DataFrame, facts: DataFrame, categories: Sequence[str],
                    by_year: bool = False) -> DataFrame:
-    """Every part once per category (and year), left-joined with its facts.
+    """Every part once per category, with the facts of its code; null where it has none.
 
-    ``parts`` has feature_id, part_idx, code and name. With ``by_year`` the
-    facts' ``year`` is part of the key and ``parts`` must carry a ``year``.
+    ``parts`` has feature_id and code; all its columns stay, rings included.
+    With ``by_year`` it has a ``year`` too, which must be that of the facts.
+    Facts are first gathered into one short list per code, so parts are joined
+    once however many categories there are. Parts without a code match nothing
+    and are spread by feature.
     """
-    keyed = expand_categories(parts, categories, "category")
-    keys = ["category", "year"] if by_year else ["category"]
-    f = facts.select(*keys, "fact_code", "territory_code", "value")
-    cond = [keyed[k] == f[k] for k in keys] + [keyed["code"] == f["fact_code"]]
-    out = keyed.join(f, cond, "left")
-    cols = (["year"] if by_year else []) + [
-        "feature_id", "part_idx", "code", "name"]
-    return out.select(*[keyed[c] for c in cols], keyed["category"], f["territory_code"], f["value"])
+    years = ["year"] if by_year else []
+    listed = facts.where(F.col("fact_code").isNotNull()).groupBy("fact_code", *years).agg(
+        F.collect_list(F.struct("category", "territory_code", "value")).alias("_facts"))
+    place = F.coalesce(parts["code"], parts["feature_id"])
+    match = [place == listed["fact_code"], parts["code"].isNotNull()]
+    joined = parts.join(listed, match + [parts[y] == listed[y] for y in years], "left")
+    found = F.coalesce("_facts", F.array().cast(_FACTS))
+    missing = F.array_except(F.array(*[F.lit(c) for c in categories]), found["category"])
+    empty = F.transform(missing, lambda c: F.struct(
+        c.alias("category"), F.lit(None).cast("string").alias("territory_code"),
+        F.lit(None).cast("double").alias("value")))
+    return joined.select(*[parts[c] for c in parts.columns], F.inline(F.concat(found, empty)))
 
 
 def polygon_values_of(spark: SparkSession, source_dir: str, year: int,
@@ -76,47 +82,6 @@ def polygon_values_of(spark: SparkSession, source_dir: str, year: int,
     return polygon_values(parts, facts, categories)
 
 
-def values_with_rings(rings: DataFrame, facts: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Polygon values per category with each part's exterior ring, in one pass over the rings.
-
-    ``rings`` has feature_id, part_idx, code, name and ring; ``facts`` comes
-    from ``map_facts`` for one year. Parts are joined to their facts on the
-    code alone and to a per-code summary (categories present, first fact),
-    so a ring is shuffled at most once, never once per category. Each fact
-    row yields its own row; the part's first row (its first fact, or its
-    only row when it has none) also yields one row with null fact columns
-    for every category without a fact.
-    """
-    cats = F.array(*[F.lit(c) for c in categories])
-    f = facts.select(F.col("fact_code").alias("code"), F.col("category").alias("_cat"),
-                     "territory_code", "value")
-    summary = f.groupBy("code").agg(
-        F.collect_set("_cat").alias("_covered"),
-        F.min(F.struct("_cat", "territory_code")).alias("_first"))
-    joined = rings.join(f, "code", "left").join(summary, "code", "left")
-    entry = "struct<category:string, territory_code:string, value:double>"
-    own = F.when(F.col("_cat").isNotNull(), F.array(F.struct(
-        F.col("_cat").alias("category"), F.col("territory_code"), F.col("value")))).cast(
-        f"array<{entry}>")
-    emitter = F.col("_cat").isNull() | (F.struct("_cat", "territory_code") == F.col("_first"))
-    missing = F.array_except(cats, F.coalesce(F.col("_covered"), F.array().cast("array<string>")))
-    fill = F.when(emitter, F.transform(missing, lambda c: F.struct(
-        c.alias("category"), F.lit(None).cast("string").alias("territory_code"),
-        F.lit(None).cast("double").alias("value")))).cast(f"array<{entry}>")
-    rows = F.concat(F.coalesce(own, F.array().cast(f"array<{entry}>")),
-                    F.coalesce(fill, F.array().cast(f"array<{entry}>")))
-    return joined.select("feature_id", "part_idx", "code", "name", "ring",
-                         F.explode(rows).alias("_v")).select(
-        "feature_id", "part_idx", "code", "name", "_v.category", "_v.territory_code",
-        "_v.value", "ring")
-
-
-def values_with_rings_of(spark: SparkSession, source_dir: str, year: int,
-                         categories: Sequence[str]) -> DataFrame:
-    facts = map_facts(current_income_plan(spark, source_dir), year, categories)
-    return values_with_rings(exterior_rings(spark, source_dir), facts, categories)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the map jobs, used by the tests
 # ---------------------------------------------------------------------------
@@ -205,7 +170,7 @@ def choropleth_polygon_values(spark: SparkSession, source_dir: str, year: int =
 def choropleth_rows(current: DataFrame, rings: DataFrame, year: int = REPORT_YEAR,
                     categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Map rows from current income and exterior rings (feature_id, part_idx, code, name, ring)."""
-    values = values_with_rings(rings, map_facts(current, year, categories), categories)
+    values = polygon_values(rings, map_facts(current, year, categories), categories)
     return ring_vertices(values, "ring").select(
         "feature_id", "part_idx", "vertex_idx", "code", "name", "x", "y", "category",
         "territory_code", "value")
@@ -232,22 +197,23 @@ def choropleth_paths(spark: SparkSession, source_dir: str, year: int = REPORT_YE
     The path is the part's exterior ring itself, so no vertex is exploded
     and regrouped.
     """
-    values = values_with_rings_of(spark, source_dir, year, categories).where(F.size("ring") > 0)
+    rings = exterior_rings(spark, source_dir).where(F.size("ring") > 0)
+    facts = map_facts(current_income_plan(spark, source_dir), year, categories)
+    values = polygon_values(rings, facts, categories)
     return values.select(*VALUE_KEY, "code", "name", "value", ring_path("ring").alias("path"))
 
 
-def choropleth_facet_extents(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
+def choropleth_facet_extents(spark: SparkSession, source_dir: str,
                              categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Each category facet's own x and y range (free scales), null-valued rows included.
+    """Each category facet's own x and y range (free scales), parts without a value included.
 
-    Each ring's extent is computed inside its array; only per-part extents
-    reach the aggregation.
+    Every facet draws every part, so the ranges need no income. Each ring's
+    extent is computed inside its array; only extents reach the aggregation.
     """
-    values = values_with_rings_of(spark, source_dir, year, categories).where(F.size("ring") > 0)
+    rings = exterior_rings(spark, source_dir).where(F.size("ring") > 0)
     min_x, max_x, min_y, max_y = ring_extent("ring")
-    boxes = values.select("category", min_x.alias("_x0"), max_x.alias("_x1"),
-                          min_y.alias("_y0"), max_y.alias("_y1"))
-    return boxes.groupBy("category").agg(
+    boxes = rings.select(min_x.alias("_x0"), max_x.alias("_x1"), min_y.alias("_y0"), max_y.alias("_y1"))
+    return expand_categories(boxes, categories, "category").groupBy("category").agg(
         F.min("_x0").alias("min_x"), F.max("_x1").alias("max_x"),
         F.min("_y0").alias("min_y"), F.max("_y1").alias("max_y"))
 
@@ -255,8 +221,8 @@ def choropleth_facet_extents(spark: SparkSession, source_dir: str, year: int = R
 def fill_scale(values: DataFrame) -> DataFrame:
     """Add ``fill``: the value's position between the smallest and largest value.
 
-    The bounds are scalar subqueries, computed once by a small aggregation
-    job and inlined; the rows are never gathered in one task.
+    The bounds are scalar subqueries over ``values``, which is best a stored
+    table; the rows are never gathered in one task.
     """
     lo = values.agg(F.min("value")).scalar()
     hi = values.agg(F.max("value")).scalar()
@@ -266,14 +232,16 @@ def fill_scale(values: DataFrame) -> DataFrame:
 def choropleth_fill_scale(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                           categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Position of each polygon value on the one colour scale shared by all facets."""
-    values = polygon_values_of(spark, source_dir, year, categories)
+    values = write_report(polygon_values_of(spark, source_dir, year, categories),
+                          job_dir(spark, source_dir, "choropleth_fill_scale/values"))
     return fill_scale(values).select(*VALUE_KEY, "value", "fill")
 
 
 def choropleth_fill_colours(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                             categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Colour of each polygon on the reversed Spectral diverging scale (grey when missing)."""
-    values = polygon_values_of(spark, source_dir, year, categories)
+    values = write_report(polygon_values_of(spark, source_dir, year, categories),
+                          job_dir(spark, source_dir, "choropleth_fill_colours/values"))
     scaled = fill_scale(values)
     return scaled.select(*VALUE_KEY, "value", "fill", diverging_colour("fill").alias("colour"))
 
@@ -292,7 +260,8 @@ def polygon_values_all_years(parts: DataFrame, current: DataFrame,
     years = sorted(r[0] for r in source.select("year").distinct().collect() if r[0] is not None)
     facts = map_facts(current, None, categories)
     by_year = parts.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
-    return polygon_values(by_year, facts, categories, by_year=True)
+    return polygon_values(by_year, facts, categories, by_year=True).select("year", "feature_id", "part_idx",
+                                                                           "code", "name", *VALUE_KEY[2:], "value")
 
 
 def choropleth_values_all_years(spark: SparkSession, source_dir: str,

@@ -26,19 +26,20 @@ def read_geojson(spark: SparkSession, path: str, properties: Mapping[str, str] =
                  lines: bool = False) -> DataFrame:
     """Features of GeoJSON files as rows: feature_id, the mapped properties, geometry text.
 
-    ``feature_id`` is the feature's ``id`` member when every feature has a
-    whole-number id; otherwise features are numbered from 0 in (file,
-    position) order, or for line-delimited files in (file, content hash)
-    order, which does not depend on how the files are split. ``code`` is
-    cast to a whole number when present. A missing path is an error.
+    ``feature_id`` is the feature's ``id`` member, null where it isn't a whole
+    number. When no feature has such an id, features are numbered from 0 in
+    (file, position) order, or for line-delimited files in (file, content
+    hash) order, which does not depend on how the files are split. ``code`` is
+    cast to a whole number when present. A missing path or a file that isn't
+    valid JSON is an error.
     """
     if lines:
-        feats = (spark.read.schema(_FEATURE).option("mode", "PERMISSIVE").json(path)
+        feats = (spark.read.schema(_FEATURE).option("mode", "FAILFAST").json(path)
                  .withColumn("_file", F.input_file_name())
                  .withColumn("_pos", F.xxhash64("properties", "geometry")))
     else:
         collection = f"type string, features array<struct<{_FEATURE.replace(' string', ':string')}>>"
-        docs = (spark.read.schema(collection).option("multiLine", True).json(path)
+        docs = (spark.read.schema(collection).option("multiLine", True).option("mode", "FAILFAST").json(path)
                 .withColumn("_file", F.input_file_name()))
         feats = docs.select("_file", F.posexplode("features").alias("_pos", "_f")).select(
             "_file", "_pos", "_f.*")
@@ -48,9 +49,10 @@ def read_geojson(spark: SparkSession, path: str, properties: Mapping[str, str] =
     rows = feats.select("_file", "_pos", F.col("id").alias("_id"), *props,
                         F.when(F.col("geometry") != "null", F.col("geometry")).alias("geometry"))
     if "code" in rows.columns:
-        rows = rows.withColumn("code", F.col("code").try_cast("double").cast("bigint"))
-    named = rows.agg(F.min(F.coalesce(F.col("_id").rlike(r"^-?[0-9]+\z"), F.lit(False)))).first()[0]
-    if named:
+        rows = rows.withColumn("code", F.coalesce(
+            F.col("code").try_cast("bigint"), F.col("code").try_cast("double").try_cast("bigint")))
+    named = rows.agg(F.max(F.coalesce(F.col("_id").rlike(r"^-?[0-9]+\z"), F.lit(False)))).first()[0]
+    if named is not False:
         rows = rows.withColumn("feature_id", F.col("_id").try_cast("bigint"))
     else:
         rows = number_rows(rows, ["_file", "_pos"], alias="feature_id", start=0)

@@ -40,48 +40,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return bind(spark.read.parquet(table_path(source_dir, name)), schemas.BY_NAME[name])
 
 
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-spread a scan that has fewer partitions than the session has cores.
-
-    Small inputs stored as one large row group are read by a single task;
-    the row-wise work that follows (JSON parsing, label cleaning) would then
-    use one core. Spreading them by ``cols`` costs one shuffle of a small
-    input. Inputs with at least one partition per core, as every large
-    input has, are returned unchanged. Hashing on the given columns keeps
-    the result independent of task retries.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in cols])
-
-
 def municipality_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "municipality_codes")
 
 
 def income_obs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw income feed; NaN values become null as the feed is read.
-
-    Small feeds are spread by the observation key, which is also the key
-    of current income, so the spread replaces that aggregation's shuffle.
-    """
-    df = spread(read_table(spark, source_dir, "income_obs"), "territory_code", "year", "measure")
-    return df.withColumn("value", nan_to_null("value"))
+    """The raw income feed; NaN values become null as the feed is read."""
+    return read_table(spark, source_dir, "income_obs").withColumn("value", nan_to_null("value"))
 
 
 def boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_table(spark, source_dir, "boundaries"), "feature_id")
+    return read_table(spark, source_dir, "boundaries")
 
 
 def education_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_table(spark, source_dir, "education_counts"),
-                  "municipality", "sex", "nationality", "level", "period")
+    return read_table(spark, source_dir, "education_counts")
 
 
 def nan_to_null(c: Column | str) -> Column:

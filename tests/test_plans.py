@@ -49,12 +49,11 @@ def test_year_filter_reaches_the_income_scan(spark, src):
     assert income_scans and all("EqualTo(year,2023)" in s.split("ReadSchema")[0] for s in income_scans)
 
 
-def test_geometry_is_parsed_after_the_spread(spark, src):
-    text = plan_text(boundaries.boundary_parts(spark, src))
-    steps = text.split("\n(")
-    exchange = next(i for i, step in enumerate(steps) if step.split(")")[0].isdigit()
-                    and " Exchange" in step.split("\n")[0])
-    assert not any("from_json" in step for step in steps[1:exchange])
+def test_map_reads_each_table_once_and_joins_once(spark, src):
+    """Facts are listed per code; parts without a code are spread by feature."""
+    steps = plan_text(choropleth.income_choropleth_rows(spark, src)).split("== Physical Plan ==")[1].split("\n\n")[0]
+    assert steps.count("Scan parquet") == 2 and steps.count("Join") == 1
+    assert "coalesce(code" in plan_text(choropleth.income_choropleth_rows(spark, src))
 
 
 def test_province_prefix_reaches_the_education_scan(spark, src):
