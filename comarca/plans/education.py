@@ -79,14 +79,18 @@ def read_education(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepare(edu: DataFrame, year: int | None = None, province_prefix: str | None = None) -> DataFrame:
-    """Rows the education reports add up.
+    """Partial sums that the education reports add up.
 
-    Columns: municipality (clean label), level (recoded), value, district,
-    province_code, code (leading code of the raw label), period (parsed)
-    and year. With ``year`` only that calendar year is kept, else every
-    row whose period parses.
+    Columns: municipality (clean label), level (recoded), value, n_rows,
+    district, province_code, code (leading code of the raw label), period
+    (parsed) and year. With ``year`` only that calendar year is kept, else
+    every row whose period parses. Rows are summed by their raw texts first,
+    so each text is cleaned once instead of once for every sex and nationality.
     """
     rows = filter_prefix_if_present(edu, "province_code", province_prefix)
+    rows = rows.where(F.col("level").isNotNull()).groupBy(
+        "municipality", "level", "period", "district", "province_code").agg(
+        F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_rows"))
     rows = rows.withColumn("period", parse_period("period"))
     if year is not None:
         rows = rows.where(in_year("period", year))
@@ -96,7 +100,7 @@ def prepare(edu: DataFrame, year: int | None = None, province_prefix: str | None
     return rows.select(
         clean_label("municipality").alias("municipality"),
         level.alias("level"),
-        "value", "district", "province_code",
+        "value", "n_rows", "district", "province_code",
         leading_code("municipality").alias("code"),
         "period",
         F.year("period").alias("year"),
@@ -194,7 +198,8 @@ def education_level_sums(spark: SparkSession, source_dir: str, year: int = REPOR
                          province_prefix: str | None = None) -> DataFrame:
     """Students per clean label and recoded level in one year, with the number of rows."""
     rows = prepare(read_education(spark, source_dir), year, province_prefix)
-    return group_sum(rows, ["municipality", "level"], "value", count_alias="n_rows")
+    return rows.dropna(subset=["municipality", "level"]).groupBy("municipality", "level").agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("value"), F.sum("n_rows").alias("n_rows"))
 
 
 EDUCATION_MUNICIPALITY_ORDER_SQL = EDUCATION_PARSED_CTE + """
@@ -241,7 +246,9 @@ def education_shares_all_years(spark: SparkSession, source_dir: str) -> DataFram
     Written partitioned by year.
     """
     rows = prepare(read_education(spark, source_dir))
-    sums = group_sum(rows, ["year", "municipality", "level"], "value")
+    # Totals and ranks each read the sums, so these are stored first.
+    sums = write_report(group_sum(rows, ["year", "municipality", "level"], "value"),
+                        job_dir(spark, source_dir, "education_shares_all_years/sums"))
     out = shares(sums, ["year", "municipality", "level"], ["year", "municipality"], ["year"])
     out = out.select("year", "municipality", "level", "value", "total", "pct",
                      F.col("municipality_rank").cast("int").alias("municipality_rank"))
@@ -513,5 +520,7 @@ def education_polygon_shares(spark: SparkSession, source_dir: str,
     per_code = shares(sums, [], ["code"], None)
     parts = parts_of(parsed_features(spark, source_dir)).select(
         "feature_id", "part_idx", "code", "name")
-    return parts.join(per_code, "code", "left").select(
-        "feature_id", "part_idx", "code", "name", "level", "value", "total", "pct")
+    # Parts without a code match nothing and are spread by feature.
+    match = [F.coalesce(parts["code"], parts["feature_id"]) == per_code["code"], parts["code"].isNotNull()]
+    return parts.join(per_code, match, "left").select(
+        "feature_id", "part_idx", parts["code"], "name", "level", "value", "total", "pct")

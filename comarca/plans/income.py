@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comarca.constants import INCOME_MEASURES
@@ -105,6 +105,35 @@ def income_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_rows(read_batches(spark, root, schemas.CURRENT_INCOME))
 
 
+INCOME_HISTORY_SQL = """
+WITH releases AS (
+  SELECT DISTINCT ON (territory_code, year, measure, published)
+    territory_code, territory, year, measure, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+    obs_status, published
+  FROM income_obs)
+SELECT territory_code, territory, year, measure, value, obs_status, published AS valid_from,
+  lead(published) OVER (PARTITION BY territory_code, year, measure ORDER BY published) AS valid_to
+FROM releases
+"""
+
+
+def income_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the feed to the stored releases and return each with the period in which it was current.
+
+    A release is current from its publication (``valid_from``) until the next
+    one of the same key (``valid_to``, null for the newest). Periods are worked
+    out when the history is read, so late releases find their place.
+    """
+    root = job_dir(spark, source_dir, "income_history")
+    feed = read_feed(spark, source_dir)
+    release = [*INCOME_KEY, "published"]
+    write_batch(feed.select(*schemas.CURRENT_INCOME_COLUMNS).dropDuplicates(release), root, content_name(feed))
+    releases = read_batches(spark, root, schemas.CURRENT_INCOME).dropDuplicates(release)
+    following = F.lead("published").over(Window.partitionBy(*INCOME_KEY).orderBy("published"))
+    return releases.select("territory_code", "territory", "year", "measure", "value", "obs_status",
+                           F.col("published").alias("valid_from"), following.alias("valid_to"))
+
+
 INCOME_SLICE_SQL = CURRENT_INCOME_CTE + """
 SELECT territory_code, territory, year, measure, value FROM cur WHERE value IS NOT NULL
 """
