@@ -101,8 +101,7 @@ def explode_parts(parsed: DataFrame, polygons: str = "polygons") -> DataFrame:
     """One row per polygon part with ``part_idx`` from 0; features without parts vanish.
 
     The outer generator plus a filter on its output keeps Catalyst from
-    inferring a ``size(polygons) > 0`` filter and pushing it, with the
-    whole geometry parse, below an earlier exchange.
+    inferring a ``size(polygons) > 0`` filter, which would parse every geometry twice.
     """
     keep = [c for c in parsed.columns if c != polygons]
     out = parsed.select(*keep, F.posexplode_outer(polygons).alias("part_idx", "rings"))
