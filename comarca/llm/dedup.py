@@ -26,10 +26,11 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: Estimated similarity from which a link is worth confirming; about five standard errors under 0.75.
 WORTH_CHECKING = 0.45
-#: Estimated similarity from which a member surely belongs to its centre.
-SURE = 0.9
-#: Centres that a member is linked to within one bucket before it counts as placed.
-CENTRES = 3
+#: Estimated similarity from which a member surely belongs to its centre; one of the 128 bits may differ.
+SURE = 0.98
+#: Centres that a member is linked to within one bucket before it counts as placed. With fewer, members
+#: whose similarity to most others is just under the threshold lose links.
+CENTRES = 6
 BLOCK_DOCUMENTS = 4096
 
 WALKS = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -223,7 +224,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
       a group without any other doc_id;
     - ``leader``: row_id of the one row that stands for the group.
 
-    At a similarity of 0.75 a pair shares no band in 5 of a million cases.
+    At a similarity of 0.75 a pair shares no band in 5 of a million cases. In a
+    large group whose members are all barely alike, about 1 in 200 stays alone: one
+    whose only link leads to a member that was no centre of their buckets.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_id", F.xxhash64("doc_id", "text"))
     signed = saved(

@@ -66,7 +66,7 @@ def base_spans(text: str) -> list[Span]:
             spans.append(Span("email", start, last))
         at = text.find("@", max(at + 1, last))
     for found in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part.lstrip("0")) < 4 and int(part[-3:]) <= 255 for part in found[0].split(".")):
             spans.append(Span("ip", *found.span()))
     for found in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", found[0])

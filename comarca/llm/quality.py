@@ -21,7 +21,8 @@ from comarca.llm import tokens
 from comarca.llm.sampling import bounded_sample
 
 TRAINING_DOCUMENTS = 4000
-CHAINS = 256
+#: Texts run side by side, and the most line slots that they may fill together.
+CHAINS, SLOTS = 256, 1 << 20
 #: Characters whose share in a line is a feature of its own.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#*$%&<>=_~^@{}[]\\", b"|", b"!", b"0123456789", b".,;:?", b" \t")
 KINDS = np.zeros((len(CLASSES), 256), bool)
@@ -96,8 +97,13 @@ def marginals(scores: np.ndarray, first: np.ndarray, agreement: float) -> tuple[
     bad, agree = np.zeros(len(scores)), np.zeros(len(scores))
     gain = np.exp(agreement)
     order = np.argsort(sizes, kind="stable")
-    for low in range(0, len(order), CHAINS):
-        own = order[low : low + CHAINS]
+    low = 0
+    while low < len(order):
+        count = CHAINS
+        while count > 1 and count * sizes[order[low : low + count]].max() > SLOTS:
+            count //= 2
+        own = order[low : low + count]
+        low += count
         longest = int(sizes[own].max())
         at = first[own][:, None] + np.arange(longest)
         live = np.arange(longest) < sizes[own][:, None]

@@ -42,6 +42,17 @@ def test_groups_match_brute_force(spark):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) for r in rows)
 
 
+def test_large_group_near_the_threshold(spark):
+    """Copies of one text, each about 75 percent like the others: 1 in 100 may miss its only link, none gets a false one."""
+    draw = random.Random(0)
+    base = [f"w{draw.randint(0, 9999)}" for _ in range(200)]
+    texts = {k: " ".join(w if draw.random() > 0.015 else f"x{draw.randint(0, 99)}" for w in base) for k in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found, wanted = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}, brute_force(texts)
+    assert sum(found[k] != wanted[k] for k in texts) <= 4
+    assert all(wanted[k] == wanted[root] for k, root in found.items())
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(odd_docs).collect()}
     assert {(2, 1, False), (3, 1, False), (8, 7, False), (4, 4, True), (5, 5, True), (6, 6, True)} <= found

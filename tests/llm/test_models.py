@@ -22,6 +22,14 @@ def test_marginals_match_enumeration():
     assert np.allclose(agree, [0, 0, *((labels[1:] == labels[:-1]) @ weights)])
 
 
+def test_marginals_of_one_very_long_text():
+    """A text of very many lines among short ones takes memory for itself only, and changes nothing for them."""
+    first = np.concatenate((np.arange(0, 301), [300 + 20_000]))
+    scores = np.random.default_rng(1).normal(size=first[-1])
+    bad, _ = quality.marginals(scores, first, 0.5)
+    assert np.allclose(bad[:300], quality.marginals(scores[:300], first[:301], 0.5)[0]) and bad.min() > 0
+
+
 def test_quality_of_held_out_documents(spark, odd_docs, no_docs):
     rows = [(k, noisy(k) if k % 3 == 0 else "\n".join(sentence(k * 7 + j) for j in range(4)), int(k % 3 > 0)) for k in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")

@@ -40,6 +40,11 @@ def test_base_spans_match_plain_patterns():
         assert pii.base_spans(text) == plain_patterns(text), text
 
 
+def test_long_zeros_in_an_address():
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "9" * 5000
+    assert [s for s in pii.base_spans(text) if s.kind == "ip"] == [pii.Span("ip", 0, 5007)]
+
+
 def test_model_finds_held_out_entities(model):
     right = found = wanted = 0
     for text, spans in pii.training_lines(200, seed=91):
