@@ -11,19 +11,22 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.constants import INCOME_MEASURES
 from comarca.operators.geometry import exterior_ring, parse_features
-from comarca.plans.boundaries import parts_of
-from comarca.plans.choropleth import choropleth_rows
-from comarca.plans.education import share_rows
-from comarca.plans.income import current_rows, trend_rows
-from comarca.plans.islands import composition_rows
+from comarca.plans.boundaries import exterior_rings, parts_of
+from comarca.plans.choropleth import INCOME_CHOROPLETH_SQL, choropleth_rows
+from comarca.plans.education import EDUCATION_SHARES_SQL, share_rows
+from comarca.plans.income import (
+    INCOME_BY_YEAR_SQL, INCOME_TREND_SQL, current_income_plan, current_rows, trend_rows,
+)
+from comarca.plans.islands import ISLAND_COMPOSITION_SQL, composition_rows
 from comarca.sources import tables
 from comarca.sources.sinks import is_published, make_current, publish
 from comarca.sources.workspace import job_dir
@@ -52,6 +55,22 @@ def input_fingerprint(spark: SparkSession, source_dir: str, params: dict) -> str
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+def report_builders(inputs: dict[str, DataFrame], shared: dict[str, DataFrame],
+                    params: dict) -> dict[str, Callable[[], DataFrame]]:
+    """What each report is made of; ``shared`` holds current income and the exterior rings."""
+    year = params["year"]
+    return {
+        "income_trend": lambda: trend_rows(shared["current"], params["territory"]),
+        "income_by_year": lambda: trend_rows(shared["current"], params["territory"]).withColumn(
+            "year", F.col("year").cast("string")),
+        "income_choropleth": lambda: choropleth_rows(shared["current"], shared["rings"], year, params["categories"]),
+        "island_composition": lambda: composition_rows(
+            shared["current"], inputs["municipality_codes"], params["island"], year),
+        "education_shares": lambda: share_rows(inputs["education_counts"], params["education_year"],
+                                               params["province_prefix"]),
+    }
+
+
 def publish_reports(spark: SparkSession, source_dir: str, territory: str | None = None,
                     island: str | None = None, year: int = 2023, education_year: int = 2023,
                     province_prefix: str | None = None,
@@ -76,17 +95,7 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
                              exterior_ring("rings").alias("ring"))
         kept["rings"] = rings.persist()
 
-    builders = {
-        "income_trend": lambda: trend_rows(kept["current"], territory),
-        "income_by_year": lambda: trend_rows(kept["current"], territory).withColumn(
-            "year", F.col("year").cast("string")),
-        "income_choropleth": lambda: choropleth_rows(kept["current"], kept["rings"], year,
-                                                     categories),
-        "island_composition": lambda: composition_rows(
-            kept["current"], inputs["municipality_codes"], island, year),
-        "education_shares": lambda: share_rows(inputs["education_counts"], education_year,
-                                               province_prefix),
-    }
+    builders = report_builders(inputs, kept, params)
     partitions = {"income_choropleth": ["category"]}
 
     def run(report: str) -> tuple[str, int]:
@@ -105,3 +114,24 @@ def publish_reports(spark: SparkSession, source_dir: str, territory: str | None
         table.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
+
+REPORT_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, count(*) AS row_count FROM ({statement})"
+    for report, statement in (
+        ("income_trend", INCOME_TREND_SQL), ("income_by_year", INCOME_BY_YEAR_SQL),
+        ("income_choropleth", INCOME_CHOROPLETH_SQL), ("island_composition", ISLAND_COMPOSITION_SQL),
+        ("education_shares", EDUCATION_SHARES_SQL)))
+
+
+def report_row_counts(spark: SparkSession, source_dir: str, territory: str | None = None,
+                      island: str | None = None, year: int = 2023, education_year: int = 2023,
+                      province_prefix: str | None = None,
+                      categories: Sequence[str] = INCOME_MEASURES) -> DataFrame:
+    """Rows that each of the five reports should have, counted from the inputs without publishing anything."""
+    params = {"territory": territory, "island": island, "year": year, "education_year": education_year,
+              "province_prefix": province_prefix, "categories": list(categories)}
+    shared = {"current": current_income_plan(spark, source_dir), "rings": exterior_rings(spark, source_dir)}
+    builders = report_builders(load_inputs(spark, source_dir), shared, params)
+    counts = [build().agg(F.lit(report).alias("report"), F.count(F.lit(1)).alias("row_count"))
+              for report, build in builders.items()]
+    return reduce(DataFrame.union, counts)
