@@ -6,7 +6,9 @@ the value of the first filled bin on its own random walk (optimal
 densification). Every 4 bins form a band. In a bucket of equal bands the member
 closest to the others becomes the centre of a star, and only links to centres
 are proposed, so their number grows with the bucket's size and not its square.
-The links are then confirmed on the full sets and joined into groups.
+The links are then confirmed on the full sets and joined into groups. Stars leave
+out pairs, so the buckets are searched once more for similar members of different
+groups, and every such pair is confirmed too.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ BINS = BANDS * ROWS
 WORTH_CHECKING = 0.45
 #: Estimated similarity from which a member surely belongs to its centre; one of the 128 bits may differ.
 SURE = 0.98
-#: Centres that a member is linked to within one bucket before it counts as placed. With fewer, members
-#: whose similarity to most others is just under the threshold lose links.
+#: Centres that a member is linked to within one bucket before it counts as placed. With fewer, more
+#: groups are still apart when the buckets are searched again.
 CENTRES = 6
 BLOCK_DOCUMENTS = 4096
+#: Members of a bucket that are compared in one place when it is searched again, and the parts that its rows are dealt to.
+BLOCK_MEMBERS, SALTS = 1024, 16
 
 WALKS = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
 
@@ -131,10 +135,12 @@ def _bits(column: pa.Array) -> np.ndarray:
 
 
 def _placed_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket members of each block of documents, without those that surely belong to another one of the block.
+    """Bucket members of each block of documents; those that surely belong to another one of the block are set aside.
 
-    Links to the members left out are passed on instead, so that a large group
-    of copies reaches its buckets as a few rows for each block.
+    Links to the members set aside are passed on instead, so that a large group
+    of copies reaches its buckets as a few rows for each block. Rows to pass on have
+    ``b`` and are spread by document: links without bits, and members set aside,
+    with their leaders, as (a: document, b: bucket, bits).
     """
     for batch in batches:
         for low in range(0, len(batch), BLOCK_DOCUMENTS):
@@ -154,41 +160,115 @@ def _placed_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 links.append(np.stack([ids[leader[gone]], ids[order[gone]]], axis=1))
                 stay = order[~gone]
                 yield _bucket_rows(keys[stay, band], ids[stay], None, bits[stay])
+                aside = np.union1d(order[gone], leader[gone])
+                yield _bucket_rows(ids[aside], ids[aside], keys[aside, band], bits[aside])
             pairs = np.unique(np.concatenate(links), axis=0)
             if len(pairs):
                 yield _bucket_rows(pairs[:, 1], pairs[:, 0], pairs[:, 1], None)
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``key``, cut between groups of equal keys: a table and where its groups start, with a final end."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        keys = held.column(key).to_numpy()
+        whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last group may go on
+        if whole:
+            yield held.slice(0, whole), _starts(keys[:whole])
+            held = held.slice(whole)
+    if held is not None and len(held):
+        yield held, _starts(held.column(key).to_numpy())
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
+
+
 def _starred(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each bucket; rows arrive sorted by bucket, links found before pass through."""
+    """Links within each bucket, without bits, and the members of buckets with several, as (a: document, b: bucket, bits).
 
-    def stars(keys: np.ndarray, ids: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
-        centres, members = [], []
-        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        for low, high in zip(np.concatenate(([0], ends)), np.concatenate((ends, [len(keys)])), strict=True):
+    Rows arrive sorted by bucket; those with ``b`` pass through.
+    """
+    for rows, starts in _whole_groups(batches, "bucket"):
+        passed = rows.filter(rows.column("b").is_valid()).select(["a", "b", "bits"])
+        yield from passed.to_batches()
+        if len(passed):
+            rows = rows.filter(rows.column("b").is_null())
+            starts = _starts(rows.column("bucket").to_numpy())
+        keys, ids = rows.column("bucket").to_numpy(), rows.column("a").to_numpy()
+        bits = _bits(rows.column("bits"))
+        centres, members, shared = [], [], []
+        for low, high in zip(starts[:-1], starts[1:], strict=True):
             if high - low > 1:
                 own, once = np.unique(ids[low:high], return_index=True)
-                for got, more in zip((centres, members), star_links(own, bits[low:high][once]), strict=True):
-                    got += more
-        pairs = _links(centres, members)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    none = np.zeros(0, np.int64)
-    keys, ids, bits = none, none, np.zeros((0, BINS // 8), np.uint8)
-    for batch in batches:
-        known = batch.filter(batch.column("b").is_valid())
-        yield pa.RecordBatch.from_arrays([known.column("a"), known.column("b")], ["a", "b"])
-        fresh = batch.filter(batch.column("b").is_null())
-        keys = np.concatenate((keys, fresh.column("bucket").to_numpy()))
-        ids = np.concatenate((ids, fresh.column("a").to_numpy()))
-        bits = np.concatenate((bits, _bits(fresh.column("bits"))))
-        if len(keys):
-            whole = int(np.searchsorted(keys, keys[-1]))  # the last bucket may go on
-            if whole:
-                yield stars(keys[:whole], ids[:whole], bits[:whole])
-                keys, ids, bits = keys[whole:], ids[whole:], bits[whole:]
-    if len(keys):
-        yield stars(keys, ids, bits)
+                if len(own) > 1:
+                    shared.append(low + once)
+                    for got, more in zip((centres, members), star_links(own, bits[low:high][once]), strict=True):
+                        got += more
+        if shared:
+            pairs, at = _links(centres, members), np.concatenate(shared)
+            yield _bucket_rows(pairs[:, 0], pairs[:, 0], pairs[:, 1], None).select(["a", "b", "bits"])
+            yield _bucket_rows(ids[at], ids[at], keys[at], bits[at]).select(["a", "b", "bits"])
+
+
+def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of different groups in each place: members at home there against all that can be outside the main group."""
+    for rows, starts in _whole_groups(batches, "place"):
+        ids, roots = rows.column("id").to_numpy(), rows.column("root").to_numpy()
+        home, outside = (rows.column(c).to_numpy() for c in ("home", "outside"))
+        bits = _bits(rows.column("bits")).view(np.uint64)
+        found, count = [], 0
+        for low, high in zip(starts[:-1], starts[1:], strict=True):
+            here, others = low + np.flatnonzero(home[low:high]), low + np.flatnonzero(outside[low:high])
+            step = max(1, (1 << 20) // max(len(here), 1))
+            for k in range(0, len(others), step):
+                part = others[k : k + step]
+                differ = sum(np.bitwise_count(bits[part, None, w] ^ bits[None, here, w]).astype(np.int16) for w in range(bits.shape[1]))
+                x, y = np.nonzero((1 - 2 * differ / BINS >= WORTH_CHECKING) & (roots[part, None] != roots[None, here]))
+                found.append(np.sort(np.stack([ids[part[x]], ids[here[y]]], axis=1), axis=1))
+                count += len(x)
+                if count > 1 << 20:
+                    yield _pair_rows(found)
+                    found, count = [], 0
+        if count:
+            yield _pair_rows(found)
+
+
+def _pair_rows(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Similar members of one bucket that are in different groups: (a, b), a < b.
+
+    ``members`` has id, bucket and bits, ``roots`` the group of every document that has
+    links. Buckets within one group need no search. In the others every member is at home in one
+    place of about ``BLOCK_MEMBERS``, and those outside the bucket's largest group visit all
+    places, so the work grows with the number of pairs across groups.
+    """
+    placed = members.join(roots, members.id == roots.node, "left").select(
+        "id", "bucket", "bits", F.coalesce("root", "id").alias("root")
+    )
+    sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
+    ).where("groups > 1")
+    mixed = mixed.select(
+        "bucket", "main", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("places"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    )
+    own = F.expr("pmod(xxhash64(id), places)")
+    met = (
+        placed.withColumn("salt", F.expr(f"CAST(pmod(id, {SALTS}) AS INT)"))
+        .join(mixed, ["bucket", "salt"])
+        .withColumn("outside", F.col("root") != F.col("main"))
+        .withColumn("own", own)
+        .withColumn("at", F.explode(F.when(F.col("outside"), F.expr("sequence(0, places - 1)")).otherwise(F.array("own"))))
+        .select(F.xxhash64("bucket", "at").alias("place"), "id", "root", "bits", "outside", (F.col("at") == F.col("own")).alias("home"))
+    )
+    return met.repartition("place").sortWithinPartitions("place").mapInArrow(_across, "a long, b long").distinct()
 
 
 def _confirmed(least: int) -> callable:
@@ -224,9 +304,8 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
       a group without any other doc_id;
     - ``leader``: row_id of the one row that stands for the group.
 
-    At a similarity of 0.75 a pair shares no band in 5 of a million cases. In a
-    large group whose members are all barely alike, about 1 in 200 stays alone: one
-    whose only link leads to a member that was no centre of their buckets.
+    At a similarity of 0.75 a pair shares no band in 5 of a million cases. Every
+    similar pair that shares one is in one group or was compared on its full sets.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_id", F.xxhash64("doc_id", "text"))
     signed = saved(
@@ -235,23 +314,31 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         )
     )
     filled = signed.where("n_shingles > 0")
-    links = saved(
+    found = saved(
         filled.select("set_id", "bands", "bits")
         .mapInArrow(_placed_locally, "bucket long, a long, b long, bits binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_starred, "a long, b long")
-        .distinct()
+        .mapInArrow(_starred, "a long, b long, bits binary")
     )
-    ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = filled.groupBy("set_id").agg(F.min("row_id").alias("row_id")).join(ends, "set_id", "left_semi")
-    texts = rows.join(chosen, "row_id").select("set_id", "text")
-    pairs = (
-        links.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-    )
-    roots = components(pairs.mapInArrow(_confirmed(least_percent), "a long, b long"))
+    links = found.where("bits IS NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    chosen = filled.groupBy("set_id").agg(F.min("row_id").alias("row_id"))
+
+    def confirmed(links: DataFrame) -> DataFrame:
+        ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        texts = rows.join(chosen.join(ends, "set_id", "left_semi"), "row_id").select("set_id", "text")
+        pairs = (
+            links.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .select("a", "b", "text_a", "text_b")
+        )
+        return pairs.mapInArrow(_confirmed(least_percent), "a long, b long")
+
+    roots = components(confirmed(links))
+    members = found.where("bits IS NOT NULL").select(F.col("a").alias("id"), F.col("b").alias("bucket"), "bits")
+    missed = saved(pairs_across(members, roots).join(links, ["a", "b"], "left_anti"))
+    if not missed.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(missed)))
     lead = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("lead")
     sets = filled.groupBy("set_id").agg(lead)
     sets = sets.join(roots, sets.set_id == roots.node, "left").select(
@@ -259,13 +346,13 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     )
     groups = sets.groupBy("root").agg(F.min("lead").alias("lead"))
     named = sets.select("set_id", "root").join(groups, "root").select("set_id", "lead")
-    found = filled.join(named, "set_id").select(
+    placed = filled.join(named, "set_id").select(
         "doc_id", "row_id", "n_shingles", F.col("lead.doc_id").alias("component_id"), F.col("lead.row_id").alias("leader")
     )
     alone = signed.where("n_shingles = 0").select(
         "doc_id", "row_id", "n_shingles", F.col("doc_id").alias("component_id"), F.col("row_id").alias("leader")
     )
-    return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return placed.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:

@@ -43,14 +43,26 @@ def test_groups_match_brute_force(spark):
 
 
 def test_large_group_near_the_threshold(spark):
-    """Copies of one text, each about 75 percent like the others: 1 in 100 may miss its only link, none gets a false one."""
+    """Copies of one text, each about 75 percent like the others, so that many have few links."""
     draw = random.Random(0)
     base = [f"w{draw.randint(0, 9999)}" for _ in range(200)]
     texts = {k: " ".join(w if draw.random() > 0.015 else f"x{draw.randint(0, 99)}" for w in base) for k in range(400)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
-    found, wanted = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}, brute_force(texts)
-    assert sum(found[k] != wanted[k] for k in texts) <= 4
-    assert all(wanted[k] == wanted[root] for k, root in found.items())
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(texts)
+
+
+def test_link_to_a_text_that_is_nearly_its_leader(spark):
+    """In each group of three the first two are nearly equal, and the third is similar enough to only one of them."""
+    texts = {}
+    for group in range(20):
+        base = [f"g{group}w{k}" for k in range(204)]
+        near = [*base[:-1], "end"]
+        far = [*(f"g{group}x{k}" for k in range(28)), *near[28:]]  # 172 of 228 shingles in common with near, 171 of 229 with base
+        for words in (base, near, far):
+            texts[len(texts)] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == brute_force(texts) == {k: k - k % 3 for k in texts}
 
 
 def test_odd_rows(odd_docs, no_docs):
