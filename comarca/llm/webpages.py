@@ -12,6 +12,7 @@ import html
 import math
 import random
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 EPOCHS, RATE = 6, 0.15
 #: Elements whose whole inside is no text of the page.
-UNSEEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object|canvas|math|button"
+UNSEEN = "noscript|template|svg|select|iframe|object|canvas|button"
+#: Those that hold plain text only, and so run to the end of the page if they are not closed.
+PLAIN = "script|style|title|textarea"
+ATTRIBUTES = r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<plain>{PLAIN}){ATTRIBUTES}.*?(?:</(?P=plain)\s*>|\Z)|<(?P<unseen>{UNSEEN}){ATTRIBUTES}"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -33,6 +37,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link "
     "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Parts of formulas, which stay in their sentence.
+INLINE |= frozenset(
+    "math mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mmultiscripts mprescripts "
+    "mstyle mspace mpadded mphantom menclose merror mtable mtr mtd semantics annotation annotation-xml".split()
+)
 VOID = frozenset("hr area base col embed param source track".split())
 #: Elements that an opening tag of the same family closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -57,6 +66,35 @@ def _run_features(text: str, linked: int, parent: str) -> tuple[str, ...]:
     )
 
 
+def _unseen_ends(page: str, name: str) -> dict[int, int]:
+    """Where each closed element ``name`` ends, by the end of its opening tag."""
+    ends, opened = {}, []
+    for tag in re.finditer(rf"<{name}{ATTRIBUTES}|</{name}\s*>", page, re.IGNORECASE):
+        if tag[0][1] != "/":
+            if name in ("button", "select"):  # never inside one another
+                opened.clear()
+            if not tag[0].endswith("/>"):
+                opened.append(tag.end())
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends
+
+
+def tags(page: str) -> Iterator[tuple[re.Match, int]]:
+    """Tags in page order and where the page goes on after each, which is behind a closed unseen element."""
+    ends: dict[str, dict[int, int]] = {}
+    found = TAG.search(page)
+    while found:
+        after = found.end()
+        if found["unseen"]:
+            name = found["unseen"].lower()
+            if name not in ends:
+                ends[name] = _unseen_ends(page, name)
+            after = ends[name].get(after, after)
+        yield found, after
+        found = TAG.search(page, after)
+
+
 def parse(page: str) -> Tree:
     """Tree of a page's blocks; broken markup is read as browsers do, as far as blocks go."""
     parents, features, texts = [-1], [("root",)], [None]
@@ -81,10 +119,10 @@ def parse(page: str) -> Tree:
         parts.append(text)
         linked += len(text) if in_link else 0
 
-    for found in TAG.finditer(page):
+    for found, after in tags(page):
         if found.start() > position:
             add(page[position : found.start()])
-        position = found.end()
+        position = after
         if not found["name"]:
             continue
         name, end = found["name"].lower(), found["end"]

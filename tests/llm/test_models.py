@@ -82,6 +82,26 @@ def test_page_text(page_model):
     )
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<svg-icon name='a'></svg-icon>", "<button-group></button-group>", '<svg viewBox="0 0 1 1"/>', "<svg><path>", "<math/>",
+        "<button>", "<select><option>", "<iframe src='/a'>", "<svg><svg></svg><title>hidden</title></svg>", "<svg/><svg>hidden</svg>",
+    ],
+)
+def test_article_after_unseen_elements(page_model, before):
+    text = "An article that is long enough to count as one, with a second part of its sentence."
+    page = f"<html><body>{before}<article><p>{text}</p><p>{text}</p></article></body></html>"
+    assert webpages.main_text(page, page_model) == f"{text} {text}"
+
+
+def test_formula_stays_in_its_sentence(page_model):
+    formula = "<math><mi>r</mi><mo>*</mo><mn>3.14</mn></math>"
+    text = "The well-known area of a circle, as everybody has learned at school, is {} times its radius."
+    page = f"<html><body><article><p>{text.format(formula)}</p><p>{text.format('that')}</p></article></body></html>"
+    assert webpages.main_text(page, page_model) == f"{text.format('r*3.14')} {text.format('that')}"
+
+
 def test_held_out_pages(page_model):
     right = found = wanted = 0
     for page, texts in webpages.training_pages(80, seed=77):
