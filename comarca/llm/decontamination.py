@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from comarca.llm import tokens
 
 #: Benchmark items handled in one pass over the documents; larger benchmarks take several passes.
-BLOCK_ITEMS = 1000
+BLOCK_ITEMS = 250
 #: A passage is two neighbouring halves of this many words, so passages overlap by one half.
 HALF_WORDS = 32
+#: Least size of a latent space, which has a dimension for each of its items, so that every copy stays close to its item.
 DIMENSIONS, SPARE = 160, 16
 #: Weight of the benchmark's own passages among all others, so that the latent space tells items apart.
 ITEM_SHARE = 100.0
@@ -135,7 +136,8 @@ def singular_terms(docs: DataFrame, items: Items, rarity: np.ndarray) -> np.ndar
     random matrix. These sums are added by blocks of terms, and the small
     factorisation that remains takes place on their total.
     """
-    width = DIMENSIONS + SPARE
+    dimensions = max(DIMENSIONS, len(items.ids))
+    width = dimensions + SPARE
     draws = np.random.default_rng(0).standard_normal((len(rarity), width)).astype(np.float32)
     weighted = draws * rarity[:, None].astype(np.float32)
 
@@ -178,7 +180,7 @@ def singular_terms(docs: DataFrame, items: Items, rarity: np.ndarray) -> np.ndar
     if not sound.any():
         return np.zeros((len(rarity), 1))
     factor = product @ vectors[:, sound] / np.sqrt(values[sound])
-    return np.linalg.svd(factor, full_matrices=False)[0][:, :DIMENSIONS]
+    return np.linalg.svd(factor, full_matrices=False)[0][:, :dimensions]
 
 
 def latent_space(docs: DataFrame, items: Items) -> LatentSpace:

@@ -45,3 +45,17 @@ def test_leaks(spark, odd_docs, no_docs):
     assert no_docs.where(F.size(benchmark_leaks(no_docs, benchmark)) > 0).isEmpty()
     none = benchmark_leaks(table, benchmark.where("item_id > 50"))
     assert table.where(F.size(none) > 0).isEmpty()
+
+
+def test_large_benchmark(spark):
+    """Almost a thousand items of mostly distinct words, each in one document word for word and in another one reworded."""
+    items = [(k, sentence(50_000 + k, count=12 + k % 30)) for k in range(999)]
+    docs = []
+    for k, text in items:
+        reworded = " ".join("other" if j % 8 == 5 else w for j, w in enumerate(text.split()))
+        docs += [(2 * k, f"{sentence(k, count=20 + k % 40)} {text} {sentence(k + 2000)}"), (2 * k + 1, f"{sentence(k + 4000)} {reworded} {sentence(k + 6000)}")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = table.select("doc_id", F.explode(benchmark_leaks(table, benchmark)).alias("leak")).collect()
+    assert {(r.doc_id, r.leak.item_id) for r in found} == {(k, k // 2) for k in range(1998)}
+    assert np.mean([r.leak.cosine for r in found if r.doc_id % 2 == 0]) > 0.6
