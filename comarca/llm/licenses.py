@@ -8,25 +8,67 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GNU = {
+    "GPL-2.0": ("General", "GPL", "2"), "GPL-3.0": ("General", "GPL", "3"), "AGPL-3.0": ("Affero General", "AGPL", "3"),
+    "LGPL-2.0": ("Library General", "LGPL", "2"), "LGPL-2.1": ("Lesser General", "LGPL", "2.1"), "LGPL-3.0": ("Lesser General", "LGPL", "3"),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Common license notices by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
+    ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        "Licensed under the MIT License", "under the terms of the MIT License",
+    ],
+    **{
+        name: [
+            f"This work is licensed under the GNU {kind} Public License, version {version}",
+            f"under the GNU {kind} Public License v{version}", f"under the GNU {kind} Public License v{version}.0",
+            f"licensed under the {short}v{version}", f"licensed under the {short} v{version}", f"licensed under {name}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License",
+        ]
+        for name, (kind, short, version) in GNU.items()
+    },
+    **{
+        f"CC-{short}-4.0": [
+            f"Licensed under CC {short} 4.0", f"This work is licensed under CC {short} 4.0",
+            f"This work is licensed under a Creative Commons {kind} 4.0 International License",
+        ]
+        for short, kind in CREATIVE_COMMONS.items()
+    },
+    "CC0-1.0": [
+        "Licensed under CC0 1.0", "marked with CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "under the Mozilla Public License 2.0", "under the Mozilla Public License, version 2.0",
+    ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Released under the BSD License", "Licensed under the BSD License", "under the BSD 2-Clause License", "under the BSD 3-Clause License",
+        "Use of this source code is governed by a BSD-style license",
+    ],
+    "ISC": [
+        "Released under the ISC License", "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v. 2.0"],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
 }
 SHINGLE_WORDS = 2
 #: A window spans twice the template length of its class and starts every such length,
@@ -81,7 +123,8 @@ def find_licenses(
     containment (best share of a notice's word pairs found in one window; pairs with a
     number must all be there, so versions are told apart), and first_word, the position of the first such window. A text that lacks all telling
     words of every notice can't reach ``least`` and is passed over. Null and empty
-    texts have no licenses. ``notices`` must be small; it is broadcast.
+    texts have no licenses. Where notices of several licenses match the same
+    passage, as those of the GNU licenses do, only the best match counts. ``notices`` must be small; it is broadcast.
     """
     spark = docs.sparkSession
     listed = [(name, n, text) for name, texts in notices.items() for n, text in enumerate(texts)]
@@ -99,19 +142,28 @@ def find_licenses(
     windows = (
         docs.select("doc_id", "text")
         .where(F.expr(f"exists(array(lower(text)), t -> {tests})"))
-        .select("doc_id", notice_words(F.col("text")).alias("words"))
-        .select("doc_id", "words", F.explode(F.array(*map(F.lit, LENGTHS))).alias("length"))
-        .select("doc_id", "words", "length", F.explode(F.expr("sequence(0, size(words) - 1, length)")).alias("first_word"))
-        .select("doc_id", "length", "first_word", F.expr("slice(words, first_word + 1, 2 * length)").alias("words"))
+        .select(F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("doc"), notice_words(F.col("text")).alias("words"))
+        .select("doc", "words", F.explode(F.array(*map(F.lit, LENGTHS))).alias("length"))
+        .select("doc", "words", "length", F.explode(F.expr("sequence(0, size(words) - 1, length)")).alias("first_word"))
+        .select("doc", "length", "first_word", F.expr("slice(words, first_word + 1, 2 * length)").alias("words"))
         .where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
-        .select("doc_id", "length", "first_word", _shingles("words").alias("found"))
-        .select("doc_id", "length", "first_word", "found", F.explode(_bands("found")).alias("band"))
+        .select("doc", "length", "first_word", _shingles("words").alias("found"))
+        .select("doc", "length", "first_word", "found", F.explode(_bands("found")).alias("band"))
+    )
+    beaten = (
+        "exists(matches, b -> b.license <> m.license AND b.containment > m.containment"
+        " AND b.first_word < m.first_word + 2 * m.length AND m.first_word < b.first_word + 2 * b.length"
+        " AND 2 * size(array_intersect(b.shared, m.shared)) > size(m.shared))"
     )
-    shared = F.size(F.array_intersect("found", "own")) / F.size("own")
     return (
         windows.join(F.broadcast(bands), ["length", "band"])
-        .withColumn("containment", shared)
+        .withColumn("shared", F.array_intersect("found", "own"))
+        .withColumn("containment", F.size("shared") / F.size("own"))
         .where((F.col("containment") >= least) & (F.size(F.array_except("numbered", "found")) == 0))
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("license", "containment", "first_word", "length", "shared")).alias("matches"))
+        .select("doc.doc_id", F.explode(F.expr(f"filter(matches, m -> NOT {beaten})")).alias("match"))
+        .select("doc_id", "match.*")
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )

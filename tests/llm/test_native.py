@@ -54,6 +54,27 @@ def test_licenses(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs).isEmpty() and licenses.find_licenses(no_docs).isEmpty()
 
 
+def test_usual_wordings_of_licenses(spark):
+    """Each text is reported as its own license only, also where the notices differ by a word."""
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = [
+        ("GPL-2.0", header.format("program", "General", "2")), ("GPL-3.0", header.format("program", "General", "3")),
+        ("LGPL-2.1", header.format("library", "Lesser General", "2.1")), ("LGPL-3.0", header.format("library", "Lesser General", "3")),
+        ("AGPL-3.0", header.format("program", "Affero General", "3")), ("CC-BY-4.0", "Text and images are licensed under CC BY 4.0."),
+        ("CC-BY-NC-SA-4.0", "The text is licensed under CC BY-NC-SA 4.0, unless noted."), ("CC0-1.0", "This page is marked with CC0 1.0."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("LGPL-3.0", "It is available under the GNU Lesser General Public License v3.0 for all."),
+    ]
+    docs = spark.createDataFrame([(k, f"Some words before. {text} Some words after.") for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+    assert found == [(k, name) for k, (name, _) in enumerate(texts)]
+
+
 def test_every_notice_has_telling_words():
     """No set of shingles that reaches the least containment avoids all telling words."""
     for texts in licenses.NOTICES.values():
