@@ -16,10 +16,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.llm.sampling import bounded_sample
+from comarca.llm.sampling import bounded_sample_of_each
 
 BUCKETS = 1 << 13
-TRAINING_DOCUMENTS = 2000
+#: Documents to train on; every language has an even share of them, or this least number.
+TRAINING_DOCUMENTS, LEAST_OF_LANGUAGE = 2000, 100
 EPOCHS = 3
 RATE, L1, L2 = 0.5, 1e-4, 1e-4
 UNKNOWN = "und"
@@ -68,7 +69,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], rarity: np.ndarray) -> LanguageModel:
-    """Train on (language, buckets in use, their counts); every fifth sample only sets the temperature."""
+    """Train on (language, buckets in use, their counts); every fifth sample of a language only sets the temperature."""
     languages = sorted({language for language, *_ in samples})
     index = {language: k for k, language in enumerate(languages)}
     rows = [
@@ -77,8 +78,10 @@ def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], rarity: np.ndarray) -
     ]
     shape = (BUCKETS + 1, len(languages))
     z, n = np.zeros(shape), np.zeros(shape)
-    held = rows[::5] if len(rows) >= 50 else []
-    learned = [r for k, r in enumerate(rows) if k % 5] if held else rows
+    seen, held, learned = [0] * len(languages), [], []
+    for row in rows:
+        seen[row[0]] += 1
+        (held if len(rows) >= 50 and seen[row[0]] % 5 == 0 else learned).append(row)
     for epoch in range(EPOCHS):
         for k in np.random.default_rng(epoch).permutation(len(learned)):
             y, own, values = learned[k]
@@ -104,7 +107,7 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Train on rows (doc_id, text, lang) with a known language.
 
     Document frequencies cover all these rows; the regression is fitted on about
-    ``most`` of them, chosen by hash.
+    ``most`` of them, chosen by hash from each language, so that rare ones are learned too.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
 
@@ -132,7 +135,7 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
     for bucket, n in found.collect():
         frequency[bucket] = n
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    sample = bounded_sample(known, "doc_id", most).mapInPandas(counted, "doc_id long, lang string, own binary, counts binary")
+    sample = bounded_sample_of_each(known, "lang", ["doc_id", "text"], most, LEAST_OF_LANGUAGE).mapInPandas(counted, "doc_id long, lang string, own binary, counts binary")
     rows = sorted(sample.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["counts"]))
     return fit([(r["lang"], np.frombuffer(r["own"], np.int16), np.frombuffer(r["counts"], np.int32)) for r in rows], rarity)
 

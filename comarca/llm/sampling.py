@@ -17,3 +17,19 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if count <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int((1 << 30) * most / count))
+
+
+def bounded_sample_of_each(rows: DataFrame, group: str, key: list[str], most: int, least: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key``, with an even share for each group.
+
+    Groups smaller than their share are taken whole, and no share is under ``least``. All rows
+    are taken if there are no more than ``most``. Groups must be few and not null.
+    """
+    counts = rows.groupBy(group).count().collect()
+    if sum(n for _, n in counts) <= most:
+        return rows
+    share = max(least, most // len(counts))
+    limits = [(name, int((1 << 30) * min(1.0, share / n))) for name, n in counts]
+    limits = rows.sparkSession.createDataFrame(limits, f"`{group}` string, `limit` long")
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(1 << 30))
+    return rows.join(F.broadcast(limits), group).where(drawn < F.col("limit")).select(*rows.columns)

@@ -64,6 +64,17 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     assert docs.select(language.identify(docs.text, nothing).alias("f")).where("f.language <> 'und'").isEmpty()
 
 
+def test_rare_languages_of_a_large_table_are_learned(spark):
+    """Two languages with four documents each among many documents of another."""
+    sounds = {"aa": "aeioulnr", "bb": "qwxzkvjy", "cc": "éñöüçßtd"}
+    codes = ["bb"] * 4 + ["cc"] * 4 + ["aa"] * 3000
+    docs = spark.createDataFrame([(k, sentence(k, sounds[c]), c) for k, c in enumerate(codes)], "doc_id long, text string, lang string")
+    model = language.train(docs, 500)
+    assert model.languages == ["aa", "bb", "cc"]
+    found = language.predictor(model)(docs.where("doc_id < 40").toPandas()["text"])
+    assert found["language"].tolist() == codes[:40]
+
+
 @pytest.fixture(scope="module")
 def page_model():
     return webpages.train(webpages.training_pages())
