@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -118,24 +120,40 @@ class Region(NamedTuple):
     segments: list[tuple[int, int, tuple[str, ...]]]
 
 
-def region(text: str, low: int, high: int) -> Region:
-    """Cut a stretch of text into pieces and list every run of them that has a digit or an at-sign."""
-    pieces = [m.span() for m in PIECE.finditer(text, low, high)]
+def candidates(text: str, low: int, high: int) -> Iterator[tuple[int, int, list[tuple[int, int, tuple[str, ...]]]]]:
+    """Pieces of a stretch of text in order, each with the runs from it on that have a digit or an at-sign.
+
+    A piece is (start, end, runs), a run (number of pieces, end, features). Only the pieces of
+    the longest run are held at once, so a stretch can be of any length.
+    """
+    pieces = (m.span() for m in PIECE.finditer(text, low, high))
     shape = re.sub(r"\s", " ", re.sub(r"[^\W\d_]", "a", re.sub("[0-9]", "0", text[low:high])))
-    segments, cue, told = [], "none", -9
-    for i, (start, end) in enumerate(pieces):
-        for j in range(i, min(i + MOST_PIECES, len(pieces))):
-            stop = pieces[j][1]
-            if j > i and (pieces[j][0] - pieces[j - 1][1] > 1 or text[pieces[j - 1][1]] == "\n"):
+    ahead, cue, since = deque(islice(pieces, MOST_PIECES)), "none", 9
+    while ahead:
+        start, last = ahead[0]
+        runs, near = [], cue if since <= 4 else "none"
+        for n, (begin, stop) in enumerate(ahead, 1):
+            if n > 1 and (begin - last > 1 or text[last] == "\n"):
                 break
+            last = stop
             own = shape[start - low : stop - low]
             if "0" in own or "@" in own or "[aa]" in own or "(aa)" in own:
                 digits = NOT_DIGIT.sub("", text[start:stop]) if own.count("0") >= 13 else ""
-                near = cue if i - told <= 4 else "none"
-                segments.append((i, j + 1, span_features(own, bool(digits) and luhn(digits), near)))
-        word = text[start:end].lower()
+                runs.append((n, stop, span_features(own, bool(digits) and luhn(digits), near)))
+        end = ahead.popleft()[1]
+        yield start, end, runs
+        word, since = text[start:end].lower(), since + 1
         if word in CUE_OF:
-            cue, told = CUE_OF[word], i
+            cue, since = CUE_OF[word], 1
+        ahead.extend(islice(pieces, 1))
+
+
+def region(text: str, low: int, high: int) -> Region:
+    """All pieces and candidate segments of a stretch of text."""
+    pieces, segments = [], []
+    for i, (start, end, runs) in enumerate(candidates(text, low, high)):
+        pieces.append((start, end))
+        segments += [(i, i + n, features) for n, _, features in runs]
     return Region(pieces, segments)
 
 
@@ -148,10 +166,10 @@ def regions(text: str) -> list[tuple[int, int]]:
         low = max(text.rfind(" ", 0, low), text.rfind("\n", 0, low), low - 4 * REACH) + 1 if low else 0
         while high < len(text) and high < at.end() + 4 * REACH and not text[high].isspace():
             high += 1
-        if found and low <= found[-1][1] and high - found[-1][0] < 40 * REACH:
+        if found and low <= found[-1][1]:
             found[-1] = (found[-1][0], high)
         else:
-            found.append((max(low, found[-1][1]) if found else low, high))
+            found.append((low, high))
         at = TRIGGER.search(text, max(at.end(), high - REACH))
     return found
 
@@ -245,40 +263,38 @@ def train(lines: list[tuple[str, list[Span]]]) -> dict[str, np.ndarray]:
     return {feature: weights[k] for feature, k in index.items()}
 
 
-def best_segments(found: Region, weights: dict[str, np.ndarray], known: dict) -> list[Span]:
-    """Most likely segmentation of a region; ``known`` remembers the best kind of each set of features.
+def best_segments(text: str, low: int, high: int, weights: dict[str, np.ndarray], known: dict) -> list[Span]:
+    """Most likely segmentation of a stretch of text; ``known`` remembers the best kind of each set of features.
 
     Pieces outside entities score 0, an entity the sum of its features' weights.
     """
-    best, back = [0.0] * (len(found.pieces) + 1), [None] * (len(found.pieces) + 1)
-    ending = defaultdict(list)
-    for i, j, features in found.segments:
-        if features not in known:
-            scores = sum(weights.get(f, 0.0) for f in features) + np.zeros(len(KINDS))
-            known[features] = int(scores.argmax()), float(scores.max())
-        kind, score = known[features]
-        if score > 0:
-            ending[j].append((i, kind, score))
-    for j in range(1, len(best)):
-        best[j] = best[j - 1]
-        for i, kind, score in ending[j]:
-            if best[i] + score > best[j]:
-                best[j], back[j] = best[i] + score, (i, kind)
-    spans, j = [], len(found.pieces)
-    while j:
-        if back[j]:
-            i, kind = back[j]
-            spans.append(Span(KINDS[kind], found.pieces[i][0], found.pieces[j - 1][1]))
-            j = i
-        else:
-            j -= 1
+    best, chain = 0.0, None  # the chain links each entity to those before it
+    ahead: dict[int, tuple[float, tuple]] = {}
+    for i, (start, _, runs) in enumerate(candidates(text, low, high)):
+        if i in ahead and ahead[i][0] > best:
+            best, chain = ahead[i]
+        ahead.pop(i, None)
+        for n, end, features in runs:
+            if features not in known:
+                scores = sum(weights.get(f, 0.0) for f in features) + np.zeros(len(KINDS))
+                known[features] = int(scores.argmax()), float(scores.max())
+            kind, score = known[features]
+            if score > 0 and (i + n not in ahead or best + score > ahead[i + n][0]):
+                ahead[i + n] = best + score, (Span(KINDS[kind], start, end), chain)
+    for score, last in ahead.values():  # only the end of the stretch is left
+        if score > best:
+            chain = last
+    spans = []
+    while chain:
+        span, chain = chain
+        spans.append(span)
     return spans[::-1]
 
 
 def all_spans(text: str, weights: dict[str, np.ndarray], known: dict) -> list[tuple[Span, bool]]:
     """Base spans (marked true) and those that the model adds beside them, by kind and position."""
     base = base_spans(text)
-    added = [s for low, high in regions(text) for s in best_segments(region(text, low, high), weights, known)]
+    added = [s for low, high in regions(text) for s in best_segments(text, low, high, weights, known)]
     added = [s for s in added if not any(s.start < b.end and b.start < s.end for b in base)]
     marked = [(s, True) for s in base] + [(s, False) for s in added]
     return sorted(marked, key=lambda m: (KINDS.index(m[0].kind), m[0].start))

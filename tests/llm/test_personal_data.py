@@ -53,6 +53,13 @@ def test_model_finds_held_out_entities(model):
     assert right / wanted > 0.93 and right / found > 0.93
 
 
+def test_long_list_of_phone_numbers(model):
+    """Made-up national numbers, one after the other without a gap in which the list could be cut."""
+    numbers = [f"(555) {100 + k % 900}-{1000 + k * 7 % 9000}" for k in range(2000)]
+    text = ", ".join(numbers)
+    assert [text[s.start : s.end] for s, _ in pii.all_spans(text, model, {})] == numbers
+
+
 def test_odd_rows(model, odd_docs, no_docs):
     rows = odd_docs.select("doc_id", pii.personal_data(odd_docs.text, model).alias("found")).collect()
     assert len(rows) == 12 and all(row.found == [] for row in rows)
