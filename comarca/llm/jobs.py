@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import decontamination, dedup, language, licenses, mixing, pii, quality, rules, sharding, webpages
+from comarca.llm import (
+    bpe, decontamination, dedup, language, licenses, mixing, negatives, pii, quality, repeats, rules, sharding, webpages,
+)
 from comarca.llm.sampling import fold
 
 
@@ -118,3 +120,42 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents", "doc_id", "text")
     leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
     return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def token_ids(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document as a count and a digest, and the digest of the bytes they decode to."""
+    ranks = bpe.read_ranks(ranks_path)
+    encoded = bpe.encode_texts(_table(spark, source_dir, "documents", "doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all runs and of the text without them."""
+
+    def more_periods(a: Column, b: Column) -> Column:
+        ahead = b["length"] * a["period"] - a["length"] * b["period"]
+        later = F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(F.when(ahead != 0, ahead).otherwise(later)).cast("int")
+
+    found = repeats.find_runs(docs).withColumn("most", F.get(F.array_sort("runs", more_periods), 0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def training_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth embedding."""
+    return negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)

@@ -81,11 +81,22 @@ def words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
     before = np.concatenate(([False], inner[:-1])) & ~cut[:-1]
     after = np.concatenate((inner[1:], [False])) & ~cut[1:]
     starts, ends = np.flatnonzero(inner & ~before), np.flatnonzero(inner & ~after) + 1
+    return Words(starts, ends, range_hashes(data, starts, ends, fold), np.searchsorted(starts, offsets))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
+    """Hash of each byte range, equal wherever the same bytes stand; ``fold`` treats A-Z as a-z."""
+    size = len(data)
     span = 1 << max(16, (size - 1).bit_length())
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum((FOLDED_VALUES if fold else BYTE_VALUES)[data] * _powers(int(BASE), span)[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(int(BASE_INVERSE), span)[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return mix((sums[ends] - sums[starts]) * _powers(int(BASE_INVERSE), span)[starts])
+
+
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Elements of the ranges ``starts`` to ``starts + lengths``, one range behind the other."""
+    before = np.cumsum(lengths) - lengths
+    return data[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> list[np.ndarray]:
