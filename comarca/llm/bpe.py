@@ -1,11 +1,11 @@
 """Byte-level BPE token ids of whole texts, with every distinct word encoded once.
 
-Texts are cut into pre-tokens and grouped into blocks. A block keeps its texts
-as lists of word numbers and sends each of its distinct words once, in a few
-packed rows dealt by the word's hash. All copies of a word meet in one part,
-where it is encoded once. The ids return to the blocks, which put them together
-by position. Texts themselves are never shuffled, and a frequent word costs one
-entry for each block. Decoding looks the ids up in the table of token bytes.
+Every task cuts its texts into pre-tokens and numbers the distinct ones. These
+words are sent once for each task, packed into a few rows dealt by the word's hash. All copies of a
+word meet in one part, where it is encoded once. The ids then meet the
+task's texts, which travel as lists of word numbers, and are put together by position. A
+frequent word so costs one entry for each task. Decoding looks the ids up in the
+table of token bytes.
 """
 
 from __future__ import annotations
@@ -24,13 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm import tokens
-from comarca.llm.graph import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Endings that stand alone behind an apostrophe, by length.
 ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}
-BLOCK_BYTES = 8 << 20
 #: Text bytes for each part that words are dealt to.
 PART_BYTES, LEAST_PARTS = 32 << 20, 24
 
@@ -121,38 +119,57 @@ def _unpacked(value: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(value).read_next_batch()
 
 
-def _rows(block: list[int], part: list[int], data: list[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(block, pa.int64()), pa.array(part, pa.int32()), pa.array(data, pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["block", "part", "data"])
+def _rows(task: list[int], order: list[int], check: list[int], data: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(c, pa.int64()) for c in (task, order, check)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], ["task", "place", "check", "data"])
 
 
-def _numbered(parts: int) -> callable:
-    """Blocks of texts as word numbers (part -1), and the distinct words of each block by part."""
+def _numbered(parts: int | None) -> callable:
+    """Words of a task numbered as they turn up, the most frequent ones of each block first.
+
+    With ``parts``, the new words of each block, in one row for each part (``place``) that they are dealt to.
+    Else the texts as word numbers, with ``place`` -1. ``check`` is equal in both if all rows were so far,
+    and 0 for a block without new words.
+    """
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        task, check = TaskContext.get().partitionId(), np.ones(1, np.uint64)
+        known, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes and their numbers
         for batch in batches:
-            for low, high, data, offsets in tokens.blocks(batch.column("text"), BLOCK_BYTES):
+            for low, high, data, offsets in tokens.blocks(batch.column("text")):
                 starts, first = pre_tokens(data, offsets)
-                hashes = tokens.range_hashes(data, starts[:-1], starts[1:])
-                coded = pa.array(hashes).dictionary_encode()
-                numbers, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-                order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
-                rank = np.empty(len(order), np.int32)
-                rank[order] = np.arange(len(order))
-                somewhere = np.empty(len(order), np.int64)
-                somewhere[numbers] = np.arange(len(numbers))
-                words = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rank[numbers]))
-                yield _rows([block], [-1], [_packed(doc_id=batch.column("doc_id").slice(low, high - low), words=words)])
-                at, own = somewhere[order], (distinct[order] % np.uint64(parts)).astype(np.int64)
-                for part in np.unique(own):
-                    chosen = np.flatnonzero(own == part)
-                    begin, length = starts[at[chosen]], starts[at[chosen] + 1] - starts[at[chosen]]
+                coded = pa.array(tokens.range_hashes(data, starts[:-1], starts[1:])).dictionary_encode()
+                codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+                places = np.searchsorted(known, distinct)
+                fresh = known[np.minimum(places, len(known) - 1)] != distinct if len(known) else np.ones(len(distinct), bool)
+                order = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+                order = order[fresh[order]]
+                own = np.empty(len(distinct), np.int32)
+                own[order] = len(known) + np.arange(len(order))
+                own[~fresh] = numbers[places[~fresh]]
+                added = np.sort(distinct[order])
+                at = np.searchsorted(known, added)
+                numbers = np.insert(numbers, at, own[order][np.argsort(distinct[order])])
+                known = np.insert(known, at, added)
+                check = tokens.mix(check + tokens.mix(distinct[order]).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(codes)))
+                mark = int(check[0] >> np.uint64(1)) if len(order) else 0
+                if parts is None:
+                    planes = own[codes].view(np.uint8).reshape(-1, 4).T  # bytes of equal weight compress best together
+                    words = pa.StructArray.from_arrays([pa.array(p) for p in planes], list("abcd"))
+                    texts = pa.ListArray.from_arrays(pa.array(first, pa.int32()), words)
+                    yield _rows([task], [-1], [mark], [_packed(doc_id=batch.column("doc_id").slice(low, high - low), words=texts)])
+                    continue
+                somewhere = np.empty(len(distinct), np.int64)
+                somewhere[codes] = np.arange(len(codes))
+                part = (distinct[order] % np.uint64(parts)).astype(np.int64)
+                for place in np.unique(part):
+                    chosen = order[part == place]
+                    begin = starts[somewhere[chosen]]
+                    length = starts[somewhere[chosen] + 1] - begin
                     text = pa.py_buffer(tokens.gather(data, begin, length).tobytes())
                     ends = pa.py_buffer(np.concatenate(([0], np.cumsum(length))).astype(np.int32).tobytes())
                     pieces = pa.BinaryArray.from_buffers(pa.binary(), len(chosen), [None, ends, text])
-                    yield _rows([block], [int(part)], [_packed(number=pa.array(chosen, pa.int32()), word=pieces)])
-                block += 1
+                    yield _rows([task], [int(place)], [mark], [_packed(number=pa.array(own[chosen]), word=pieces)])
 
     return number
 
@@ -163,9 +180,9 @@ def _encoded(ranks: dict[bytes, int]) -> callable:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, current = {}, None
         for batch in batches:
-            for block, part, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if part != current:
-                    known, current = {}, part
+            for task, place, check, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != current:
+                    known, current = {}, place
                 rows = _unpacked(data)
                 found = []
                 for word in rows.column("word").to_pylist():
@@ -173,36 +190,38 @@ def _encoded(ranks: dict[bytes, int]) -> callable:
                     if ids is None:
                         ids = known[word] = merge(word, ranks)
                     found.append(ids)
-                yield _rows([block], [part], [_packed(number=rows.column("number"), ids=pa.array(found, pa.list_(pa.int32())))])
+                yield _rows([task], [place], [check], [_packed(number=rows.column("number"), ids=pa.array(found, pa.list_(pa.int32())))])
 
     return encode
 
 
 def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token ids of each text; the encoded words of a block arrive before its texts."""
-    current, numbers, ids = None, [], []
+    """Token ids of each text; the encoded words of a task arrive before its texts."""
+    current, numbers, ids, checks, lists = None, [], [], set(), None
     for batch in batches:
-        for block, part, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if block != current:
-                current, numbers, ids = block, [], []
+        for task, place, check, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if task != current:
+                current, numbers, ids, checks, lists = task, [], [], set(), None
             rows = _unpacked(data)
-            if part >= 0:
+            if place >= 0:
                 numbers.append(rows.column("number").to_numpy())
                 ids.append(rows.column("ids"))
+                checks.add(check)
                 continue
-            lists = pa.concat_arrays(ids).take(pa.array(np.argsort(np.concatenate(numbers)))) if ids else pa.array([], pa.list_(pa.int32()))
-            starts = lists.offsets.to_numpy()
+            if lists is None:
+                empty = pa.array([], pa.list_(pa.int32()))
+                lists = pa.concat_arrays([empty, *ids]).take(pa.array(np.argsort(np.concatenate([np.zeros(0, np.int32), *numbers]))))
+                starts, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+                numbers, ids = [], []
             texts = rows.column("words")
-            words = texts.values.to_numpy()
+            words = sum(texts.values.field(k).to_numpy().astype(np.int32) << (8 * k) for k in range(4))
+            if check and check not in checks:
+                raise RuntimeError("the texts changed between two reads; store them as a table first")
             lengths = np.diff(starts)[words]
             ends = np.concatenate(([0], np.cumsum(lengths)))[texts.offsets.to_numpy()]
-            whole = tokens.gather(lists.values.to_numpy(), starts[:-1][words], lengths)
-            low = 0
-            while low < len(rows):
-                high = max(low + 1, int(np.searchsorted(ends, ends[low] + (1 << 20), side="right")) - 1)
-                part_ids = pa.ListArray.from_arrays(pa.array(ends[low : high + 1] - ends[low], pa.int32()), pa.array(whole[ends[low] : ends[high]]))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").slice(low, high - low), part_ids], ["doc_id", "ids"])
-                low = high
+            whole = tokens.gather(values, starts[:-1][words], lengths)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole))], ["doc_id", "ids"])
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -210,16 +229,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Null and empty
     texts have an empty list. Strings that look like special tokens are ordinary text.
+    ``docs`` is read twice and should be a stored table; the job fails if the two reads differ.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_PARTS, size // PART_BYTES)
-    row = "block long, part int, data binary"
-    numbered = saved(docs.mapInArrow(_numbered(parts), row))
-    words = numbered.where("part >= 0").repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_encoded(ranks), row)
+    row = "task long, place long, check long, data binary"
+    words = docs.mapInArrow(_numbered(parts), row).repartition(parts, "place")
+    words = words.sortWithinPartitions("place").mapInArrow(_encoded(ranks), row)
+    texts = docs.mapInArrow(_numbered(None), row)  # first in the union, so that its tasks keep their numbers
     return (
-        numbered.where("part < 0").union(words).repartition("block")
-        .sortWithinPartitions("block", F.desc("part"))
+        texts.union(words).repartition("task").sortWithinPartitions("task", F.desc("place"))
         .mapInArrow(_assembled, "doc_id long, ids array<int>")
     )
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import uuid
 
 import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import functions as F
 
 from comarca.llm import bpe, tokens
 
@@ -46,12 +48,20 @@ def test_merges_match_the_library(ranks, library):
         assert [i for w in regex.findall(SPLIT, word) for i in bpe.merge(w.encode(), ranks)] == library.encode_ordinary(word)
 
 
-def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark, odd_docs, no_docs, ranks, library, monkeypatch):
-    monkeypatch.setattr(bpe, "BLOCK_BYTES", 3000)  # many blocks that share words
+def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark, odd_docs, no_docs, ranks, library, fresh_dir):
     docs = spark.createDataFrame(list(enumerate([*mixed_texts(600), "<|endoftext|> it's"])), "doc_id long, text string")
-    docs = docs.union(odd_docs.select("doc_id", "text")).repartition(3)
+    docs.union(odd_docs.select("doc_id", "text")).repartition(3).write.parquet(f"{fresh_dir}/docs")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")  # many blocks that share words
+    docs = spark.read.parquet(f"{fresh_dir}/docs")
     encoded = bpe.encode_texts(docs, ranks)
     found = [(r.doc_id, r.ids, bytes(r.text).decode()) for r in encoded.withColumn("text", bpe.decoded_bytes(encoded.ids, ranks)).collect()]
     expected = [(r.doc_id, library.encode_ordinary(r.text or ""), r.text or "") for r in docs.collect()]
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert bpe.encode_texts(no_docs, ranks).isEmpty()
+
+
+def test_rows_that_change_between_reads_fail(spark, ranks):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.udf(lambda: uuid.uuid4().hex)().alias("text"))
+    with pytest.raises(Exception, match="changed between two reads"):
+        bpe.encode_texts(docs, ranks).collect()
