@@ -115,8 +115,12 @@ def _packed(**columns: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(value: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(value).read_next_batch()
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int, pa.RecordBatch]]:
+    """Task, place, check and packed columns of each row, opened one at a time."""
+    for batch in batches:
+        names = (batch.column(c).to_pylist() for c in ("task", "place", "check"))
+        for task, place, check, data in zip(*names, batch.column("data"), strict=True):
+            yield task, place, check, pa.ipc.open_stream(data.as_buffer()).read_next_batch()
 
 
 def _rows(task: list[int], order: list[int], check: list[int], data: list[bytes]) -> pa.RecordBatch:
@@ -179,18 +183,16 @@ def _encoded(ranks: dict[bytes, int]) -> callable:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, current = {}, None
-        for batch in batches:
-            for task, place, check, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if place != current:
-                    known, current = {}, place
-                rows = _unpacked(data)
-                found = []
-                for word in rows.column("word").to_pylist():
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = known[word] = merge(word, ranks)
-                    found.append(ids)
-                yield _rows([task], [place], [check], [_packed(number=rows.column("number"), ids=pa.array(found, pa.list_(pa.int32())))])
+        for task, place, check, rows in _unpacked(batches):
+            if place != current:
+                known, current = {}, place
+            found = []
+            for word in rows.column("word").to_pylist():
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = merge(word, ranks)
+                found.append(ids)
+            yield _rows([task], [place], [check], [_packed(number=rows.column("number"), ids=pa.array(found, pa.list_(pa.int32())))])
 
     return encode
 
@@ -198,30 +200,28 @@ def _encoded(ranks: dict[bytes, int]) -> callable:
 def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token ids of each text; the encoded words of a task arrive before its texts."""
     current, numbers, ids, checks, lists = None, [], [], set(), None
-    for batch in batches:
-        for task, place, check, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if task != current:
-                current, numbers, ids, checks, lists = task, [], [], set(), None
-            rows = _unpacked(data)
-            if place >= 0:
-                numbers.append(rows.column("number").to_numpy())
-                ids.append(rows.column("ids"))
-                checks.add(check)
-                continue
-            if lists is None:
-                empty = pa.array([], pa.list_(pa.int32()))
-                lists = pa.concat_arrays([empty, *ids]).take(pa.array(np.argsort(np.concatenate([np.zeros(0, np.int32), *numbers]))))
-                starts, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-                numbers, ids = [], []
-            texts = rows.column("words")
-            words = sum(texts.values.field(k).to_numpy().astype(np.int32) << (8 * k) for k in range(4))
-            if check and check not in checks:
-                raise RuntimeError("the texts changed between two reads; store them as a table first")
-            lengths = np.diff(starts)[words]
-            ends = np.concatenate(([0], np.cumsum(lengths)))[texts.offsets.to_numpy()]
-            whole = tokens.gather(values, starts[:-1][words], lengths)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole))], ["doc_id", "ids"])
+    for task, place, check, rows in _unpacked(batches):
+        if task != current:
+            current, numbers, ids, checks, lists = task, [], [], set(), None
+        if place >= 0:
+            numbers.append(rows.column("number").to_numpy())
+            ids.append(rows.column("ids"))
+            checks.add(check)
+            continue
+        if check and check not in checks:
+            raise RuntimeError("the texts changed between two reads; store them as a table first")
+        if lists is None:
+            order = np.argsort(np.concatenate([np.zeros(0, np.int32), *numbers]))
+            lists = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids]).take(pa.array(order))
+            starts, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            numbers, ids = [], []
+        texts = rows.column("words")
+        words = sum(texts.values.field(k).to_numpy().astype(np.int32) << (8 * k) for k in range(4))
+        lengths = np.diff(starts)[words]
+        ends = np.concatenate(([0], np.cumsum(lengths)))[texts.offsets.to_numpy()]
+        whole = tokens.gather(values, starts[:-1][words], lengths)
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole))], ["doc_id", "ids"])
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+GATHERED_AT_ONCE = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACE = np.zeros(256, bool)
@@ -95,8 +96,16 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: b
 
 def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Elements of the ranges ``starts`` to ``starts + lengths``, one range behind the other."""
-    before = np.cumsum(lengths) - lengths
-    return data[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+    ends = np.cumsum(lengths)
+    found = np.empty(int(ends[-1]) if len(ends) else 0, data.dtype)
+    low = 0
+    while low < len(ends):
+        done = int(ends[low] - lengths[low])
+        high = max(low + 1, int(np.searchsorted(ends, done + GATHERED_AT_ONCE, side="right")))
+        part, own = slice(low, high), ends[low:high] - lengths[low:high]
+        found[done : ends[high - 1]] = data[np.repeat(starts[part] - own, lengths[part]) + np.arange(done, int(ends[high - 1]))]
+        low = high
+    return found
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> list[np.ndarray]:
