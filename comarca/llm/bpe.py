@@ -14,7 +14,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -197,8 +197,8 @@ def _encoded(ranks: dict[bytes, int]) -> callable:
     return encode
 
 
-def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token ids of each text; the encoded words of a task arrive before its texts."""
+def _assembled(decode: callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token ids of each text and the bytes that they decode to; the encoded words of a task arrive before its texts."""
     current, numbers, ids, checks, lists = None, [], [], set(), None
     for task, place, check, rows in _unpacked(batches):
         if task != current:
@@ -220,13 +220,14 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(starts)[words]
         ends = np.concatenate(([0], np.cumsum(lengths)))[texts.offsets.to_numpy()]
         whole = tokens.gather(values, starts[:-1][words], lengths)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole))], ["doc_id", "ids"])
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), found, decode(found)], ["doc_id", "ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Token ids of every whole text: (doc_id, ids), one row for each row of ``docs``.
+    """Token ids of every whole text: (doc_id, ids, decoded), one row for each row of ``docs``.
 
+    ``decoded`` holds the bytes that the ids stand for, equal to the text's.
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Null and empty
     texts have an empty list. Strings that look like special tokens are ordinary text.
     ``docs`` is read twice and should be a stored table; the job fails if the two reads differ.
@@ -239,13 +240,18 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     words = words.sortWithinPartitions("place").mapInArrow(_encoded(ranks), row)
     texts = docs.mapInArrow(_numbered(None), row)  # first in the union, so that its tasks keep their numbers
     return (
-        texts.union(words).repartition("task").sortWithinPartitions("task", F.desc("place"))
-        .mapInArrow(_assembled, "doc_id long, ids array<int>")
+        texts.union(words).repartition(2 * parts, "task").sortWithinPartitions("task", F.desc("place"))
+        .mapInArrow(partial(_assembled, _decoder(ranks)), "doc_id long, ids array<int>, decoded binary")
     )
 
 
 def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     """Bytes that a list of token ids stands for; null for a null list, and unknown ids fail."""
+    return F.arrow_udf(_decoder(ranks), "binary")(ids)
+
+
+def _decoder(ranks: dict[bytes, int]) -> callable:
+    """Function from lists of ids to their bytes, looked up in the table of token bytes."""
     size = max(ranks.values(), default=-1) + 1
     table: list[bytes] = [b""] * size
     for token, rank in ranks.items():
@@ -264,4 +270,4 @@ def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
         whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends.astype(np.int64).tobytes()), text])
         return pa.compute.if_else(column.is_valid(), whole, None).cast(pa.binary())
 
-    return F.arrow_udf(decode, "binary")(ids)
+    return decode

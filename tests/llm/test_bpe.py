@@ -58,6 +58,7 @@ def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark, odd_do
     expected = [(r.doc_id, library.encode_ordinary(r.text or ""), r.text or "") for r in docs.collect()]
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert encoded.where(encoded.decoded != bpe.decoded_bytes(encoded.ids, ranks)).isEmpty()
     assert bpe.encode_texts(no_docs, ranks).isEmpty()
 
 
