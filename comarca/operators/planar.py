@@ -12,10 +12,15 @@ import numpy as np
 # Relative rounding error from which the sign of a 2 x 2 determinant of doubles is certain.
 DETERMINANT_ERROR = 4e-16
 EDGES_AT_ONCE = 512
+# Relative difference up to which two distances count as equal.
+ROUNDING = 1e-9
 
 
-def simplify(ring: np.ndarray, distance: float) -> np.ndarray:
-    """Positions of the vertices that keep the line within ``distance`` of all others (Douglas-Peucker)."""
+def simplify(ring: np.ndarray, distance: float, order: np.ndarray | None = None) -> np.ndarray:
+    """Positions of the vertices that keep the line within ``distance`` of all others (Douglas-Peucker).
+
+    Of vertices equally far away the first is kept, or the one that comes first in ``order``.
+    """
     kept = np.zeros(len(ring), bool)
     kept[[0, -1]] = True
     open_spans = [(0, len(ring) - 1)]
@@ -28,6 +33,9 @@ def simplify(ring: np.ndarray, distance: float) -> np.ndarray:
         along = np.clip(inner @ line / length, 0, 1) if length else np.zeros(len(inner))
         away = np.hypot(*(inner - along[:, None] * line).T)
         k = int(away.argmax())
+        if order is not None:
+            equal = np.flatnonzero(away >= away[k] * (1 - ROUNDING))
+            k = int(equal[order[first + 1 + equal].argmin()])
         if away[k] > distance:
             middle = first + 1 + k
             kept[middle] = True
@@ -35,6 +43,18 @@ def simplify(ring: np.ndarray, distance: float) -> np.ndarray:
     return np.flatnonzero(kept)
 
 
+def simplify_line(line: np.ndarray, distance: float) -> np.ndarray:
+    """Positions that ``simplify`` keeps, the same for a line and its reverse.
+
+    Of vertices equally far away the lowest (by x, then y) is kept.
+    """
+    ends = [tuple(line[0]), tuple(line[-1])]
+    turned = ends[0] > ends[1] or (ends[0] == ends[1] and len(line) > 2 and tuple(line[1]) > tuple(line[-2]))
+    points = line[::-1] if turned else line
+    kept = simplify(points, distance, np.lexsort((points[:, 1], points[:, 0])).argsort())
+    return len(line) - 1 - kept[::-1] if turned else kept
+
+
 def side(p: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
     """On which side of the line from p to q each r lies: 1 left, -1 right, 0 exactly on it."""
     left, right = (q[:, 0] - p[:, 0]) * (r[:, 1] - p[:, 1]), (q[:, 1] - p[:, 1]) * (r[:, 0] - p[:, 0])
