@@ -12,6 +12,7 @@ import numpy as np
 # Relative rounding error from which the sign of a 2 x 2 determinant of doubles is certain.
 DETERMINANT_ERROR = 4e-16
 EDGES_AT_ONCE = 512
+DISTANCES_AT_ONCE = 1 << 18
 # Relative difference up to which two distances count as equal.
 ROUNDING = 1e-9
 
@@ -99,3 +100,29 @@ def shapes_meet(a: np.ndarray, b: np.ndarray) -> bool:
     if (low > high).any():
         return False
     return _edges_meet(_edges(a, low, high), _edges(b, low, high)) or _inside(a[0], b) or _inside(b[0], a)
+
+
+def edge_distances(points: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """Distance of each point to the nearest edge of a ring, which is closed if it is not."""
+    start, line = ring, np.roll(ring, -1, axis=0) - ring
+    length = np.maximum((line**2).sum(axis=1), np.finfo(float).tiny)
+    nearest = np.empty(len(points))
+    step = max(1, DISTANCES_AT_ONCE // len(ring))
+    for k in range(0, len(points), step):
+        away = points[k : k + step, None] - start
+        along = np.clip((away * line).sum(axis=2) / length, 0, 1)
+        nearest[k : k + step] = np.hypot(*np.moveaxis(away - along[:, :, None] * line, 2, 0)).min(axis=1)
+    return nearest
+
+
+def shapes_near(a: np.ndarray, b: np.ndarray, distance: float) -> bool:
+    """Whether the filled rings ``a`` and ``b`` have points at most ``distance`` apart."""
+    if shapes_meet(a, b):
+        return True
+    if not distance:
+        return False
+    for one, other in ((a, b), (b, a)):  # the closest points of separate shapes include a vertex of one of them
+        close = ((one >= other.min(axis=0) - distance) & (one <= other.max(axis=0) + distance)).all(axis=1)
+        if close.any() and edge_distances(one[close], other).min() <= distance:
+            return True
+    return False

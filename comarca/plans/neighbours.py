@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators.planar import shapes_meet, simplify
+from comarca.operators.planar import shapes_near, simplify
 from comarca.plans.boundaries import exterior_rings
 from comarca.plans.income import current_income_plan
 from comarca.plans.profile import INCOME_COLUMNS, income_mixes
@@ -44,19 +44,24 @@ def simplified_outlines(spark: SparkSession, source_dir: str, distance: float =
                        F.get(vertex, 0).alias("x"), F.get(vertex, 1).alias("y"))
 
 
-def neighbour_pairs(rings: DataFrame) -> DataFrame:
-    """Pairs of codes whose filled outlines have a point in common; ``rings`` has code and ring.
+def filled_outlines(rings: DataFrame) -> DataFrame:
+    """Distinct outlines of each code as lists of x and y, without vertices that lack one of them."""
+    whole = F.filter("ring", lambda v: F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull())
+    return rings.where("code IS NOT NULL").select("code", whole.alias("ring")).where(F.size("ring") > 0).select(
+        "code", _ordinates(F.col("ring"), 0).alias("xs"), _ordinates(F.col("ring"), 1).alias("ys")).distinct()
+
+
+def neighbour_pairs(rings: DataFrame, distance: float = 0.0) -> DataFrame:
+    """Pairs of codes whose filled outlines have a point in common, or two at most ``distance`` apart; ``rings`` has code and ring.
 
     Outlines are sorted into square cells twice as wide as the average outline.
     Two of them are compared only in the cell that holds the lower left corner of
     the overlap of their boxes, so once, and only boxes travel until then.
     """
-    whole = F.filter("ring", lambda v: F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull())
-    shapes = rings.where("code IS NOT NULL").select("code", whole.alias("ring")).where(F.size("ring") > 0).select(
-        "code", _ordinates(F.col("ring"), 0).alias("xs"), _ordinates(F.col("ring"), 1).alias("ys")).distinct()
-    shapes = shapes.withColumn("shape_id", F.xxhash64("code", "xs", "ys"))
-    boxes = shapes.select("shape_id", "code", F.array_min("xs").alias("x0"), F.array_max("xs").alias("x1"),
-                          F.array_min("ys").alias("y0"), F.array_max("ys").alias("y1"))
+    shapes = filled_outlines(rings).withColumn("shape_id", F.xxhash64("code", "xs", "ys"))
+    margin = F.lit(distance / 2 * (1 + 1e-9))
+    boxes = shapes.select("shape_id", "code", (F.array_min("xs") - margin).alias("x0"), (F.array_max("xs") + margin).alias("x1"),
+                          (F.array_min("ys") - margin).alias("y0"), (F.array_max("ys") + margin).alias("y1"))
     width = boxes.agg(F.greatest(F.avg(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))) * 2,
                                  F.lit(1e-6))).scalar()
 
@@ -75,7 +80,7 @@ def neighbour_pairs(rings: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def meet(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
-        return pd.Series([shapes_meet(_ring(*p[:2]), _ring(*p[2:])) for p in zip(ax, ay, bx, by, strict=True)], dtype=bool)
+        return pd.Series([shapes_near(_ring(*p[:2]), _ring(*p[2:]), distance) for p in zip(ax, ay, bx, by, strict=True)], dtype=bool)
 
     def named(end: str) -> DataFrame:
         return shapes.select(*(F.col(c).alias(f"{n}_{end}") for c, n in
