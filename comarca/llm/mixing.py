@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.columns import symbol_count, word_count
-from comarca.llm.graph import saved
+from comarca.operators.graph import saved
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm import tokens
-from comarca.llm.graph import saved
+from comarca.operators.graph import saved
 
 LENGTH_CLASSES = 8
 #: Vectors that one task holds at a time, and fewer while there would be less than ``TASKS`` groups.

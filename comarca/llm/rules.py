@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.columns import WHITE_SPACE, symbol_count, word_list
-from comarca.llm.graph import saved
+from comarca.operators.graph import saved
 
 BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000

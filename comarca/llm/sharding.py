@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.columns import word_count
-from comarca.llm.graph import saved
+from comarca.operators.graph import saved
 
 PARCELS = 4096
 #: A group above this part of a shard, in bytes, words or rows, is dealt out in pieces.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca.llm.dedup import near_duplicates, without_near_duplicates
-from comarca.llm.graph import components
+from comarca.operators.graph import components
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
