@@ -126,3 +126,39 @@ def shapes_near(a: np.ndarray, b: np.ndarray, distance: float) -> bool:
         if close.any() and edge_distances(one[close], other).min() <= distance:
             return True
     return False
+
+
+def points_inside(points: np.ndarray, rings: list[np.ndarray]) -> np.ndarray:
+    """Whether each point is inside the first ring and in none of the others."""
+    inside = np.zeros((len(rings), len(points)), bool)
+    for k, ring in enumerate(rings):
+        after = np.roll(ring, -1, axis=0)
+        rise = np.where(after[:, 1] == ring[:, 1], 1, after[:, 1] - ring[:, 1])
+        step = max(1, DISTANCES_AT_ONCE // len(ring))
+        for low in range(0, len(points), step):
+            x, y = points[low : low + step, :1], points[low : low + step, 1:]
+            level = (ring[:, 1] > y) != (after[:, 1] > y)
+            left = x < ring[:, 0] + (y - ring[:, 1]) / rise * (after[:, 0] - ring[:, 0])
+            inside[k, low : low + step] = (level & left).sum(axis=1) % 2
+    return inside[0] & ~inside[1:].any(axis=0)
+
+
+def roomiest_point(rings: list[np.ndarray], precision: float) -> tuple[float, float, float] | None:
+    """Point inside a polygon that is furthest from all its edges, up to ``precision``: (x, y, distance); None without one.
+
+    Squares that could hold a better point than the best one so far are split into four, until none is left.
+    """
+    low, high = rings[0].min(axis=0), rings[0].max(axis=0)
+    half = float((high - low).max()) / 2
+    middles, best = ((low + high) / 2)[None], None
+    while len(middles):
+        room = np.min([edge_distances(middles, ring) for ring in rings], axis=0)
+        signed = np.where(points_inside(middles, rings), room, -room)
+        k = int(signed.argmax())
+        if signed[k] > (best[2] if best else 0):
+            best = (*middles[k].tolist(), float(signed[k]))
+        open_squares = signed + half * 2**0.5 > (best[2] if best else 0) + precision
+        half /= 2
+        corners = np.array([(-half, -half), (-half, half), (half, -half), (half, half)])
+        middles = (middles[open_squares][:, None] + corners).reshape(-1, 2)
+    return best

@@ -24,7 +24,7 @@ from comarca.operators.layout import stack_bars
 from comarca.operators.ordering import rank_labels
 from comarca.operators.relational import filter_prefix_if_present
 from comarca.plans.boundaries import PARTS_CTE, parsed_features, parts_of
-from comarca.sources import schemas, tables
+from comarca.sources import delimited, schemas, tables
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
@@ -397,6 +397,11 @@ def ingest_education_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_report(typed_education(raw), job_dir(spark, source_dir, "education_counts"))
 
 
+def load_education_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered education files as a typed table, repeats included."""
+    return typed_education(delimited.load_education_csv(spark, path))
+
+
 EDUCATION_SUBTOTAL_CHECK_SQL = EDUCATION_PARSED_CTE.replace(
     "FROM education_counts)", "FROM (SELECT DISTINCT * FROM education_counts))", 1) + """,
 d AS (SELECT * FROM parsed WHERE value IS NOT NULL AND ts IS NOT NULL),

@@ -35,6 +35,16 @@ CODE_LIST_HEADERS = {
     "DC": "check_digit",
     "NOMBRE": "name",
 }
+EDUCATION_HEADERS = {
+    "Municipios de 500 habitantes o más": "municipality",
+    "Sexo": "sex",
+    "Nacionalidad": "nationality",
+    "Nivel de estudios en curso": "level",
+    "Periodo": "period",
+    "Total": "value",
+    "distrito": "district",
+    "codigo_provincia": "province_code",
+}
 
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -42,25 +52,29 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 _WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def rows_by_header(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame:
+def rows_by_header(spark: SparkSession, path: str, sep: str, encoding: str, names: Iterable[str] = (),
+                   optional: Iterable[str] = ()) -> DataFrame:
     """Fields of delimited files as text, bound to each file's own header.
 
     Files may order their columns differently; the first file names the columns
-    that all must have. A file without such a header fails the job.
+    that all must have. A file without such a header fails the job. With ``names``,
+    these columns are read instead, and files may lack the ``optional`` ones, which are null there.
     """
+    # Rows of files without optional columns are shorter than the others.
     reader = (spark.read.option("sep", sep).option("quote", '"').option("escape", '"')
-              .option("encoding", encoding).option("mode", "FAILFAST").option("multiLine", True))
-    names = reader.option("header", True).csv(path).columns
+              .option("encoding", encoding).option("mode", "PERMISSIVE" if optional else "FAILFAST").option("multiLine", True))
+    names = list(names) or reader.option("header", True).csv(path).columns
+    needed = [n for n in names if n not in set(optional)]
     plain = T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(len(names))])
     rows = reader.option("header", False).schema(plain).csv(path).select(
         F.array(*plain.names).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
-    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), "_fields")) == 0
+    is_header = F.size(F.array_except(F.array(*map(F.lit, needed)), "_fields")) == 0
     headers = rows.where(is_header).select("_file", F.col("_fields").alias("_header")).distinct()
     bound = rows.where(~is_header).join(headers, "_file", "left").withColumn(
         "_header", F.coalesce("_header", F.raise_error(F.concat(
             F.lit("no header with the expected columns in "), "_file")).cast("array<string>")))
     return bound.select(*[
-        F.get("_fields", F.array_position("_header", F.lit(name)).cast("int") - 1).alias(name)
+        F.get("_fields", F.nullif(F.array_position("_header", F.lit(name)).cast("int"), F.lit(0)) - 1).alias(name)
         for name in names])
 
 
@@ -144,3 +158,12 @@ def load_municipality_csv(spark: SparkSession, path: str) -> DataFrame:
         return F.when(F.col(column).rlike(r"^[0-9]{1,9}\z"), F.col(column).try_cast("bigint"))
 
     return codes.withColumn("code", number("province_code") * 1000 + number("municipality_code"))
+
+
+def load_education_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered education files as rows of ``education_counts``, with all text as written.
+
+    Files may lack the province number, which is null there.
+    """
+    rows = rows_by_header(spark, path, ",", "UTF-8", EDUCATION_HEADERS, ["codigo_provincia"]).withColumnsRenamed(EDUCATION_HEADERS)
+    return rows.withColumn("value", strict_int("value", T.StringType(), "bigint")).select(*schemas.EDUCATION_COUNTS.names)
