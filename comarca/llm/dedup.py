@@ -214,12 +214,12 @@ def _starred(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar pairs of different groups in each place: members at home there against all that can be outside the main group."""
+    """Members of each place that look similar to one of another group there; members at home are compared with those outside the main group."""
     for rows, starts in _whole_groups(batches, "place"):
-        ids, roots = rows.column("id").to_numpy(), rows.column("root").to_numpy()
+        roots = rows.column("root").to_numpy()
         home, outside = (rows.column(c).to_numpy() for c in ("home", "outside"))
         bits = _bits(rows.column("bits")).view(np.uint64)
-        found, count = [], 0
+        alike = np.zeros(len(rows), bool)
         for low, high in zip(starts[:-1], starts[1:], strict=True):
             here, others = low + np.flatnonzero(home[low:high]), low + np.flatnonzero(outside[low:high])
             step = max(1, (1 << 20) // max(len(here), 1))
@@ -227,27 +227,75 @@ def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = others[k : k + step]
                 differ = sum(np.bitwise_count(bits[part, None, w] ^ bits[None, here, w]).astype(np.int16) for w in range(bits.shape[1]))
                 x, y = np.nonzero((1 - 2 * differ / BINS >= WORTH_CHECKING) & (roots[part, None] != roots[None, here]))
-                found.append(np.sort(np.stack([ids[part[x]], ids[here[y]]], axis=1), axis=1))
-                count += len(x)
-                if count > 1 << 20:
-                    yield _pair_rows(found)
-                    found, count = [], 0
-        if count:
-            yield _pair_rows(found)
+                alike[part[x]] = alike[here[y]] = True
+        for own, flags in ((True, home), (False, outside)):
+            found = rows.select(["place", "id", "root"]).filter(pa.array(alike & flags))
+            yield from found.append_column("home", pa.array(np.full(len(found), own))).to_batches()
 
 
-def _pair_rows(found: list[np.ndarray]) -> pa.RecordBatch:
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+class SetIndex:
+    """Shingle sets that others are compared with, all at once."""
 
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        self.known, self.places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-def pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Similar members of one bucket that are in different groups: (a, b), a < b.
+    def common(self, other: np.ndarray) -> np.ndarray:
+        """Number of shingles that each set has in common with another one; no set is empty."""
+        at = np.minimum(np.searchsorted(self.known, other), len(self.known) - 1)
+        shared = np.zeros(len(self.known), np.int32)
+        shared[at[self.known[at] == other]] = 1
+        return np.add.reduceat(shared[self.places], self.starts)
+
+
+def _joined_across(least: int) -> callable:
+    """Links between groups, confirmed on the full sets of each place's members.
+
+    Members at home arrive first and stay in memory; the others pass by, each compared with all sets at home in
+    one count. Links are left out where links of the same place have joined their groups already.
+    """
+
+    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, names, roots, sets, index, joined = None, [], [], [], None, {}
+
+        def top(root: int) -> int:
+            while joined.setdefault(root, root) != root:
+                joined[root] = root = joined[joined[root]]
+            return root
+
+        for batch in batches:
+            pairs = []
+            for low, high, *text in tokens.blocks(batch.column("text")):
+                fields = (batch.column(c).slice(low, high - low).to_pylist() for c in ("place", "id", "root", "home"))
+                for at, name, root, home, own in zip(*fields, tokens.shingle_sets(*text, SHINGLE_WORDS), strict=True):
+                    if at != place:
+                        place, names, roots, sets, index, joined = at, [], [], [], None, {}
+                    if home:
+                        names.append(name)
+                        roots.append(root)
+                        sets.append(own)
+                        continue
+                    if index is None:
+                        index, groups = SetIndex(sets), np.array(roots)
+                    common = index.common(own)
+                    fits = np.flatnonzero((100 * common >= least * (index.sizes + len(own) - common)) & (groups != root))
+                    for other, k in zip(*np.unique(groups[fits], return_index=True), strict=True):
+                        if top(int(other)) != top(root):
+                            joined[top(int(other))] = top(root)
+                            pairs.append((name, names[fits[k]]))
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return confirm
+
+
+def alike_across(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of one bucket that look similar to one of another group, by the place where they meet: (place, id, root, home).
 
     ``members`` has id, bucket and bits, ``roots`` the group of every document that has
     links. Buckets within one group need no search. In the others every member is at home in one
     place of about ``BLOCK_MEMBERS``, and those outside the bucket's largest group visit all
-    places, so the work grows with the number of pairs across groups.
+    places. No pairs leave a place, so the rows grow with the members and not with their square.
     """
     placed = members.join(roots, members.id == roots.node, "left").select(
         "id", "bucket", "bits", F.coalesce("root", "id").alias("root")
@@ -268,7 +316,7 @@ def pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
         .withColumn("at", F.explode(F.when(F.col("outside"), F.expr("sequence(0, places - 1)")).otherwise(F.array("own"))))
         .select(F.xxhash64("bucket", "at").alias("place"), "id", "root", "bits", "outside", (F.col("at") == F.col("own")).alias("home"))
     )
-    return met.repartition("place").sortWithinPartitions("place").mapInArrow(_across, "a long, b long").distinct()
+    return met.repartition("place").sortWithinPartitions("place").mapInArrow(_across, "place long, id long, root long, home boolean")
 
 
 def _confirmed(least: int) -> callable:
@@ -324,9 +372,13 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     links = found.where("bits IS NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     chosen = filled.groupBy("set_id").agg(F.min("row_id").alias("row_id"))
 
+    def texts_of(sets: DataFrame) -> DataFrame:
+        """One text for each set_id; repeated rows count once."""
+        texts = rows.join(chosen.join(sets.distinct(), "set_id", "left_semi"), "row_id").select("set_id", "text")
+        return texts.dropDuplicates(["set_id"])
+
     def confirmed(links: DataFrame) -> DataFrame:
-        ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        texts = rows.join(chosen.join(ends, "set_id", "left_semi"), "row_id").select("set_id", "text")
+        texts = texts_of(links.select(F.explode(F.array("a", "b")).alias("set_id")))
         pairs = (
             links.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -336,9 +388,13 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
 
     roots = components(confirmed(links))
     members = found.where("bits IS NOT NULL").select(F.col("a").alias("id"), F.col("b").alias("bucket"), "bits")
-    missed = saved(pairs_across(members, roots).join(links, ["a", "b"], "left_anti"))
-    if not missed.isEmpty():
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(missed)))
+    alike = saved(alike_across(members, roots))
+    if not alike.isEmpty():
+        texts = texts_of(alike.select(F.col("id").alias("set_id")))
+        met = alike.join(texts, alike.id == texts.set_id).select("place", "id", "root", "home", "text")
+        met = met.repartition("place").sortWithinPartitions("place", F.desc("home"))
+        missed = met.mapInArrow(_joined_across(least_percent), "a long, b long")
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
     lead = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("lead")
     sets = filled.groupBy("set_id").agg(lead)
     sets = sets.join(roots, sets.set_id == roots.node, "left").select(

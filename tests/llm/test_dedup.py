@@ -65,6 +65,16 @@ def test_link_to_a_text_that_is_nearly_its_leader(spark):
     assert found == brute_force(texts) == {k: k - k % 3 for k in texts}
 
 
+def test_repeated_rows_of_similar_texts(spark):
+    """Thousands of equal rows count as one text when pairs are compared."""
+    base = [f"w{k}" for k in range(100)]
+    texts = [" ".join(base), " ".join([*base[:-1], "end"]), " ".join([*base[:50], "x", *base[51:]])]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts) for _ in range(2000)], "doc_id long, text string")
+    found = near_duplicates(docs).groupBy("doc_id", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(0, 0, True, 2000), (1, 0, False, 2000), (2, 0, False, 2000)}
+    assert without_near_duplicates(docs).count() == 1
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(odd_docs).collect()}
     assert {(2, 1, False), (3, 1, False), (8, 7, False), (4, 4, True), (5, 5, True), (6, 6, True)} <= found
