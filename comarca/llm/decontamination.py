@@ -28,11 +28,13 @@ HALF_WORDS = 32
 DIMENSIONS, SPARE = 160, 16
 #: Weight of the benchmark's own passages among all others, so that the latent space tells items apart.
 ITEM_SHARE = 100.0
-#: A passage with fewer weighted terms can't hold half of an item.
+#: A passage with fewer weighted terms can't hold half of an item, unless the item is short: it has fewer different words.
 LEAST_TERMS = 4
 #: Words in more than this share of passages say little, but every item keeps its rarest ones.
 FREQUENT_SHARE, RAREST_KEPT = 0.001, 12
 LEAST_COSINE = 0.2
+#: A passage that holds a short item need only have this share of the cosine that the item alone gives it.
+SHORT_SHARE = 0.7
 #: Share of an item's words, in order, that is a leak by itself, and with half of its answer's words.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.6
 ANSWER_WORDS = 8
@@ -49,10 +51,14 @@ class Items(NamedTuple):
 
 
 class LatentSpace(NamedTuple):
-    """Latent coordinates of every weighted term with its squared weight last, and of every item with length 1."""
+    """Latent coordinates of every weighted term with its squared weight last, and of every item with length 1.
+
+    ``short`` has the length of each short item before that, and infinity for all others.
+    """
 
     terms: np.ndarray
     items: np.ndarray
+    short: np.ndarray
 
 
 class Hits(NamedTuple):
@@ -188,8 +194,10 @@ def latent_space(docs: DataFrame, items: Items) -> LatentSpace:
     rarity = term_rarity(docs, items)
     terms = (singular_terms(docs, items, rarity) * rarity[:, None]).astype(np.float32)
     places = np.array([terms[np.searchsorted(items.terms, words)].sum(axis=0) for words in items.words], np.float32)
-    places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-    return LatentSpace(np.column_stack((terms, rarity**2)).astype(np.float32), places)
+    lengths = np.linalg.norm(places, axis=1)
+    places /= np.maximum(lengths, 1e-9)[:, None]
+    short = np.array([len(np.unique(words)) < LEAST_TERMS for words in items.words])
+    return LatentSpace(np.column_stack((terms, rarity**2)).astype(np.float32), places, np.where(short, lengths, np.inf))
 
 
 def common_words(left: np.ndarray, right: np.ndarray) -> int:
@@ -219,12 +227,17 @@ def _leaks(found: tokens.Words, items: Items, space: LatentSpace) -> list[list[d
     passages, filled = sums.copy(), sizes.copy()
     passages[follows] += sums[follows + 1]
     filled[follows] += sizes[follows + 1]
-    passages, halves = passages[filled >= LEAST_TERMS], halves[filled >= LEAST_TERMS]
+    least = min([LEAST_TERMS, *(len(np.unique(items.words[i])) for i in np.flatnonzero(np.isfinite(space.short)))])
+    passages, halves = passages[filled >= least], halves[filled >= least]
     bases = np.concatenate(([0], np.cumsum(-(-np.diff(found.first) // HALF_WORDS) + 1)))
-    passages = passages[:, :-1] / np.sqrt(passages[:, -1:])
+    lengths = np.sqrt(passages[:, -1:])
+    passages = passages[:, :-1] / lengths
     for low in range(0, len(passages), 4096):
         close = passages[low : low + 4096] @ space.items.T
-        for p, i in np.argwhere(close >= LEAST_COSINE).tolist():
+        limit = LEAST_COSINE
+        if least < LEAST_TERMS:
+            limit = np.minimum(limit, SHORT_SHARE * space.short / lengths[low : low + 4096])
+        for p, i in np.argwhere(close >= limit).tolist():
             half = int(halves[low + p])
             text = int(np.searchsorted(bases, half, side="right")) - 1
             item, answer = items.words[i], items.answers[i]

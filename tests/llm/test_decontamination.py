@@ -59,3 +59,19 @@ def test_large_benchmark(spark):
     found = table.select("doc_id", F.explode(benchmark_leaks(table, benchmark)).alias("leak")).collect()
     assert {(r.doc_id, r.leak.item_id) for r in found} == {(k, k // 2) for k in range(1998)}
     assert np.mean([r.leak.cosine for r in found if r.doc_id % 2 == 0]) > 0.6
+
+
+def test_short_items(spark):
+    """Items of one to nine words among long ones, each copied into the middle of a document that also holds words of others."""
+    items = [(k, sentence(90_000 + k, count=1 + k % 9).rstrip(".")) for k in range(45)] + [(100 + k, sentence(80_000 + k)) for k in range(30)]
+    filler = " ".join(text for k, text in items if k >= 100).replace(".", "").split()
+    docs = []
+    for k, text in items[:45]:
+        others = filler[k * 7 : k * 7 + 20]
+        docs.append((k, f"{sentence(k)} {' '.join(others[:10])} {text} {' '.join(others[10:])} {sentence(k + 2000)}"))
+    table = spark.createDataFrame([*docs, *((500 + k, sentence(k + 7000)) for k in range(300))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = table.select("doc_id", F.explode(benchmark_leaks(table, benchmark)).alias("leak")).where("leak.common = 1").collect()
+    words = dict(items)
+    wanted = {(d, k) for d, text in docs for k in range(45) if f" {words[k]} " in f" {text} "}
+    assert {(r.doc_id, r.leak.item_id) for r in found} >= wanted >= {(k, k) for k in range(45)}
