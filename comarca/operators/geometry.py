@@ -9,10 +9,13 @@ different depths (and a MultiLineString nests like a Polygon).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COLLECTION = "geometries: array<struct<type:string, coordinates:string>>"
+_FIELDS = "type: string, coordinates: string, geometries: array<struct<type: string, coordinates: string>>"
+_STRICT = {"allowSingleQuotes": "false"}
 _RINGS = "array<array<array<double>>>"
 _PARTS = "array<array<array<array<double>>>>"
 
@@ -26,75 +29,58 @@ def _xy(parts: Column) -> Column:
     )
 
 
-def _read(text: Column | str, fields: str) -> Column:
-    """Members ``fields`` of a geometry text; null unless the whole text is one valid JSON object.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _stands_alone(text: Column, item: str) -> Column:
+    """The text as a list of one item; null unless the whole text is one valid JSON value.
 
-    The text is parsed inside an object whose last member must be reached, so
-    cut-off text and text with something behind it don't pass.
+    It is parsed inside a list that must hold nothing else, and inside an object whose last member must be
+    reached, so that neither cut-off text nor text with something behind it passes.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    whole = F.from_json(F.concat(F.lit('{"g":'), t, F.lit(',"end":1}')), f"g struct<{fields}>, end int",
-                        {"allowSingleQuotes": "false"})
-    return F.when(whole.getField("end") == 1, whole.getField("g"))
+    inside = F.from_json(F.concat(F.lit('{"g":'), text, F.lit(',"end":1}')), "end int", _STRICT).getField("end") == 1
+    return _bound(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{item}>", _STRICT),
+                  lambda listed: F.when((F.size(listed) == 1) & inside, listed))
 
 
-def geometry_type(text: Column | str) -> Column:
-    """GeoJSON ``type`` of a geometry text; null for null or malformed text."""
-    return _read(text, "type: string").getField("type")
+def read_geometry(text: Column | str) -> Column:
+    """A geometry text as (type, coordinates, geometries), coordinates still as text; null unless it is one valid JSON object."""
+    return F.get(_stands_alone(F.col(text) if isinstance(text, str) else text, f"struct<{_FIELDS}>"), 0)
 
 
 def is_valid_json(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON value."""
-    t = F.col(text) if isinstance(text, str) else text
-    whole = F.from_json(F.concat(F.lit('{"g":'), t, F.lit(',"end":1}')), "end int", {"allowSingleQuotes": "false"})
-    return F.coalesce(whole.getField("end") == 1, F.lit(False))
+    return _stands_alone(F.col(text) if isinstance(text, str) else text, "string").isNotNull()
 
 
-def raw_polygon_parts(text: Column | str) -> Column:
-    """Polygon parts of a geometry text with every ordinate kept.
+def parts_with_ordinates(geometry: Column) -> Column:
+    """Polygon parts of a geometry from ``read_geometry`` with every ordinate kept.
 
     A Polygon is one part, a MultiPolygon its polygons in order, a
-    GeometryCollection its Polygon members in order. Every other type, null
-    and malformed text give an empty list. Rings are kept as written,
-    closed or not.
-
-    The type is read first; then the text is parsed once more with the
-    typed schema of that type only (CASE evaluates one branch per row).
+    GeometryCollection its Polygon members in order. Every other type and null
+    give an empty list. Rings are kept as written, closed or not.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    kind = geometry_type(t)
-    one = _read(t, f"coordinates: {_RINGS}").getField("coordinates")
-    many = _read(t, f"coordinates: {_PARTS}").getField("coordinates")
-    members = F.transform(
-        F.filter(_read(t, _COLLECTION).getField("geometries"),
-                 lambda g: g.getField("type") == "Polygon"),
-        lambda g: F.from_json(g.getField("coordinates"), _RINGS),
-    )
-    empty = F.array().cast(_PARTS)
-    parts = (
-        F.when(kind == "Polygon", F.when(one.isNotNull(), F.array(one)))
-        .when(kind == "MultiPolygon", many)
-        .when(kind == "GeometryCollection", F.filter(members, lambda p: p.isNotNull()))
-    )
-    return F.coalesce(parts, empty)
 
+    def parts(g: Column) -> Column:
+        kind, coordinates = g["type"], g["coordinates"]
+        members = F.transform(F.filter(g["geometries"], lambda m: m["type"] == "Polygon"), lambda m: F.from_json(m["coordinates"], _RINGS))
+        return (F.when(kind == "Polygon", F.array_compact(F.array(F.from_json(coordinates, _RINGS))))
+                .when(kind == "MultiPolygon", F.from_json(coordinates, _PARTS))
+                .when(kind == "GeometryCollection", F.filter(members, lambda p: p.isNotNull())))
 
-def polygon_parts(text: Column | str) -> Column:
-    """Polygon parts of a geometry text as ``array<array<array<array<double>>>>``.
-
-    As ``raw_polygon_parts``, with every vertex cut to its first two
-    ordinates ``[x, y]``.
-    """
-    return _xy(raw_polygon_parts(text))
+    return F.coalesce(_bound(geometry, parts), F.array().cast(_PARTS))
 
 
 def parse_features(features: DataFrame, geometry: str = "geometry") -> DataFrame:
-    """Replace the geometry text with ``geom_type`` and ``polygons``."""
-    return (
-        features.withColumn("geom_type", geometry_type(geometry))
-        .withColumn("polygons", polygon_parts(geometry))
-        .drop(geometry)
-    )
+    """Replace the geometry text with ``geom_type`` and ``polygons``, whose vertices are cut to ``[x, y]``.
+
+    Each text is parsed once, and its coordinates once more by their type.
+    """
+    read = features.withColumn(geometry, read_geometry(geometry))
+    return read.select(*(c for c in features.columns if c != geometry), F.col(geometry)["type"].alias("geom_type"),
+                       _xy(parts_with_ordinates(F.col(geometry))).alias("polygons"))
 
 
 def explode_parts(parsed: DataFrame, polygons: str = "polygons") -> DataFrame:

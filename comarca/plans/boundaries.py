@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.operators.geometry import (
-    explode_parts, exterior_ring, geometry_type, is_valid_json, parse_features, raw_polygon_parts,
-    ring_vertices,
+    explode_parts, exterior_ring, is_valid_json, parse_features, parts_with_ordinates, read_geometry, ring_vertices,
 )
 from comarca.operators.ordering import number_rows
 from comarca.sources import tables
@@ -173,19 +172,20 @@ FROM v GROUP BY feature_id, code, name
 
 def _exterior_coords(polygons: Column, i: int) -> Column:
     """Ordinate ``i`` of every exterior vertex of every part, as one flat list."""
-    return F.flatten(F.transform(polygons, lambda p: F.transform(F.get(p, 0), lambda v: F.get(v, i))))
+    rings = F.filter(F.transform(polygons, lambda p: F.get(p, 0)), lambda r: r.isNotNull())
+    return F.flatten(F.transform(rings, lambda r: F.transform(r, lambda v: F.get(v, i))))
 
 
 def boundary_extents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounding box of each feature's exterior rings, computed inside the row (no shuffle)."""
-    f = parsed_features(spark, source_dir).where(F.size("polygons") > 0)
-    xs = _exterior_coords(F.col("polygons"), 0)
-    ys = _exterior_coords(F.col("polygons"), 1)
-    return f.select(
-        "feature_id", "code", "name", F.size("polygons").cast("int").alias("n_parts"),
-        F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
-        F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"),
-    )
+    xs, ys = _exterior_coords(F.col("polygons"), 0), _exterior_coords(F.col("polygons"), 1)
+    extent = F.struct(
+        F.size("polygons").cast("int").alias("n_parts"), F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
+        F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
+    # a filter on the parts themselves would parse every geometry twice
+    rows = parsed_features(spark, source_dir).select(
+        "feature_id", "code", "name", F.explode_outer(F.array(extent)).alias("extent"))
+    return rows.where("extent.n_parts > 0").select("feature_id", "code", "name", "extent.*")
 
 
 QUARANTINE_BOUNDARIES_SQL = """
@@ -223,13 +223,14 @@ UNION ALL SELECT feature_id, code, 'null_code' FROM r WHERE code IS NULL
 
 def boundary_rule_breaks(features: DataFrame) -> DataFrame:
     """One row per feature and reason its geometry cannot be drawn as intended."""
-    g = F.col("geometry")
-    valid = is_valid_json(g)
-    kind = geometry_type(g)
-    rings = F.flatten(raw_polygon_parts(g))
+    read = features.select("feature_id", "code", F.col("geometry").isNull().alias("missing"), is_valid_json("geometry").alias("valid"),
+                           read_geometry("geometry").alias("read"))
+    read = read.select("feature_id", "code", "missing", "valid", F.col("read.type").alias("kind"),
+                       F.flatten(parts_with_ordinates(F.col("read"))).alias("rings"))
+    missing, valid, kind, rings = (F.col(c) for c in ("missing", "valid", "kind", "rings"))
     rules = [
-        ("null_geometry", g.isNull()),
-        ("bad_json", g.isNotNull() & ~valid),
+        ("null_geometry", missing),
+        ("bad_json", ~missing & ~valid),
         ("not_polygonal", valid & (
             kind.isNull() | ~kind.isin("Polygon", "MultiPolygon", "GeometryCollection")
             | ((kind == "GeometryCollection") & (F.size(rings) == 0)))),
@@ -242,7 +243,7 @@ def boundary_rule_breaks(features: DataFrame) -> DataFrame:
     reasons = F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]),
         lambda r: r.isNotNull())
-    return features.select("feature_id", "code", F.explode(reasons).alias("reason"))
+    return read.select("feature_id", "code", F.explode(reasons).alias("reason"))
 
 
 def quarantine_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:

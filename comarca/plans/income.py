@@ -56,14 +56,14 @@ def with_stem(df: DataFrame) -> DataFrame:
 def territory_rows(current: DataFrame, territory: str | None) -> DataFrame:
     """Current rows labelled ``territory`` exactly, with a non-null value.
 
-    Without a label, the rows of the region labels: the labels carried by
-    region codes (``ES`` followed by digits), found with a semi join.
+    Without a label, the rows of the region: the lowest label carried by a
+    region code (``ES`` followed by digits), found with a semi join.
     """
     rows = current.where(F.col("value").isNotNull())
     if territory is not None:
         return rows.where(F.col("territory") == F.lit(territory))
-    labels = current.where(is_region("territory_code")).select("territory").distinct()
-    return rows.join(labels, "territory", "left_semi")
+    label = current.where(is_region("territory_code")).agg(F.min("territory").alias("territory"))
+    return rows.join(label, "territory", "left_semi")
 
 
 def _report(df: DataFrame, spark: SparkSession, source_dir: str, name: str,
@@ -157,7 +157,7 @@ _REGION_ROWS = """
 trend AS (
   SELECT territory_code, year, measure, value, territory FROM cur
   WHERE value IS NOT NULL
-    AND territory IN (SELECT territory FROM cur
+    AND territory IN (SELECT min(territory) FROM cur
                       WHERE regexp_full_match(territory_code, 'ES[0-9]+')))
 """
 

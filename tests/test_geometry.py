@@ -63,12 +63,39 @@ def test_quarantine_reasons(spark):
 
 def test_only_whole_valid_json_is_drawn(spark):
     """Made-up texts: single quotes, something behind the object, cut off, and a polygon without rings."""
-    from comarca.operators.geometry import is_valid_json, polygon_parts
+    from comarca.operators.geometry import is_valid_json, parts_with_ordinates, read_geometry
 
     ring = "[[[1,2],[3,4],[5,6],[1,2]]]"
     good = f'{{"type":"Polygon","coordinates":{ring}}}'
     texts = [good, good.replace('"', "'"), good + " x", good[:-2], '{"type":"Polygon","coordinates":[]}']
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, g string")
-    rows = df.select("k", is_valid_json("g").alias("ok"), polygon_parts("g").alias("parts")).orderBy("k").collect()
+    rows = df.select("k", is_valid_json("g").alias("ok"), parts_with_ordinates(read_geometry("g")).alias("parts")).orderBy("k").collect()
     assert [r.ok for r in rows] == [True, False, False, False, True]
     assert [len(r.parts) for r in rows] == [1, 0, 0, 0, 1]
+
+
+def test_text_behind_a_polygon_makes_it_invalid(spark):
+    from comarca.operators.geometry import is_valid_json
+
+    polygon = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}'
+    texts = [polygon, f" {polygon}\n", f'{polygon},"x":1', f"{polygon},{polygon}", f"{polygon}],[{polygon}", f"{polygon}}}", polygon[:-1], polygon[:-3], "5", "", None]
+    rows = spark.createDataFrame([(k, 1, "a", t) for k, t in enumerate(texts)], "feature_id long, code long, name string, geometry string")
+    assert [r[0] for r in rows.orderBy("feature_id").select(F.coalesce(is_valid_json("geometry"), F.lit(False))).collect()] == [True, True, *[False] * 6, True, False, False]
+    assert [r.feature_id for r in explode_parts(parse_features(rows)).collect()] == [0, 1]
+
+
+def test_each_geometry_is_parsed_once(spark, data_dir):
+    """Parsers in the plan: two to see that the text is one whole value, and one for the coordinates of each kind of geometry."""
+    from comarca.plans import boundaries
+
+    for job in (boundaries.boundary_parts, boundaries.boundary_extents, boundaries.boundary_vertices):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 5
+
+
+def test_extent_of_a_feature_with_an_empty_part(spark, fresh_dir):
+    from comarca.plans import boundaries
+
+    text = '{"type":"MultiPolygon","coordinates":[[],[[[0,0],[2,0],[2,1],[0,0]]]]}'
+    spark.createDataFrame([(1, 1, "a", text)], "feature_id long, code long, name string, geometry string").write.parquet(f"{fresh_dir}/boundaries.parquet")
+    assert [tuple(r) for r in boundaries.boundary_extents(spark, fresh_dir).collect()] == [(1, 1, "a", 2, 0.0, 2.0, 0.0, 1.0)]
