@@ -12,6 +12,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,17 +21,31 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCHS, RATE = 6, 0.15
+EPOCHS, RATE = 10, 0.15
+#: Pages that must have a feature for it to get a weight.
+LEAST_PAGES = 4
+#: Pages are expected to say something: where no text is likely content, the likeliest ones count, up to ``CLOSE`` apart,
+#: unless they are less likely than this.
+LEAST_ODDS, CLOSE = -3.0, 1.0
 #: Elements whose whole inside is no text of the page.
 UNSEEN = "noscript|template|svg|select|iframe|object|canvas|button"
 #: Those that hold plain text only, and so run to the end of the page if they are not closed.
 PLAIN = "script|style|title|textarea"
-ATTRIBUTES = r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<plain>{PLAIN}){ATTRIBUTES}.*?(?:</(?P=plain)\s*>|\Z)|<(?P<unseen>{UNSEEN}){ATTRIBUTES}"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+
+
+def _patterns(double: bool, single: bool) -> tuple[re.Pattern, dict[str, re.Pattern]]:
+    """Patterns of all tags and of each unseen element's tags; a quote opens a value only behind ``=`` and where it can be closed."""
+    quoted = (r"=\s*+\"[^\"]*+\"|" if double else "") + (r"=\s*+'[^']*+'|" if single else "")
+    attributes = rf"(?=[\s/>])(?:[^>=]++|{quoted}=)*+>"
+    every = re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<plain>{PLAIN}){attributes}.*?(?:</(?P=plain)\s*>|\Z)|<(?P<unseen>{UNSEEN}){attributes}"
+        rf"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^<>=]++|{quoted}=)*+)>|<[!?][^>]*>",
+        re.DOTALL | re.IGNORECASE,
+    )
+    return every, {name: re.compile(rf"<{name}{attributes}|</{name}\s*>", re.IGNORECASE) for name in UNSEEN.split("|")}
+
+
+PATTERNS = {(double, single): _patterns(double, single) for double in (False, True) for single in (False, True)}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset(
@@ -66,10 +81,23 @@ def _run_features(text: str, linked: int, parent: str) -> tuple[str, ...]:
     )
 
 
-def _unseen_ends(page: str, name: str) -> dict[int, int]:
+class Scanner:
+    """Finds tags in a page. Behind the last quote none is looked for, so that no unclosed one is searched for again and again."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.last = page, (page.rfind('"'), page.rfind("'"))
+
+    def find(self, position: int, unseen: str | None = None) -> re.Match | None:
+        """Next tag from a position on, of any element or of one unseen element."""
+        every, single = PATTERNS[position < self.last[0], position < self.last[1]]
+        return (single[unseen] if unseen else every).search(self.page, position)
+
+
+def _unseen_ends(scanner: Scanner, name: str) -> dict[int, int]:
     """Where each closed element ``name`` ends, by the end of its opening tag."""
     ends, opened = {}, []
-    for tag in re.finditer(rf"<{name}{ATTRIBUTES}|</{name}\s*>", page, re.IGNORECASE):
+    tag = scanner.find(0, name)
+    while tag:
         if tag[0][1] != "/":
             if name in ("button", "select"):  # never inside one another
                 opened.clear()
@@ -77,22 +105,23 @@ def _unseen_ends(page: str, name: str) -> dict[int, int]:
                 opened.append(tag.end())
         elif opened:
             ends[opened.pop()] = tag.end()
+        tag = scanner.find(tag.end(), name)
     return ends
 
 
 def tags(page: str) -> Iterator[tuple[re.Match, int]]:
     """Tags in page order and where the page goes on after each, which is behind a closed unseen element."""
-    ends: dict[str, dict[int, int]] = {}
-    found = TAG.search(page)
+    scanner, ends = Scanner(page), {}
+    found = scanner.find(0)
     while found:
         after = found.end()
         if found["unseen"]:
             name = found["unseen"].lower()
             if name not in ends:
-                ends[name] = _unseen_ends(page, name)
+                ends[name] = _unseen_ends(scanner, name)
             after = ends[name].get(after, after)
         yield found, after
-        found = TAG.search(page, after)
+        found = scanner.find(after)
 
 
 def parse(page: str) -> Tree:
@@ -191,7 +220,7 @@ def content_odds(tree: Tree, model: PageModel) -> list[float]:
     return messages(tree.parents, scores, model.pairs)[0]
 
 
-def training_pages(count: int = 400, seed: int = 3) -> list[tuple[str, set[str]]]:
+def training_pages(count: int = 800, seed: int = 3) -> list[tuple[str, set[str]]]:
     """Labelled pages for training, all made up: page source and the texts in it that are content."""
     draw = random.Random(seed)
     number = iter(range(1 << 30))
@@ -225,14 +254,16 @@ def training_pages(count: int = 400, seed: int = 3) -> list[tuple[str, set[str]]
     pages = []
     for _ in range(count):
         wanted, inner = set(), ""
-        for k in range(draw.randint(1, 7)):
+        short = draw.random() < 0.3
+        for k in range(draw.randint(1, 3 if short else 7)):
             if k and draw.random() < 0.15:
                 inner += boilerplate(draw.choice(inside))
-            text = sentence(*draw.choice([(1, 4), (5, 20), (20, 80), (40, 200)]))
+            text = sentence(*draw.choice([(5, 12), (8, 20)] if short else [(1, 4), (5, 20), (20, 80), (40, 200)]))
             wanted.add(text)
             tag = draw.choice(["p", "p", "p", "p", "h1", "h2", "blockquote", "li", "div", "pre"])
             inner += f"<{tag}>{text}</{tag}>"
-        body = element(draw.choice(content), inner)
+        name = "".join(draw.choice("aeioulnrstdmhb") for _ in range(draw.randint(3, 9)))  # says nothing about the element
+        body = element(draw.choice(content) if draw.random() < 0.5 else draw.choice(["div", f"div {name}", f"section {name}"]), inner)
         if draw.random() < 0.3:
             body = element(draw.choice(["div wrapper", "div container", "div"]), body)
         before = "".join(boilerplate(draw.choice(outside)) for _ in range(draw.randint(0, 4)))
@@ -258,6 +289,10 @@ def train(pages: list[tuple[str, set[str]]]) -> PageModel:
                 size[tree.parents[k]] += size[k]
                 good[tree.parents[k]] += good[k]
         samples.append((tree, [int(k > 0 and 2 * g > s) for k, (g, s) in enumerate(zip(good, size, strict=True))]))
+    seen = Counter(f for tree, _ in samples for f in {f for features in tree.features for f in features})
+    # a name of one page alone would take up what the other features should learn
+    samples = [(tree._replace(features=[tuple(f for f in features if seen[f] >= LEAST_PAGES) for features in tree.features]), labels)
+               for tree, labels in samples]
     weights: dict[str, float] = {}
     pairs = [0.5, -0.5, -0.5, 0.5]
     for epoch in range(EPOCHS):
@@ -285,7 +320,9 @@ def main_text(page: str, model: PageModel) -> str:
     """Text of all content blocks in page order, with white space and character references resolved."""
     tree = parse(page)
     odds = content_odds(tree, model)
-    blocks = (" ".join(html.unescape(t).split()) for t, o in zip(tree.texts, odds, strict=True) if t is not None and o >= 0)
+    best = max((o for t, o in zip(tree.texts, odds, strict=True) if t is not None), default=0.0)
+    limit = 0.0 if best >= 0 else max(best - CLOSE, LEAST_ODDS)
+    blocks = (" ".join(html.unescape(t).split()) for t, o in zip(tree.texts, odds, strict=True) if t is not None and o >= limit)
     return " ".join(block for block in blocks if block)
 
 

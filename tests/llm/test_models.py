@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -106,6 +108,27 @@ def test_article_after_unseen_elements(page_model, before):
     assert webpages.main_text(page, page_model) == f"{text} {text}"
 
 
+@pytest.mark.parametrize("opening", ["<div>", *(f'<div class="{name}">' for name in (
+    "entry prose story copy lede ingress fulltext richtext wysiwyg node field hentry longread reportage chapter verse tale blurb essay column").split())])
+def test_short_article_in_an_unfamiliar_element(page_model, opening):
+    text = "A short paragraph that has only a few words, but which is all that the page says."
+    page = f'<html><body><nav><a href="/">Home</a> <a href="/b">News</a></nav>{opening}<p>{text}</p><p>{text}</p></div><footer>Imprint</footer></body></html>'
+    assert webpages.main_text(page, page_model) == f"{text} {text}"
+
+
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p title=don't>", '<p data-x="a > b">', "<p class = 'a>b' >", "<p a=b=c>"])
+def test_stray_quotes_leave_no_markup(page_model, tag):
+    text = "An article that is long enough to count as one, with a second part of its sentence."
+    assert webpages.main_text(f"<article>{tag}{text}</p><p>{text}</p></article>", page_model) == f"{text} {text}"
+
+
+def test_many_unclosed_quotes_take_little_time(page_model):
+    for quote in "'\"":
+        start = time.process_time()
+        webpages.main_text(f"<p a={quote}b>x " * 10_000 + f"<button a={quote}b>x " * 10_001, page_model)
+        assert time.process_time() - start < 5
+
+
 def test_formula_stays_in_its_sentence(page_model):
     formula = "<math><mi>r</mi><mo>*</mo><mn>3.14</mn></math>"
     text = "The well-known area of a circle, as everybody has learned at school, is {} times its radius."
