@@ -16,6 +16,8 @@ CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+#: Versions of the Creative Commons licenses and what they call their wide variant.
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 #: Common license notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
@@ -25,11 +27,11 @@ NOTICES = {
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-        "Licensed under the MIT License", "under the terms of the MIT License",
+        "Licensed under the MIT License", "under the terms of the MIT License", "MIT licensed",
     ],
     **{
         name: [
-            f"This work is licensed under the GNU {kind} Public License, version {version}",
+            f"This work is licensed under the GNU {kind} Public License, version {version}", f"GNU {kind} Public License Version {version}",
             f"under the GNU {kind} Public License v{version}", f"under the GNU {kind} Public License v{version}.0",
             f"licensed under the {short}v{version}", f"licensed under the {short} v{version}", f"licensed under {name}",
             "This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -38,11 +40,13 @@ NOTICES = {
         for name, (kind, short, version) in GNU.items()
     },
     **{
-        f"CC-{short}-4.0": [
-            f"Licensed under CC {short} 4.0", f"This work is licensed under CC {short} 4.0",
-            f"This work is licensed under a Creative Commons {kind} 4.0 International License",
+        f"CC-{short}-{version}": [
+            f"Licensed under CC {short} {version}", f"This work is licensed under CC {short} {version}", f"under CC {short} {version}",
+            f"This work is licensed under a Creative Commons {kind} {version} {variant} License",
+            f"available under the Creative Commons {kind} License {version}", f"Creative Commons {kind} {version} {variant}",
+            f"under the Creative Commons {kind} {version} License",
         ]
-        for short, kind in CREATIVE_COMMONS.items()
+        for short, kind in CREATIVE_COMMONS.items() for version, variant in CREATIVE_COMMONS_VERSIONS.items()
     },
     "CC0-1.0": [
         "Licensed under CC0 1.0", "marked with CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
@@ -70,10 +74,13 @@ NOTICES = {
         "held liable for any damages arising from the use of this software",
     ],
 }
+for _name, _notices in NOTICES.items():
+    _notices += [f"SPDX-License-Identifier: {n}" for n in (("BSD-2-Clause", "BSD-3-Clause") if _name == "BSD" else (_name,))]
 SHINGLE_WORDS = 2
 #: A window spans twice the template length of its class and starts every such length,
 #: so a notice lies whole in one window and makes up half of it or, in the smallest class, a quarter.
-LENGTHS = (8, 16, 32, 64)
+#: Each class has twice the length of the one before, up to the longest template.
+LEAST_LENGTH = 4
 #: One-row bands: a window with a quarter of its shingles in a template is missed in 1 of 9,900 cases.
 BANDS = 32
 
@@ -128,12 +135,14 @@ def find_licenses(
     """
     spark = docs.sparkSession
     listed = [(name, n, text) for name, texts in notices.items() for n, text in enumerate(texts)]
+    longest = max((len(re.findall(r"[^\W_]+", text)) for *_, text in listed), default=1)
+    lengths = [LEAST_LENGTH << k for k in range(max(1, (longest - 1).bit_length() - 1))]
     templates = (
         spark.createDataFrame(listed, "license string, variant int, notice string")
         .withColumn("words", notice_words(F.col("notice")))
         .withColumn("own", _shingles("words"))
         .withColumn("numbered", _numbered("words"))
-        .withColumn("length", F.expr(f"filter(array({', '.join(map(str, LENGTHS))}), x -> x >= size(words))[0]"))
+        .withColumn("length", F.expr(f"filter(array({', '.join(map(str, lengths))}), x -> x >= size(words))[0]"))
     )
     bands = templates.select("license", "variant", "length", "own", "numbered", F.explode(_bands("own")).alias("band"))
     telling = sorted({word for _, _, text in listed for word in telling_words(text, least)})
@@ -143,7 +152,7 @@ def find_licenses(
         docs.select("doc_id", "text")
         .where(F.expr(f"exists(array(lower(text)), t -> {tests})"))
         .select(F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("doc"), notice_words(F.col("text")).alias("words"))
-        .select("doc", "words", F.explode(F.array(*map(F.lit, LENGTHS))).alias("length"))
+        .select("doc", "words", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
         .select("doc", "words", "length", F.explode(F.expr("sequence(0, size(words) - 1, length)")).alias("first_word"))
         .select("doc", "length", "first_word", F.expr("slice(words, first_word + 1, 2 * length)").alias("words"))
         .where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))

@@ -69,12 +69,25 @@ def test_usual_wordings_of_licenses(spark):
                 "provided that the above copyright notice and this permission notice appear in all copies."),
         ("Unlicense", "This is free and unencumbered software released into the public domain."),
         ("LGPL-3.0", "It is available under the GNU Lesser General Public License v3.0 for all."),
+        ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), ("MIT", "It is MIT licensed."),
+        ("CC-BY-SA-3.0", "The text is licensed under CC BY-SA 3.0, as before."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("CC-BY-SA-4.0", "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional terms may apply."),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"), ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ]
     docs = spark.createDataFrame([(k, f"Some words before. {text} Some words after.") for k, (_, text) in enumerate(texts)], "doc_id long, text string")
     found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
     assert found == [(k, name) for k, (name, _) in enumerate(texts)]
 
 
+def test_templates_of_any_length(spark):
+    """A made-up notice of 300 words, a few of them changed, at any place of a text."""
+    notice = ["term" + "".join(chr(97 + int(d)) for d in str(k * k % 977)) for k in range(300)]
+    changed = [w if k % 40 else "other" for k, w in enumerate(notice)]
+    docs = spark.createDataFrame([(k, " ".join(["so"] * k * 37 + changed + ["on"] * 50)) for k in range(8)], "doc_id long, text string")
+    assert [r.license for r in licenses.find_licenses(docs, {"own": [" ".join(notice)]}).collect()] == ["own"] * 8
+
+
 def test_every_notice_has_telling_words():
     """No set of shingles that reaches the least containment avoids all telling words."""
     for texts in licenses.NOTICES.values():
