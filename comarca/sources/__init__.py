@@ -1,2 +1,2 @@
-"""Readers and writers: Parquet tables, delimited text, GeoJSON, workbooks,
+"""Readers and writers: Parquet tables, delimited text, GeoJSON,
 report sinks and tables built up from batches."""

@@ -60,8 +60,9 @@ def rows_by_header(spark: SparkSession, path: str, sep: str, encoding: str, name
     that all must have. A file without such a header fails the job. With ``names``,
     these columns are read instead, and files may lack the ``optional`` ones, which are null there.
     """
+    # Only an empty field without quotes is null, so it is read as a text that files don't hold.
     # Rows of files without optional columns are shorter than the others.
-    reader = (spark.read.option("sep", sep).option("quote", '"').option("escape", '"')
+    reader = (spark.read.option("nullValue", "\x00").option("sep", sep).option("quote", '"').option("escape", '"')
               .option("encoding", encoding).option("mode", "PERMISSIVE" if optional else "FAILFAST").option("multiLine", True))
     names = list(names) or reader.option("header", True).csv(path).columns
     needed = [n for n in names if n not in set(optional)]
@@ -103,7 +104,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         text = F.col(f"`{src}`")
-        text = F.when(~text.isin(tokens), text)
+        text = F.when(~text.isin(tokens if isinstance(f.dataType, T.StringType) else [*tokens, ""]), text)
         if isinstance(f.dataType, T.StringType):
             value = text
         elif isinstance(f.dataType, _WHOLE):
@@ -166,4 +167,4 @@ def load_education_csv(spark: SparkSession, path: str) -> DataFrame:
     Files may lack the province number, which is null there.
     """
     rows = rows_by_header(spark, path, ",", "UTF-8", EDUCATION_HEADERS, ["codigo_provincia"]).withColumnsRenamed(EDUCATION_HEADERS)
-    return rows.withColumn("value", strict_int("value", T.StringType(), "bigint")).select(*schemas.EDUCATION_COUNTS.names)
+    return rows.withColumn("value", strict_int(F.nullif("value", F.lit("")), T.StringType(), "bigint")).select(*schemas.EDUCATION_COUNTS.names)

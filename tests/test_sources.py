@@ -1,4 +1,4 @@
-"""File sources: round trips through CSV, GeoJSON and XLSX, and their edge cases."""
+"""File sources: round trips through CSV and GeoJSON, and their edge cases."""
 
 from __future__ import annotations
 
@@ -10,11 +10,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from comarca.sources import tables
-from comarca.sources.delimited import read_code_list, read_income_csv
+from comarca.sources.delimited import EDUCATION_HEADERS, load_education_csv, read_code_list, read_income_csv
 from comarca.sources.geojson import read_geojson
-from comarca.sources.workbook import EDUCATION_HEADERS, read_education_xlsx, sheet_rows
 from helpers import rows_of
-from xlsx_writer import DateSerial, write_xlsx
 
 
 def _rows(df):
@@ -79,7 +77,7 @@ def test_income_csv_bad_year_fails(spark, fresh_dir):
     lambda s, p: read_code_list(s, p),
     lambda s, p: read_income_csv(s, p),
     lambda s, p: read_geojson(s, p),
-    lambda s, p: read_education_xlsx(s, p),
+    lambda s, p: load_education_csv(s, p),
 ])
 def test_missing_path_is_an_error(spark, fresh_dir, reader):
     with pytest.raises(AnalysisException):
@@ -127,32 +125,17 @@ def test_geojson_lines_without_ids(spark, fresh_dir):
     assert sorted(r["code"] for r in back) == [35001, 35009, 38013]
 
 
-def test_xlsx_round_trip(spark, data_dir, fresh_dir):
-    edu = tables.education_counts(spark, f"{data_dir}/sf0.001")
-    cols = list(EDUCATION_HEADERS.values())
-    header = list(EDUCATION_HEADERS)
-    data = [[r[c] for c in cols] for r in edu.select(*cols).collect()]
-    half = len(data) // 2
-    write_xlsx(os.path.join(fresh_dir, "a.xlsx"), [header] + data[:half])
-    write_xlsx(os.path.join(fresh_dir, "b.xlsx"), [header] + data[half:], inline=True)
-    back = read_education_xlsx(spark, fresh_dir)
-    expected = edu.select(*cols)
-    assert _rows(back.select(*cols)) == _rows(expected)
-
-
-def test_xlsx_cells(fresh_dir):
-    path = os.path.join(fresh_dir, "cells.xlsx")
-    write_xlsx(path, [["Periodo", "Total", "Nota"],
-                      [DateSerial(44927), 5, None],
-                      ["n/a", None, "x"]])
-    with open(path, "rb") as f:
-        rows = list(sheet_rows(f.read()))
-    assert rows[1][:2] == ["2023-01-01", "5"]
-    assert rows[2] == ["n/a", None, "x"]
-    path1904 = os.path.join(fresh_dir, "cells1904.xlsx")
-    write_xlsx(path1904, [["Periodo"], [DateSerial(43465)]], date1904=True)
-    with open(path1904, "rb") as f:
-        assert list(sheet_rows(f.read()))[1] == ["2023-01-01"]
+def test_education_files_with_and_without_provinces(spark, fresh_dir):
+    """Made-up files: columns in another order, one without province numbers, and text that must stay as written."""
+    names = list(EDUCATION_HEADERS)
+    rows = [["1 A, \"b\"", "Total", "NA", " x\ny ", "2023-01-01", "5", "", "0035"], ["2 Ñ", "Total", "Total", "Total", "n/a", "7", "D1", "1000"]]
+    for k, (order, row) in enumerate(((names, rows[0]), (names[:-1][::-1], rows[1]))):
+        with open(os.path.join(fresh_dir, f"{k}.csv"), "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f, quoting=csv.QUOTE_ALL)
+            out.writerows([order, [row[names.index(n)] for n in order]])
+    found = load_education_csv(spark, fresh_dir).orderBy("municipality").collect()
+    assert [tuple(r) for r in found] == [
+        ("1 A, \"b\"", "Total", "NA", " x\ny ", "2023-01-01", 5, "0035", ""), ("2 Ñ", "Total", "Total", "Total", "n/a", 7, None, "D1")]
 
 
 def test_files_with_other_column_order(spark, tmp_path):
