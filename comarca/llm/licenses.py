@@ -41,7 +41,7 @@ NOTICES = {
     },
     **{
         f"CC-{short}-{version}": [
-            f"Licensed under CC {short} {version}", f"This work is licensed under CC {short} {version}", f"under CC {short} {version}",
+            f"Licensed under CC {short} {version}", f"This work is licensed under CC {short} {version}",
             f"This work is licensed under a Creative Commons {kind} {version} {variant} License",
             f"available under the Creative Commons {kind} License {version}", f"Creative Commons {kind} {version} {variant}",
             f"under the Creative Commons {kind} {version} License",
