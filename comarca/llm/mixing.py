@@ -19,7 +19,7 @@ from comarca.operators.graph import saved
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
-KEY_BUCKETS = 4096
+RANGES_PER_FOLD = 1024
 
 
 def quality_weight(text: Column) -> Column:
@@ -37,6 +37,15 @@ def sampling_key(identity: Sequence[str], weight: Column) -> Column:
     return -F.log(uniform) / weight
 
 
+def key_range(key: Column) -> Column:
+    """Number of the fixed range that holds a sampling key.
+
+    Each range spans a 1024th of a factor e. Exponential keys of one weight put at most about
+    0.04% of themselves into any such range, so light documents are cut as finely as heavy ones.
+    """
+    return F.floor(RANGES_PER_FOLD * F.log(F.greatest(key, F.lit(1e-18))))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
     """Words to take from each source: (source, source_size) in, ``target`` added.
 
@@ -78,7 +87,7 @@ def sampling_limits(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     budgets = targets.withColumn(
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    ranged = keyed.withColumn("range", F.floor(KEY_BUCKETS * (1 - F.exp(-F.col("key")))))
+    ranged = keyed.withColumn("range", key_range(F.col("key")))
     running = Window.partitionBy("source").orderBy("range")
     sums = (
         ranged.groupBy("source", "range")

@@ -129,6 +129,12 @@ def test_mix_reaches_targets(spark, odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).isEmpty()
 
 
+def test_no_range_of_keys_holds_much_of_a_source(spark):
+    for weight in (0.05, 1.0):
+        keys = spark.range(100_000).select(mixing.key_range(mixing.sampling_key(["id"], F.lit(weight))).alias("range"))
+        assert keys.groupBy("range").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_shards_are_even_and_keep_equal_texts(spark, odd_docs, no_docs):
     rows = [(k, f"text {k % 400} " * (1 + k % 400 % 17)) for k in range(1600)] + [(9000 + k, "hot") for k in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
