@@ -20,8 +20,7 @@ def line_series(df: DataFrame, x: str, series: Sequence[str], alias: str = "poin
 
 def series_index(df: DataFrame, series: str, alias: str = "series_idx") -> DataFrame:
     """Dense rank from 1 of each distinct ``series`` label in code-point order."""
-    ranks = rank_labels(df, series, alias)
-    return df.join(ranks, series, "left").select(*df.columns, alias)
+    return rank_labels(df, series, alias)
 
 
 def dodge_bars(df: DataFrame, x: str, series: str, width: float = DODGE_WIDTH) -> DataFrame:

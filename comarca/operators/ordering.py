@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca.operators.graph import saved
 
 SAMPLE_PER_BUCKET = 20
 
@@ -42,8 +43,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str], alias: str = "row_id",
 
     The order must be total (unique), else ties are numbered arbitrarily.
     Ordinals start at ``start`` in each group. The result does not depend on
-    how the input is partitioned.
+    how the input is partitioned. It is computed once and stored in the
+    checkpoint folder, because limits, counts and numbers each read it.
     """
+    df = saved(df)
     groups = list(partition_by)
     key = F.struct(*groups, *order_by)
     limits = _limits(df.select(key.alias("key")), _buckets(df, buckets))
@@ -73,12 +76,11 @@ def number_rows(df: DataFrame, order_by: Sequence[str], alias: str = "row_id",
 
 def rank_labels(df: DataFrame, label: str, alias: str, descending: bool = False,
                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Dense rank from 1 of the distinct ``label`` values in code-point order.
+    """Add the dense rank from 1 of each ``label`` in code-point order; a null label has none.
 
-    Returns one row per distinct (group, label) with its rank; join it back to
-    the detail rows on ``[*partition_by, label]``.
+    For the rows of a chart, such as one for each bar: without ``partition_by`` a
+    single task ranks them all. Use ``number_rows`` for tables that grow with the data.
     """
-    labels = df.select(*partition_by, label).dropna(subset=[label]).distinct()
-    ranked = number_rows(labels, [label], alias=alias, start=1, partition_by=partition_by,
-                         descending=descending)
-    return ranked.withColumn(alias, F.col(alias).cast("int"))
+    order = F.desc_nulls_last(label) if descending else F.asc_nulls_last(label)
+    rank = F.dense_rank().over(Window.partitionBy(*partition_by).orderBy(order))
+    return df.withColumn(alias, F.when(F.col(label).isNotNull(), rank).cast("int"))

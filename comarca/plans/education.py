@@ -7,13 +7,13 @@ levels and rows without a level. Sex, nationality and district are not
 filtered, so subtotal rows and repeated rows add in.
 
 Shares are a partial aggregation (combined map-side, so the capital's hot
-label costs one row per task), then a window over the small aggregated
-table for the totals, then dense label ranks from ``rank_labels``.
+label costs one row per task), then totals and label ranks over one row
+per bar of the chart, so the table is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.constants import EXCLUDED_LEVELS, LEVEL_RECODE, SUBTOTAL_LABEL, WHITESPACE_CLASS
@@ -107,22 +107,19 @@ def prepare(edu: DataFrame, year: int | None = None, province_prefix: str | None
     ).where(F.col("level").isNotNull() & ~F.col("level").isin(list(EXCLUDED_LEVELS)))
 
 
-def shares(sums: DataFrame, keys: list[str], group: list[str], rank_within: list[str] | None,
-           rank_by: str = "municipality") -> DataFrame:
-    """Totals per ``group``, percentage per row and, optionally, label ranks.
+def shares(sums: DataFrame, bar: list[str], rank_within: list[str] | None = None) -> DataFrame:
+    """Total of each bar, the percentage of each of its levels and, optionally, the place of its municipality.
 
-    ``sums`` holds one row per ``keys`` with a ``value``. The ranks are the
-    dense rank of ``rank_by`` in descending code-point order within
-    ``rank_within`` groups.
+    ``sums`` holds one row per bar and level with a ``value``. The levels of a
+    bar are listed first, so totals and ranks come from one row per bar and the
+    sums are computed once. Municipalities rank from 1 in descending code-point order within ``rank_within``.
     """
-    total = F.sum("value").over(Window.partitionBy(*group)).cast("bigint")
-    out = sums.withColumn("total", total)
-    out = out.withColumn("pct", F.when(F.col("total") != 0, percent("value", "total")))
-    if rank_within is None:
-        return out
-    ranks = rank_labels(out, rank_by, "municipality_rank", descending=True,
-                        partition_by=rank_within)
-    return out.join(ranks, [*rank_within, rank_by], "left")
+    levels = F.collect_list(F.struct(*(c for c in sums.columns if c not in bar)))
+    bars = sums.groupBy(*bar).agg(F.sum("value").cast("bigint").alias("total"), levels.alias("levels"))
+    if rank_within is not None:
+        bars = rank_labels(bars, "municipality", "municipality_rank", descending=True, partition_by=rank_within)
+    rows = bars.select("*", F.inline("levels")).drop("levels")
+    return rows.withColumn("pct", F.when(F.col("total") != 0, percent("value", "total")))
 
 
 # ---------------------------------------------------------------------------
@@ -150,9 +147,8 @@ def share_rows(edu: DataFrame, year: int = REPORT_YEAR,
     """The education report's rows from raw education rows."""
     rows = prepare(edu, year, province_prefix)
     sums = group_sum(rows, ["municipality", "level"], "value")
-    return shares(sums, ["municipality", "level"], ["municipality"], []).select(
-        "municipality", "level", "value", "total", "pct",
-        F.col("municipality_rank").cast("int").alias("municipality_rank"))
+    return shares(sums, ["municipality"], []).select(
+        "municipality", "level", "value", "total", "pct", "municipality_rank")
 
 
 def education_shares(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
@@ -213,7 +209,8 @@ def education_municipality_order(spark: SparkSession, source_dir: str, year: int
                                  province_prefix: str | None = None) -> DataFrame:
     """Axis order of the chart: reverse code-point order of the distinct clean labels."""
     rows = prepare(read_education(spark, source_dir), year, province_prefix)
-    return rank_labels(rows, "municipality", "municipality_rank", descending=True)
+    labels = rows.select("municipality").dropna().distinct()
+    return rank_labels(labels, "municipality", "municipality_rank", descending=True)
 
 
 EDUCATION_LEVEL_TREND_SQL = EDUCATION_PARSED_CTE + """
@@ -246,12 +243,10 @@ def education_shares_all_years(spark: SparkSession, source_dir: str) -> DataFram
     Written partitioned by year.
     """
     rows = prepare(read_education(spark, source_dir))
-    # Totals and ranks each read the sums, so these are stored first.
-    sums = write_report(group_sum(rows, ["year", "municipality", "level"], "value"),
-                        job_dir(spark, source_dir, "education_shares_all_years/sums"))
-    out = shares(sums, ["year", "municipality", "level"], ["year", "municipality"], ["year"])
+    sums = group_sum(rows, ["year", "municipality", "level"], "value")
+    out = shares(sums, ["year", "municipality"], ["year"])
     out = out.select("year", "municipality", "level", "value", "total", "pct",
-                     F.col("municipality_rank").cast("int").alias("municipality_rank"))
+                     "municipality_rank")
     return write_report(out, job_dir(spark, source_dir, "reports/education_shares_all_years"),
                         ["year"])
 
@@ -276,10 +271,9 @@ def education_shares_by_province(spark: SparkSession, source_dir: str,
     rows = prepare(read_education(spark, source_dir), year).where(
         F.col("province_code").isNotNull())
     sums = group_sum(rows, ["province_code", "municipality", "level"], "value")
-    out = shares(sums, ["province_code", "municipality", "level"],
-                 ["province_code", "municipality"], ["province_code"])
+    out = shares(sums, ["province_code", "municipality"], ["province_code"])
     return out.select("province_code", "municipality", "level", "value", "total", "pct",
-                      F.col("municipality_rank").cast("int").alias("municipality_rank"))
+                      "municipality_rank")
 
 
 DISTRICT_EDUCATION_SHARES_SQL = EDUCATION_PARSED_CTE + """,
@@ -298,7 +292,7 @@ def district_education_shares(spark: SparkSession, source_dir: str,
     """Shares per city district for municipalities reported by district."""
     rows = prepare(read_education(spark, source_dir), year).where(F.col("district").isNotNull())
     sums = group_sum(rows, ["municipality", "district", "level"], "value")
-    return shares(sums, [], ["municipality", "district"], None).select(
+    return shares(sums, ["municipality", "district"]).select(
         "municipality", "district", "level", "value", "total", "pct")
 
 
@@ -326,7 +320,7 @@ def island_education_shares(spark: SparkSession, source_dir: str,
     islands = tables.municipality_codes(spark, source_dir).select("code", "island")
     joined = per_code.join(islands, "code", "inner")
     sums = group_sum(joined, ["island", "level"], "value")
-    return shares(sums, [], ["island"], None).select(
+    return shares(sums, ["island"]).select(
         "island", "level", "value", "total", "pct")
 
 
@@ -522,7 +516,7 @@ def education_polygon_shares(spark: SparkSession, source_dir: str,
     """
     rows = prepare(read_education(spark, source_dir), year).where(F.col("code").isNotNull())
     sums = group_sum(rows, ["code", "level"], "value")
-    per_code = shares(sums, [], ["code"], None)
+    per_code = shares(sums, ["code"])
     parts = parts_of(parsed_features(spark, source_dir)).select(
         "feature_id", "part_idx", "code", "name")
     # Parts without a code match nothing and are spread by feature.

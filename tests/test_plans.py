@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from comarca.operators.ordering import number_rows
 from comarca.plans import boundaries, choropleth, education, income, islands
 from comarca.sources import tables
 
@@ -75,9 +77,36 @@ def test_only_small_tables_meet_in_one_partition(spark, src):
                 continue
             inputs = step.split("Input [")[1].split("]: [")[1].split("]")[0].split(", ")
             small = all(c.startswith(("_bucket", "_n", "min", "max", "count", "sum")) for c in inputs)
+            small |= {c.split("#")[0] for c in inputs} == {"municipality", "total", "levels"}  # one row per bar of a chart
             assert small, (name, inputs)
 
 
+def test_ranked_reports_read_their_table_once(spark, src):
+    reports = [
+        education.education_share_rows(spark, src),
+        education.education_municipality_order(spark, src),
+        education.education_stack_segments(spark, src),
+        education.education_shares_by_province(spark, src),
+        income.income_trend_lines(spark, src, "Isla"),
+    ]
+    for df in reports:
+        steps = plan_text(df).split("== Physical Plan ==")[1].split("\n\n")[0]
+        assert steps.count("Scan parquet") == 1, steps
+
+
+def test_numbering_computes_its_input_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(k):
+        calls.add(1)
+        return -k
+
+    rows = spark.range(500).select(counted("id").alias("k"))
+    assert [r.row_id for r in number_rows(rows, ["k"]).orderBy("k").collect()] == [*range(500)]
+    assert calls.value == 500
+
+
 def test_hot_aggregations_combine_map_side(spark, src):
     edu = plan_text(education.education_level_sums(spark, src))
     assert "partial_sum" in edu and "partial_count" in edu
