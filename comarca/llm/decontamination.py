@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from comarca.llm import tokens
 
-#: Benchmark items handled in one pass over the documents; larger benchmarks take several passes.
-BLOCK_ITEMS = 250
+#: Benchmark items that share a latent space, and the spaces fitted in one pass over the documents.
+BLOCK_ITEMS, BLOCKS_TOGETHER = 250, 8
 #: A passage is two neighbouring halves of this many words, so passages overlap by one half.
 HALF_WORDS = 32
 #: Least size of a latent space, which has a dimension for each of its items, so that every copy stays close to its item.
@@ -104,23 +104,31 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tokens.Words]:
             yield tokens.words(data, offsets)
 
 
-def term_rarity(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency of each benchmark term over all half passages; 0 for terms left out."""
-    size = len(items.terms)
+def term_rarity(docs: DataFrame, blocks: list[Items]) -> list[np.ndarray]:
+    """Inverse document frequency of each block's terms over all half passages; 0 for terms left out."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size + 1, np.int64)
+        counts = [np.zeros(len(items.terms) + 1, np.int64) for items in blocks]
         for found in _blocks(batches):
-            hits = find_terms(found, items.terms)
-            distinct = np.unique(hits.halves * size + hits.terms)
-            counts[:size] += np.bincount(distinct % size, minlength=size)
-            counts[size] += hits.count - len(found.first) + 1
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["term", "n"])
-
-    counts = np.zeros(size + 1)
-    for term, n in docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        counts[term] = n
+            for items, own in zip(blocks, counts, strict=True):
+                hits, size = find_terms(found, items.terms), len(items.terms)
+                distinct = np.unique(hits.halves * size + hits.terms)
+                own[:size] += np.bincount(distinct % size, minlength=size)
+                own[size] += hits.count - len(found.first) + 1
+        for k, own in enumerate(counts):
+            used = np.flatnonzero(own)
+            columns = [pa.array(np.full(len(used), k)), pa.array(used), pa.array(own[used])]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "term", "n"])
+
+    counts = [np.zeros(len(items.terms) + 1) for items in blocks]
+    found = docs.select("text").mapInArrow(counted, "block long, term long, n long").groupBy("block", "term").agg(F.sum("n"))
+    for block, term, n in found.collect():
+        counts[block][term] = n
+    return [_weights(items, own) for items, own in zip(blocks, counts, strict=True)]
+
+
+def _weights(items: Items, counts: np.ndarray) -> np.ndarray:
+    """Rarity of each term from the halves that hold it, with the number of all halves last."""
     rarity = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.1
     kept = counts[:-1] <= FREQUENT_SHARE * counts[-1]
     for words in items.words:
@@ -135,48 +143,63 @@ def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[starts], np.add.reduceat(values, starts, axis=0)
 
 
-def singular_terms(docs: DataFrame, items: Items, rarity: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the weighted passages, by a one-pass randomised SVD.
+def _dimensions(items: Items) -> int:
+    return max(DIMENSIONS, len(items.ids))
 
-    With A the passages by terms, every task adds up its part of A'A times a
-    random matrix. These sums are added by blocks of terms, and the small
-    factorisation that remains takes place on their total.
+
+def _draws(items: Items) -> np.ndarray:
+    """The random matrix of a block's decomposition, the same wherever it is drawn."""
+    return np.random.default_rng(0).standard_normal((len(items.terms), _dimensions(items) + SPARE)).astype(np.float32)
+
+
+def term_sketches(docs: DataFrame, blocks: list[Items], rarities: list[np.ndarray]) -> list[np.ndarray]:
+    """A'A times a random matrix for every block, with A the weighted passages by terms.
+
+    Every task adds up its part, and these sums are added by ranges of terms.
     """
-    dimensions = max(DIMENSIONS, len(items.ids))
-    width = dimensions + SPARE
-    draws = np.random.default_rng(0).standard_normal((len(rarity), width)).astype(np.float32)
-    weighted = draws * rarity[:, None].astype(np.float32)
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(rarity), width), np.float32)
+        weighted = [_draws(items) * rarity[:, None].astype(np.float32) for items, rarity in zip(blocks, rarities, strict=True)]
+        totals = [np.zeros_like(w) for w in weighted]
         for found in _blocks(batches):
-            hits = find_terms(found, items.terms)
-            used = rarity[hits.terms] > 0
-            terms, halves = hits.terms[used], hits.halves[used]
-            if len(terms):
-                own, sums = _sums(weighted[terms], halves)
-                order = np.argsort(terms, kind="stable")
-                rows, added = _sums(sums[np.searchsorted(own, halves[order])], terms[order])
-                total[rows] += added * rarity[rows, None].astype(np.float32)
-        parts = [(k, total[k : k + TERM_BLOCK]) for k in range(0, len(total), TERM_BLOCK)]
-        parts = [(k, part.tobytes()) for k, part in parts if part.any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in parts], pa.int64()), pa.array([p for _, p in parts], pa.binary())], ["start", "part"]
-        )
+            for items, rarity, own, total in zip(blocks, rarities, weighted, totals, strict=True):
+                hits = find_terms(found, items.terms)
+                used = rarity[hits.terms] > 0
+                terms, halves = hits.terms[used], hits.halves[used]
+                if len(terms):
+                    places, sums = _sums(own[terms], halves)
+                    order = np.argsort(terms, kind="stable")
+                    rows, added = _sums(sums[np.searchsorted(places, halves[order])], terms[order])
+                    total[rows] += added * rarity[rows, None].astype(np.float32)
+        for block, total in enumerate(totals):
+            parts = [(k, total[k : k + TERM_BLOCK]) for k in range(0, len(total), TERM_BLOCK)]
+            parts = [(block, k, part.tobytes()) for k, part in parts if part.any()]
+            yield pa.RecordBatch.from_pylist([dict(zip(SKETCH.names, p, strict=True)) for p in parts], SKETCH)
 
     def added(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for start, part in zip(batch["start"], batch["part"], strict=True):
-                sums[start] = sums.get(start, 0) + np.frombuffer(part, np.float32).astype(float)
-        yield pd.DataFrame({"start": list(sums), "part": [s.tobytes() for s in sums.values()]})
-
-    sketch = docs.select("text").mapInArrow(sketched, "start long, part binary").repartition("start")
-    product = np.zeros((len(rarity), width))
-    for start, part in sketch.mapInPandas(added, "start long, part binary").collect():
-        rows = np.frombuffer(part).reshape(-1, width)
-        product[start : start + len(rows)] = rows
-    peak = max(1.0, float(np.abs(product).max()) / width)
+            for block, start, part in zip(batch["block"], batch["start"], batch["part"], strict=True):
+                sums[block, start] = sums.get((block, start), 0) + np.frombuffer(part, np.float32).astype(float)
+        yield pd.DataFrame([(*place, part.tobytes()) for place, part in sums.items()], columns=SKETCH.names)
+
+    schema = "block long, start long, part binary"
+    sketch = docs.select("text").mapInArrow(sketched, schema).repartition("block", "start")
+    products = [np.zeros((len(items.terms), _dimensions(items) + SPARE)) for items in blocks]
+    for block, start, part in sketch.mapInPandas(added, schema).collect():
+        rows = np.frombuffer(part).reshape(-1, products[block].shape[1])
+        products[block][start : start + len(rows)] = rows
+    return products
+
+
+SKETCH = pa.schema([("block", pa.int64()), ("start", pa.int64()), ("part", pa.binary())])
+
+
+def singular_terms(items: Items, rarity: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of the weighted passages, from their sketch ``product``."""
+    draws = _draws(items)
+    weighted = draws * rarity[:, None].astype(np.float32)
+    peak = max(1.0, float(np.abs(product).max()) / product.shape[1])
     for words in items.words:  # the benchmark's own passages, weighted against all others
         own = np.searchsorted(items.terms, words)
         np.add.at(product, own, ITEM_SHARE * peak * np.outer(rarity[own], weighted[own].sum(axis=0)))
@@ -186,13 +209,18 @@ def singular_terms(docs: DataFrame, items: Items, rarity: np.ndarray) -> np.ndar
     if not sound.any():
         return np.zeros((len(rarity), 1))
     factor = product @ vectors[:, sound] / np.sqrt(values[sound])
-    return np.linalg.svd(factor, full_matrices=False)[0][:, :dimensions]
+    return np.linalg.svd(factor, full_matrices=False)[0][:, : _dimensions(items)]
+
 
+def latent_spaces(docs: DataFrame, blocks: list[Items]) -> list[LatentSpace]:
+    """Fit term weights and latent coordinates of every block over all documents, which are read twice."""
+    rarities = term_rarity(docs, blocks)
+    products = term_sketches(docs, blocks, rarities)
+    return [_space(*block) for block in zip(blocks, rarities, products, strict=True)]
 
-def latent_space(docs: DataFrame, items: Items) -> LatentSpace:
-    """Fit term weights and latent coordinates over all documents."""
-    rarity = term_rarity(docs, items)
-    terms = (singular_terms(docs, items, rarity) * rarity[:, None]).astype(np.float32)
+
+def _space(items: Items, rarity: np.ndarray, product: np.ndarray) -> LatentSpace:
+    terms = (singular_terms(items, rarity, product) * rarity[:, None]).astype(np.float32)
     places = np.array([terms[np.searchsorted(items.terms, words)].sum(axis=0) for words in items.words], np.float32)
     lengths = np.linalg.norm(places, axis=1)
     places /= np.maximum(lengths, 1e-9)[:, None]
@@ -269,23 +297,31 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> Column:
     known = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
     known = known.where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").distinct()
     parts = 1 + known.count() // BLOCK_ITEMS
-    found = []
+    blocks = []
     for part in range(parts):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         items = read_items(sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])))
         if items.ids:
-            found.append(_finder(items, latent_space(docs, items))(F.col("text")))
+            blocks.append(items)
+    found = []
+    for k in range(0, len(blocks), BLOCKS_TOGETHER):
+        together = blocks[k : k + BLOCKS_TOGETHER]
+        found.append(_finder(together, latent_spaces(docs, together))(F.col("text")))
     return F.concat(*found) if found else F.array().cast(LEAKS)
 
 
 LEAKS = "array<struct<item_id: bigint, cosine: double, common: double, answered: double>>"
 
 
-def _finder(items: Items, space: LatentSpace) -> callable:
+def _finder(blocks: list[Items], spaces: list[LatentSpace]) -> callable:
     @F.pandas_udf(LEAKS)
     def find(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.string(), from_pandas=True)
-        leaks = [own for _, _, data, offsets in tokens.blocks(column) for own in _leaks(tokens.words(data, offsets), items, space)]
+        leaks = []
+        for _, _, data, offsets in tokens.blocks(column):
+            words = tokens.words(data, offsets)
+            found = [_leaks(words, items, space) for items, space in zip(blocks, spaces, strict=True)]
+            leaks += [[leak for own in text for leak in own] for text in zip(*found, strict=True)]
         return pd.Series(leaks, dtype=object)
 
     return find
