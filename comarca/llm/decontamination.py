@@ -246,7 +246,7 @@ def _leaks(found: tokens.Words, items: Items, space: LatentSpace) -> list[list[d
     """Confirmed items of every text of a block."""
     leaks: list[dict[int, dict]] = [{} for _ in found.first[1:]]
     hits = find_terms(found, items.terms)
-    used = space.terms[hits.terms].any(axis=1)
+    used = space.terms[hits.terms, -1] > 0
     if not used.any():
         return [[] for _ in leaks]
     halves, sums = _sums(space.terms[hits.terms[used]], hits.halves[used])
