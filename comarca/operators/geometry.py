@@ -29,7 +29,7 @@ def _xy(parts: Column) -> Column:
     )
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` names it."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -41,7 +41,7 @@ def _stands_alone(text: Column, item: str) -> Column:
     reached, so that neither cut-off text nor text with something behind it passes.
     """
     inside = F.from_json(F.concat(F.lit('{"g":'), text, F.lit(',"end":1}')), "end int", _STRICT).getField("end") == 1
-    return _bound(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{item}>", _STRICT),
+    return bound(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{item}>", _STRICT),
                   lambda listed: F.when((F.size(listed) == 1) & inside, listed))
 
 
@@ -70,7 +70,7 @@ def parts_with_ordinates(geometry: Column) -> Column:
                 .when(kind == "MultiPolygon", F.from_json(coordinates, _PARTS))
                 .when(kind == "GeometryCollection", F.filter(members, lambda p: p.isNotNull())))
 
-    return F.coalesce(_bound(geometry, parts), F.array().cast(_PARTS))
+    return F.coalesce(bound(geometry, parts), F.array().cast(_PARTS))
 
 
 def parse_features(features: DataFrame, geometry: str = "geometry") -> DataFrame:

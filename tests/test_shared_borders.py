@@ -94,3 +94,10 @@ def test_odd_rings(spark):
     rows = [(1, None), (2, []), (3, [[1.0, 1.0], [1.0, 1.0]]), (4, [[None, 1.0], [2.0, 2.0]]), (5, [[0.0, 0.0], [-0.0, 0.0], [5.0, 0.0]])]
     found = thin_rings(spark.createDataFrame(rows, "ring_id long, ring array<array<double>>"), 1.0)
     assert sorted((r.ring_id, r.vertex_idx) for r in found.collect()) == [(3, 0), (3, 1), (4, 1), (5, 0), (5, 1), (5, 2)]
+
+
+def test_vertices_come_without_their_outline(spark):
+    rings = spark.createDataFrame([(1, "a", [[0.0, 0.0], [2.0, 0.0], [1.0, None], [2.0, 3.0]])], "ring_id long, name string, ring array<array<double>>")
+    found = thin_rings(rings, 0.1)
+    assert found.columns == ["ring_id", "name", "vertex_idx", "x", "y"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 0, 0.0, 0.0), (1, "a", 1, 2.0, 0.0), (1, "a", 3, 2.0, 3.0)]
