@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.operators.planar import roomiest_point
@@ -13,6 +13,10 @@ from comarca.plans.boundaries import parsed_features, parts_of
 PRECISION = 5e-5
 
 
+def _ordinates(axis: int) -> Column:
+    return F.transform("rings", lambda ring: F.transform(ring, lambda v: F.get(v, axis)))
+
+
 def roomiest_points(parts: DataFrame, precision: float = PRECISION) -> DataFrame:
     """The point with the most room of each feature: feature_id, code, name, x, y and room.
 
@@ -20,18 +24,20 @@ def roomiest_points(parts: DataFrame, precision: float = PRECISION) -> DataFrame
     nearest edge of the part; the part with the most counts. Features without a point inside any part are left out.
     """
 
-    def find(parts: pd.Series) -> pd.DataFrame:
+    def find(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
         found = []
-        for rings in parts:
-            rings = [np.array([v[:2] for v in ring if v is not None and len(v) > 1], float).reshape(-1, 2) for ring in rings if ring is not None]
+        for x, y in zip(xs, ys, strict=True):
+            rings = [np.column_stack((a, b)).astype(float) for a, b in zip(x, y, strict=True) if a is not None]
             rings = [r[~np.isnan(r).any(axis=1)] for r in rings]
             whole = len(rings) and len(rings[0])
             found.append((roomiest_point([r for r in rings if len(r)], precision) if whole else None) or (None,) * 3)
         return pd.DataFrame(found, columns=["x", "y", "room"], dtype=float)
 
-    points = parts.where(F.get("rings", 0).isNotNull()).withColumn("point", F.pandas_udf(find, "x double, y double, room double")("rings"))
+    # each ring travels as one list of x and one of y: Python would hold every single vertex as an object of its own
+    points = parts.where(F.get("rings", 0).isNotNull()).withColumn("point", F.pandas_udf(find, "x double, y double, room double")(_ordinates(0), _ordinates(1)))
     best = F.max(F.struct("point.room", "point.x", "point.y")).alias("best")
-    rows = points.where(F.col("point.room") > 0).groupBy("feature_id", "code", "name").agg(best)
+    # parts without room come last in the maximum; a filter on each part would search every part twice
+    rows = points.groupBy("feature_id", "code", "name").agg(best).where("best.room > 0")
     return rows.select("feature_id", "code", "name", "best.x", "best.y", "best.room")
 
 

@@ -116,3 +116,9 @@ def test_label_point_of_a_square_with_a_hole(spark):
     found = roomiest_points(spark.createDataFrame(rows, "feature_id long, code long, name string, rings array<array<array<double>>>")).collect()
     assert [(r.feature_id, r.code, r.name) for r in found] == [(1, 7, "a")]
     assert found[0].room == pytest.approx(1, abs=1e-4) and found[0].x == pytest.approx(3, abs=1e-4)
+
+
+def test_each_part_is_searched_once_for_its_label(spark):
+    parts = spark.createDataFrame([(1, 1, "a", [[[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0]]])], "feature_id long, code long, name string, rings array<array<array<double>>>")
+    plan = roomiest_points(parts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
