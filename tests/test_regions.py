@@ -122,3 +122,14 @@ def test_each_part_is_searched_once_for_its_label(spark):
     parts = spark.createDataFrame([(1, 1, "a", [[[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0]]])], "feature_id long, code long, name string, rings array<array<array<double>>>")
     plan = roomiest_points(parts)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_close_vertices_settle_a_pair(monkeypatch):
+    def compared(*_):
+        raise AssertionError("edges were compared")
+
+    monkeypatch.setattr("comarca.operators.planar.edge_distances", compared)
+    monkeypatch.setattr("comarca.operators.planar._edges_meet", compared)
+    square = np.array([(0, 0), (4, 0), (4, 4), (0, 4)], float)
+    assert shapes_near(square, square + (5, 0), 1.0)
+    assert shapes_near(square, square + (3, 0), 1.0)
