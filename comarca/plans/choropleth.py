@@ -23,11 +23,14 @@ from comarca.plans.boundaries import PARTS_CTE, exterior_rings, parsed_features,
 from comarca.plans.income import (
     CURRENT_INCOME_CTE, REPORT_YEAR, current_income_plan, read_feed, with_stem,
 )
+from comarca.sources import tables
 from comarca.sources.sinks import write_report
 from comarca.sources.workspace import job_dir
 
 CATEGORIES = INCOME_MEASURES
 _FACTS = "array<struct<category:string, territory_code:string, value:double>>"
+#: Geometry text whose vertices one task writes; more of it gives more tasks, not larger ones.
+TEXT_PER_TASK = 8_000_000
 VALUE_KEY = ("feature_id", "part_idx", "category", "territory_code")
 
 # ---------------------------------------------------------------------------
@@ -167,10 +170,22 @@ def choropleth_polygon_values(spark: SparkSession, source_dir: str, year: int =
     return polygon_values_of(spark, source_dir, year, categories)
 
 
+def map_tasks(boundaries: DataFrame) -> int:
+    """How many tasks the map of these boundaries (geometry as text) is dealt out to."""
+    return 1 + (boundaries.agg(F.sum(F.octet_length("geometry"))).first()[0] or 0) // TEXT_PER_TASK
+
+
 def choropleth_rows(current: DataFrame, rings: DataFrame, year: int = REPORT_YEAR,
-                    categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Map rows from current income and exterior rings (feature_id, part_idx, code, name, ring)."""
-    values = polygon_values(rings, map_facts(current, year, categories), categories)
+                    categories: Sequence[str] = CATEGORIES, tasks: int | None = None) -> DataFrame:
+    """Map rows from current income and exterior rings (feature_id, part_idx, code, name, ring).
+
+    A ring becomes many rows, which a partitioned write sorts. With ``tasks`` the rings are dealt out to that many,
+    so that what each of them sorts fits its memory; a small map needs no dealing out.
+    """
+    facts = map_facts(current, year, categories)
+    if tasks is not None and tasks > 2:  # both sides, or the join deals the rings out like the facts
+        rings, facts = rings.repartition(tasks, F.coalesce("code", "feature_id")), facts.repartition(tasks, "fact_code")
+    values = polygon_values(rings, facts, categories)
     return ring_vertices(values, "ring").select(
         "feature_id", "part_idx", "vertex_idx", "code", "name", "x", "y", "category",
         "territory_code", "value")
@@ -179,7 +194,7 @@ def choropleth_rows(current: DataFrame, rings: DataFrame, year: int = REPORT_YEA
 def income_choropleth_rows(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                            categories: Sequence[str] = CATEGORIES) -> DataFrame:
     return choropleth_rows(current_income_plan(spark, source_dir), exterior_rings(spark, source_dir),
-                           year, categories)
+                           year, categories, map_tasks(tables.boundaries(spark, source_dir)))
 
 
 def income_choropleth(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,

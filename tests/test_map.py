@@ -9,8 +9,10 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from comarca.operators.planar import shapes_meet, simplify
+from comarca.plans.choropleth import TEXT_PER_TASK, choropleth_rows, map_tasks
 from comarca.plans.mix_groups import group_mixes
 from comarca.plans.neighbours import morans_i, neighbour_pairs
 
@@ -106,3 +108,12 @@ def test_groups_of_income_mixes(spark):
     assert found["0"].distance == pytest.approx(math.dist(centre, rows[0][1]))
     assert group_mixes(mixes.limit(0), 3).isEmpty()
     assert {r.distance for r in group_mixes(mixes.limit(1), 3).collect()} == {0.0}
+
+
+def test_a_large_map_is_written_by_more_tasks(spark):
+    boundaries = spark.range(9).select(F.repeat(F.lit("x"), F.lit(TEXT_PER_TASK)).alias("geometry"))
+    assert map_tasks(boundaries) == 10
+    current = spark.createDataFrame([], "territory_code string, year int, measure string, value double")
+    rings = spark.createDataFrame([(k, 0, k, "a", [[0.0, 0.0]]) for k in range(50)], "feature_id long, part_idx int, code long, name string, ring array<array<double>>")
+    rows = choropleth_rows(current, rings, tasks=map_tasks(boundaries))
+    assert rows.rdd.getNumPartitions() == 10 and rows.count() == 250
