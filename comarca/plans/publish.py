@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from comarca.constants import INCOME_MEASURES
 from comarca.operators.geometry import exterior_ring, parse_features
 from comarca.plans.boundaries import exterior_rings, parts_of
-from comarca.plans.choropleth import INCOME_CHOROPLETH_SQL, choropleth_rows
+from comarca.plans.choropleth import INCOME_CHOROPLETH_SQL, choropleth_rows, map_tasks
 from comarca.plans.education import EDUCATION_SHARES_SQL, share_rows
 from comarca.plans.income import (
     INCOME_BY_YEAR_SQL, INCOME_TREND_SQL, current_income_plan, current_rows, trend_rows,
@@ -63,7 +63,8 @@ def report_builders(inputs: dict[str, DataFrame], shared: dict[str, DataFrame],
         "income_trend": lambda: trend_rows(shared["current"], params["territory"]),
         "income_by_year": lambda: trend_rows(shared["current"], params["territory"]).withColumn(
             "year", F.col("year").cast("string")),
-        "income_choropleth": lambda: choropleth_rows(shared["current"], shared["rings"], year, params["categories"]),
+        "income_choropleth": lambda: choropleth_rows(
+            shared["current"], shared["rings"], year, params["categories"], map_tasks(inputs["boundaries"])),
         "island_composition": lambda: composition_rows(
             shared["current"], inputs["municipality_codes"], params["island"], year),
         "education_shares": lambda: share_rows(inputs["education_counts"], params["education_year"],
