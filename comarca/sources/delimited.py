@@ -71,7 +71,8 @@ def rows_by_header(spark: SparkSession, path: str, sep: str, encoding: str, name
         F.array(*plain.names).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
     is_header = F.size(F.array_except(F.array(*map(F.lit, needed)), "_fields")) == 0
     headers = rows.where(is_header).select("_file", F.col("_fields").alias("_header")).distinct()
-    bound = rows.where(~is_header).join(headers, "_file", "left").withColumn(
+    # headers are short and one for each file; rows joined by file would gather in one task for each file
+    bound = rows.where(~is_header).join(F.broadcast(headers), "_file", "left").withColumn(
         "_header", F.coalesce("_header", F.raise_error(F.concat(
             F.lit("no header with the expected columns in "), "_file")).cast("array<string>")))
     return bound.select(*[

@@ -150,3 +150,16 @@ def test_files_with_other_column_order(spark, tmp_path):
     (tmp_path / "c.csv").write_text("1000;10001;C;002;1;C\n", "utf-8")
     with pytest.raises(Exception, match="no header"):
         load_municipality_csv(spark, str(tmp_path)).collect()
+
+
+def test_rows_of_one_file_stay_spread(spark, fresh_dir):
+    path = os.path.join(fresh_dir, "education.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        csv.writer(f).writerow(EDUCATION_HEADERS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = load_education_csv(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
