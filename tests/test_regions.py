@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -133,3 +134,15 @@ def test_close_vertices_settle_a_pair(monkeypatch):
     square = np.array([(0, 0), (4, 0), (4, 4), (0, 4)], float)
     assert shapes_near(square, square + (5, 0), 1.0)
     assert shapes_near(square, square + (3, 0), 1.0)
+
+
+def test_many_centres_take_little_memory():
+    draw = np.random.default_rng(1)
+    mixes, centres = draw.random((6000, 5)), draw.random((1000, 5))
+    tracemalloc.start()
+    found = peers._nearest_centres(mixes, centres)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 6000 * 1000 * 8
+    away = np.linalg.norm(mixes[::100, None] - centres, axis=2)
+    assert found["id"][::100].tolist() == away.argmin(axis=1).tolist()
