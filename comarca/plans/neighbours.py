@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators.planar import shapes_near, simplify
+from comarca.operators.geometry import bound
+from comarca.operators.graph import saved
+from comarca.operators.planar import PIECES, pieces_near, ring_pieces, shapes_near, simplify
 from comarca.plans.boundaries import exterior_rings
 from comarca.plans.income import current_income_plan
 from comarca.plans.profile import INCOME_COLUMNS, income_mixes
@@ -45,23 +47,46 @@ def simplified_outlines(spark: SparkSession, source_dir: str, distance: float =
 
 
 def filled_outlines(rings: DataFrame) -> DataFrame:
-    """Distinct outlines of each code as lists of x and y, without vertices that lack one of them."""
+    """Outlines of each code as lists of x and y, without vertices that lack one of them; stored, each with an ``outline_id``."""
     whole = F.filter("ring", lambda v: F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull())
-    return rings.where("code IS NOT NULL").select("code", whole.alias("ring")).where(F.size("ring") > 0).select(
-        "code", _ordinates(F.col("ring"), 0).alias("xs"), _ordinates(F.col("ring"), 1).alias("ys")).distinct()
+    line = bound(whole, lambda ring: F.struct(_ordinates(ring, 0).alias("xs"), _ordinates(ring, 1).alias("ys")))
+    # a filter on the line itself would compute it twice
+    lines = rings.where("code IS NOT NULL").select("code", F.explode_outer(F.array(line)).alias("line")).where(F.size("line.xs") > 0)
+    return saved(lines.select(F.monotonically_increasing_id().alias("outline_id"), "code", "line.xs", "line.ys"))
 
 
 def neighbour_pairs(rings: DataFrame, distance: float = 0.0) -> DataFrame:
-    """Pairs of codes whose filled outlines have a point in common, or two at most ``distance`` apart; ``rings`` has code and ring.
+    """Pairs of codes whose filled outlines have a point in common, or two at most ``distance`` apart; ``rings`` has code and ring."""
+    return near_outlines(filled_outlines(rings), distance)
+
+
+def near_outlines(outlines: DataFrame, distance: float) -> DataFrame:
+    """Pairs of codes with ``filled_outlines`` at most ``distance`` apart: (code_a, code_b).
 
     Outlines are sorted into square cells twice as wide as the average outline.
     Two of them are compared only in the cell that holds the lower left corner of
-    the overlap of their boxes, so once, and only boxes travel until then.
+    the overlap of their boxes, so once. Boxes of a few stretches of each outline
+    settle most pairs there; whole outlines travel only for the others.
     """
-    shapes = filled_outlines(rings).withColumn("shape_id", F.xxhash64("code", "xs", "ys"))
+
+    @F.pandas_udf("binary")
+    def pieces(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series([ring_pieces(x, y).tobytes() for x, y in zip(xs, ys, strict=True)], dtype=object)
+
+    @F.pandas_udf("string")
+    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+        near, far = pieces_near(*(np.frombuffer(b"".join(p)).reshape(len(p), 6, PIECES) for p in (a, b)), distance)
+        return pd.Series(np.where(near, "near", np.where(far, "far", "open")), dtype=object)
+
+    @F.pandas_udf("boolean")
+    def meet(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
+        return pd.Series([shapes_near(_ring(*p[:2]), _ring(*p[2:]), distance) for p in zip(ax, ay, bx, by, strict=True)], dtype=bool)
+
     margin = F.lit(distance / 2 * (1 + 1e-9))
-    boxes = shapes.select("shape_id", "code", (F.array_min("xs") - margin).alias("x0"), (F.array_max("xs") + margin).alias("x1"),
-                          (F.array_min("ys") - margin).alias("y0"), (F.array_max("ys") + margin).alias("y1"))
+    boxes = saved(outlines.select(
+        "outline_id", "code", (F.array_min("xs") - margin).alias("x0"), (F.array_max("xs") + margin).alias("x1"),
+        (F.array_min("ys") - margin).alias("y0"), (F.array_max("ys") + margin).alias("y1"),
+        F.xxhash64("code", "xs", "ys").alias("content"), pieces("xs", "ys").alias("pieces")).dropDuplicates(["content"]).drop("content"))
     width = boxes.agg(F.greatest(F.avg(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))) * 2,
                                  F.lit(1e-6))).scalar()
 
@@ -76,18 +101,16 @@ def neighbour_pairs(rings: DataFrame, distance: float = 0.0) -> DataFrame:
     close = (a.join(b, ["cx", "cy"])
              .where((F.col("a.code") < F.col("b.code")) & (left <= F.least("a.x1", "b.x1")) & (low <= F.least("a.y1", "b.y1"))
                     & (F.col("cx") == cell(left)) & (F.col("cy") == cell(low)))
-             .select(F.col("a.shape_id").alias("id_a"), F.col("b.shape_id").alias("id_b")))
-
-    @F.pandas_udf("boolean")
-    def meet(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
-        return pd.Series([shapes_near(_ring(*p[:2]), _ring(*p[2:]), distance) for p in zip(ax, ay, bx, by, strict=True)], dtype=bool)
+             .select(*(F.col(f"{end}.{c}").alias(f"{c}_{end}") for end in "ab" for c in ("outline_id", "code")),
+                     compared("a.pieces", "b.pieces").alias("answer")))
+    close = saved(close.where("answer <> 'far'"))
 
-    def named(end: str) -> DataFrame:
-        return shapes.select(*(F.col(c).alias(f"{n}_{end}") for c, n in
-                               (("shape_id", "id"), ("code", "code"), ("xs", "xs"), ("ys", "ys"))))
+    def shape(end: str) -> DataFrame:
+        return outlines.select(*(F.col(c).alias(f"{c}_{end}") for c in ("outline_id", "xs", "ys")))
 
-    pairs = close.join(named("a"), "id_a").join(named("b"), "id_b")
-    return pairs.where(meet("xs_a", "ys_a", "xs_b", "ys_b")).select("code_a", "code_b").distinct()
+    unsettled = close.where("answer = 'open'").join(shape("a"), "outline_id_a").join(shape("b"), "outline_id_b")
+    met = unsettled.where(meet("xs_a", "ys_a", "xs_b", "ys_b"))
+    return close.where("answer = 'near'").select("code_a", "code_b").union(met.select("code_a", "code_b")).distinct()
 
 
 def municipality_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

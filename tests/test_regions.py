@@ -9,8 +9,8 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from comarca.operators.planar import edge_distances, points_inside, roomiest_point, shapes_near
-from comarca.plans import peers
+from comarca.operators.planar import edge_distances, pieces_near, points_inside, ring_pieces, roomiest_point, shapes_near
+from comarca.plans import neighbours, peers
 from comarca.plans.label_points import roomiest_points
 from comarca.plans.regions import colour_members, grow_regions
 
@@ -39,6 +39,35 @@ def test_near_shapes_match_a_dense_comparison():
     assert seen == {True, False}
 
 
+def test_pieces_only_settle_pairs_that_are_sure():
+    draw = np.random.default_rng(7)
+    rings = []
+    for _ in range(120):
+        angles = np.sort(draw.random(draw.choice([1, 2, 3, 7, 60, 300]))) * 2 * np.pi
+        away = draw.choice([0.2, 1, 3]) * draw.uniform(0.8, 1, len(angles))
+        rings.append(np.column_stack((np.cos(angles), np.sin(angles))) * away[:, None] + draw.uniform(0, 8, 2))
+    pieces = np.array([ring_pieces(*r.T) for r in rings])
+    i, j = np.triu_indices(len(rings), 1)
+    for distance in (0.0, 0.5):
+        near, far = pieces_near(pieces[i], pieces[j], distance)
+        wanted = np.array([shapes_near(rings[a], rings[b], distance) for a, b in zip(i, j, strict=True)])
+        assert wanted[near].all() and not wanted[far].any()
+        assert far.sum() > 0.8 * (~wanted).sum() and (near.any() or not distance)
+
+
+def test_whole_outlines_travel_only_for_unsettled_pairs(spark, monkeypatch):
+    def compared(*_):
+        raise AssertionError("whole outlines were compared")
+
+    monkeypatch.setattr(neighbours, "shapes_near", compared)
+    rows = []
+    for code, x in enumerate((0.0, 1.2, 3.0)):
+        turn = np.linspace(0, 2 * np.pi, 200)
+        rows.append((code, np.column_stack((x + np.cos(turn) / 2, np.sin(turn) / 2)).tolist()))
+    rings = spark.createDataFrame(rows * 2, "code long, ring array<array<double>>")
+    assert [tuple(r) for r in neighbours.neighbour_pairs(rings, 0.5).collect()] == [(0, 1)]
+
+
 def test_colours_match_taking_turns(spark):
     for seed, count in ((1, 60), (2, 200), (3, 0)):
         pairs = invented_pairs(seed, 40, count)
